@@ -45,9 +45,18 @@ class KeyedTable:
         except AnalysisException:
             return spark.createDataFrame([], full)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Current rows: the winning version of each key, deleted keys removed."""
+    def read(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
+        """Current rows: the winning version of each key, deleted keys removed.
+
+        ``only`` restricts the read to versions whose values in its columns it lists.
+        Its columns must be determined by the key (the key itself, a partition column
+        that is part of the key, or a function of the key), so the restriction is
+        applied before the winner is chosen; on a partition column the planner can
+        then prune whole folders at run time.
+        """
         rows = self.versions(spark)
+        if only is not None:
+            rows = rows.join(only.distinct(), only.columns, "left_semi")
         payload = [f.name for f in self.schema if f.name not in self.keys]
         if self.smallest_wins:
             rank = F.struct(*self.order, (-F.col(BATCH_COL)).alias("_b"))

@@ -69,7 +69,7 @@ def start_dau_job(spark: SparkSession, logs: DataFrame, out: str, checkpoints: s
         if persisted_nonempty(batch):
             table.write_batch(batch, batch_id)
             touched = batch.select("log_date").distinct()
-            current = table.read(batch.sparkSession).join(touched, "log_date", "left_semi")
+            current = table.read(batch.sparkSession, only=touched)
             counts = current.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("ct"))
             grid = touched.select("log_date", F.explode(A.all_hours()).alias("log_hour"))
             full = grid.join(counts, ["log_date", "log_hour"], "left").select(

@@ -78,7 +78,7 @@ def start_alert_job(spark: SparkSession, logs: DataFrame, out: str, checkpoints:
         if persisted_nonempty(ready):
             windows.write_batch(ready, batch_id)
             touched = ready.select("alert_id").distinct()
-            current = windows.read(batch.sparkSession).join(touched, "alert_id", "left_semi")
+            current = windows.read(batch.sparkSession, only=touched)
             fresh = AL.throttle(AL.qualifying(current.drop("alert_id"), min_accounts))
             marked = touched.join(fresh, "alert_id", "left").select(
                 "alert_id", "mid", "uids", "item_ids", "events", "ts",

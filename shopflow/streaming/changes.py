@@ -78,11 +78,13 @@ def start_order_job(spark: SparkSession, entries: DataFrame, out: str, checkpoin
         if persisted_nonempty(batch):
             spark_ = batch.sparkSession
             winners = _order_versions(C.latest_per_key(batch, "id"))
-            before = table.read(spark_).join(winners.select("id"), "id", "left_semi")
+            before = table.read(spark_, only=winners.select("id"))
             touched = (winners.select("create_date").union(before.select("create_date"))
                        .where(F.col("create_date").isNotNull()).distinct())
             table.write_batch(winners, batch_id)
-            current = (table.read(spark_).where(F.col("reason").isNull())
+            # Ids with any version on a touched date; their winners decide the date's totals.
+            ids = table.versions(spark_).join(touched, "create_date", "left_semi").select("id")
+            current = (table.read(spark_, only=ids).where(F.col("reason").isNull())
                        .join(touched, "create_date", "left_semi"))
             sums = current.groupBy("create_date", "create_hour").agg(
                 F.sum("total_amount").cast("decimal(18,2)").alias("amount"),

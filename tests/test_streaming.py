@@ -102,6 +102,10 @@ def test_order_and_user_streams_ignore_redelivery(spark, data_dir):
     assert spark_rows(SC.read_order_rejects(spark, f"{work}/out")) == spark_rows(
         PC.order_rejects(spark, base))
     assert spark_rows(SC.read_users(spark, f"{work}/out")) == spark_rows(PC.user_dim(spark, base))
+    hourly = PC.orders(spark, base).groupBy("create_date", "create_hour").agg(
+        F.sum("total_amount").cast("decimal(18,2)").alias("amount"),
+        F.count(F.lit(1)).alias("orders"))
+    assert spark_rows(SC.read_order_live(spark, f"{work}/out")) == spark_rows(hourly)
 
 
 def test_sale_stream_equals_as_of_table(spark, data_dir):

@@ -51,10 +51,10 @@ def dictionary_words(custom_words: DataFrame,
     """
     words = (custom_words.select(F.lower(F.trim(F.col("word"))).alias("w"))
                          .where(F.col("w").isNotNull() & (F.col("w") != F.lit(""))).distinct())
-    rows = words.limit(max_words + 1).collect()
-    if len(rows) > max_words:
-        raise ValueError(f"dictionary has more than {max_words} words")
-    return sorted(r["w"] for r in rows)
+    size = words.count()
+    if size > max_words:
+        raise ValueError(f"dictionary has {size} words, more than {max_words}")
+    return sorted(r["w"] for r in words.collect())
 
 
 def _quote(word: str) -> str:

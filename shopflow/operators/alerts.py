@@ -31,15 +31,20 @@ def _coupon_account() -> Column:
     return F.when((F.col("evid") == F.lit(COUPON)) & uid.isNotNull() & (uid != F.lit("")), uid)
 
 
-def _panes(events: DataFrame, step_s: int) -> DataFrame:
-    """Per device and 5 s pane: coupon accounts, coupon items, ordered actions, click flag."""
-    pane = F.floor(F.unix_micros("ts") / F.lit(step_s * 1_000_000)).cast("long")
-    return events.groupBy("mid", pane.alias("pane")).agg(
+def pane_aggregates() -> list[Column]:
+    """Per-pane evidence: coupon accounts, coupon items, ordered actions, click flag."""
+    return [
         F.collect_set(_coupon_account()).alias("u"),
         F.collect_set(F.when(F.col("evid") == F.lit(COUPON), F.col("itemid"))).alias("i"),
         F.array_sort(F.collect_list(F.struct("ts", "log_id", "evid"))).alias("e"),
         F.bool_or(F.col("evid") == F.lit(CLICK)).alias("c"),
-    )
+    ]
+
+
+def _panes(events: DataFrame, step_s: int) -> DataFrame:
+    """Per device and pane of ``step_s`` seconds (pane = epoch seconds // step_s)."""
+    pane = F.floor(F.unix_micros("ts") / F.lit(step_s * 1_000_000)).cast("long")
+    return events.groupBy("mid", pane.alias("pane")).agg(*pane_aggregates())
 
 
 def window_activity(events: DataFrame, size_s: int = WINDOW_SECONDS,
@@ -50,13 +55,24 @@ def window_activity(events: DataFrame, size_s: int = WINDOW_SECONDS,
     contributes to the ``size_s / step_s`` windows that contain it.  A burst of events
     inside one pane is copied into those windows once, not once per event.
     """
+    return windows_from_panes(_panes(events, step_s), size_s, step_s)
+
+
+def windows_from_panes(panes: DataFrame, size_s: int = WINDOW_SECONDS,
+                       step_s: int = SLIDE_SECONDS, only: DataFrame | None = None) -> DataFrame:
+    """Sliding-window activity from pane aggregates (mid, pane, u, i, e, c).
+
+    ``only`` (mid, ws) limits the result to those windows (ws = window start / step).
+    """
     if size_s % step_s:
         raise ValueError("window size must be a multiple of the slide")
     n = size_s // step_s
     step = step_s * 1_000_000
-    spread = _panes(events, step_s).select(
+    spread = panes.select(
         "mid", F.explode(F.sequence(F.col("pane") - (n - 1), F.col("pane"))).alias("ws"),
         "pane", "u", "i", "e", "c")
+    if only is not None:
+        spread = spread.join(only, ["mid", "ws"], "left_semi")
     in_order = F.array_sort(F.collect_list(F.struct("pane", "e")))
     agg = spread.groupBy("mid", "ws").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("u")))).alias("uids"),

@@ -1,14 +1,16 @@
 """Coupon-abuse alert job.
 
-Events stream in and are aggregated per device and sliding 300 s window (every
-5 s) by a stateful aggregation with a watermark of the allowed lateness; update
-mode emits each changed window every micro-batch.  A window can only ever
-alert once it holds three coupon accounts, and after that it can only be
-vetoed (by a click), never lose accounts.  So only windows with three or more
-accounts are kept, in a keyed window table.  For the alert ids touched in a
-batch, the alerts are then recomputed from that table (the latest qualifying
-window of the minute) and written keyed by alert id; an id whose windows were
-all vetoed gets a deletion marker.  An empty batch writes nothing.
+Events stream in and are aggregated per device and 5 s pane by a stateful
+aggregation with a watermark of the allowed lateness, so streaming state holds
+each event once (not once per each of the 60 sliding windows that contain
+it).  Update mode emits each changed pane every micro-batch into a keyed pane
+table.  The windows containing a changed pane are then recomputed from that
+table.  A window can only ever alert once it holds three coupon accounts, and
+after that it can only be vetoed by a click, never lose accounts, so only such
+windows are kept, in a keyed window table.  For the alert ids those windows
+belong to, the alerts are recomputed (the latest qualifying window of the
+minute) and written keyed by alert id; an id whose windows were all vetoed
+gets a deletion marker.  An empty batch writes nothing.
 """
 
 from __future__ import annotations
@@ -28,6 +30,13 @@ from shopflow.streaming.common import (REPLAY_TRIGGER, await_all, file_sink, per
 LATENESS = "24 hours"
 _ARR = T.ArrayType(T.StringType())
 
+_EVENT = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("log_id", T.LongType()),
+                       T.StructField("evid", T.StringType())])
+PANE_SCHEMA = T.StructType([
+    T.StructField("mid", T.StringType()), T.StructField("pane", T.LongType()),
+    T.StructField("u", _ARR), T.StructField("i", _ARR), T.StructField("e", T.ArrayType(_EVENT)),
+    T.StructField("c", T.BooleanType()),
+])
 WINDOW_SCHEMA = T.StructType([
     T.StructField("mid", T.StringType()), T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()), T.StructField("uids", _ARR),
@@ -41,6 +50,10 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 
+def pane_table(out: str) -> KeyedTable:
+    return KeyedTable(f"{out}/panes", PANE_SCHEMA, ["mid", "pane"])
+
+
 def window_table(out: str) -> KeyedTable:
     return KeyedTable(f"{out}/windows", WINDOW_SCHEMA, ["mid", "window_start"])
 
@@ -49,44 +62,49 @@ def alert_table(out: str) -> KeyedTable:
     return KeyedTable(f"{out}/alerts", ALERT_SCHEMA, ["alert_id"], deleted_col="deleted")
 
 
-def streaming_windows(logs: DataFrame, lateness: str = LATENESS,
-                      size_s: int = AL.WINDOW_SECONDS, step_s: int = AL.SLIDE_SECONDS) -> DataFrame:
-    """Running per-device sliding-window activity of the event stream."""
+def streaming_panes(logs: DataFrame, lateness: str = LATENESS,
+                    step_s: int = AL.SLIDE_SECONDS) -> DataFrame:
+    """Running per-device pane evidence of the event stream (panes are tumbling windows)."""
     events = L.decode_events(logs).withWatermark("ts", lateness)
-    window = F.window("ts", f"{size_s} seconds", f"{step_s} seconds")
-    ordered = F.array_sort(F.collect_list(F.struct("ts", "log_id", "evid")))
-    agg = events.groupBy("mid", window.alias("w")).agg(
-        F.collect_set(AL._coupon_account()).alias("uids"),
-        F.collect_set(F.when(F.col("evid") == F.lit(AL.COUPON), F.col("itemid"))).alias("item_ids"),
-        ordered.alias("ordered"),
-        F.bool_or(F.col("evid") == F.lit(AL.CLICK)).alias("clicked"))
-    return agg.select(
-        "mid", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        F.array_sort("uids").alias("uids"), F.array_sort("item_ids").alias("item_ids"),
-        F.transform("ordered", lambda x: x["evid"]).alias("events"),
-        F.coalesce("clicked", F.lit(False)).alias("clicked"))
+    agg = events.groupBy("mid", F.window("ts", f"{step_s} seconds").alias("w")).agg(
+        *AL.pane_aggregates())
+    pane = (F.unix_micros("w.start") / F.lit(step_s * 1_000_000)).cast("long")
+    return agg.select("mid", pane.alias("pane"), "u", "i", "e", "c")
 
 
 def start_alert_job(spark: SparkSession, logs: DataFrame, out: str, checkpoints: str,
                     trigger: dict | None = None, lateness: str = LATENESS,
-                    min_accounts: int = AL.MIN_ACCOUNTS):
-    windows, alerts = window_table(out), alert_table(out)
+                    min_accounts: int = AL.MIN_ACCOUNTS, size_s: int = AL.WINDOW_SECONDS,
+                    step_s: int = AL.SLIDE_SECONDS):
+    panes, windows, alerts = pane_table(out), window_table(out), alert_table(out)
+    n = size_s // step_s
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        ready = batch.where(F.size("uids") >= min_accounts).withColumn(
-            "alert_id", AL.alert_id(F.col("mid"), F.col("window_end")))
-        if persisted_nonempty(ready):
-            windows.write_batch(ready, batch_id)
-            touched = ready.select("alert_id").distinct()
-            current = windows.read(batch.sparkSession, only=touched)
-            fresh = AL.throttle(AL.qualifying(current.drop("alert_id"), min_accounts))
-            marked = touched.join(fresh, "alert_id", "left").select(
-                "alert_id", "mid", "uids", "item_ids", "events", "ts",
-                F.col("ts").isNull().alias("deleted"))
-            alerts.write_batch(marked, batch_id)
-        ready.unpersist()
-
-    q = with_trigger(streaming_windows(logs, lateness).writeStream.outputMode("update")
+        if persisted_nonempty(batch):
+            spark_ = batch.sparkSession
+            panes.write_batch(batch, batch_id)
+            affected = batch.select(
+                "mid", F.explode(F.sequence(F.col("pane") - (n - 1), F.col("pane"))).alias("ws")
+            ).distinct()
+            needed = affected.select(
+                "mid", F.explode(F.sequence(F.col("ws"), F.col("ws") + (n - 1))).alias("pane"))
+            recomputed = AL.windows_from_panes(panes.read(spark_, only=needed), size_s, step_s,
+                                               only=affected)
+            ready = recomputed.where(F.size("uids") >= min_accounts).withColumn(
+                "alert_id", AL.alert_id(F.col("mid"), F.col("window_end"))).persist()
+            if not ready.isEmpty():
+                windows.write_batch(ready, batch_id)
+                touched = ready.select("alert_id").distinct()
+                current = windows.read(spark_, only=touched)
+                fresh = AL.throttle(AL.qualifying(current.drop("alert_id"), min_accounts))
+                marked = touched.join(fresh, "alert_id", "left").select(
+                    "alert_id", "mid", "uids", "item_ids", "events", "ts",
+                    F.col("ts").isNull().alias("deleted"))
+                alerts.write_batch(marked, batch_id)
+            ready.unpersist()
+        batch.unpersist()
+
+    q = with_trigger(streaming_panes(logs, lateness, step_s).writeStream.outputMode("update")
                      .foreachBatch(upsert).option("checkpointLocation", f"{checkpoints}/alerts"),
                      trigger).start()
     rejects = file_sink(L.log_rejects(logs), f"{out}/log_rejects", f"{checkpoints}/log_rejects",

@@ -112,3 +112,36 @@ def test_sale_stream_equals_as_of_table(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     assert spark_rows(SS.sale_detail_stream(spark, base)) == spark_rows(
         PS.sale_detail_as_of(spark, base))
+
+
+def _write_batches(folder: str, batches: list[list[tuple[str, dict]]]) -> None:
+    schema = pa.schema([("log_id", pa.int64()), ("received_at", pa.timestamp("us", tz="UTC")),
+                        ("body", pa.string())])
+    os.makedirs(folder, exist_ok=True)
+    log_id = 0
+    for i, lines in enumerate(batches):
+        rows = []
+        for t, body in lines:
+            rows.append({"log_id": log_id, "received_at": at(t).replace(tzinfo=dt.timezone.utc),
+                         "body": json.dumps(body)})
+            log_id += 1
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), f"{folder}/part-{i}.parquet")
+        os.utime(f"{folder}/part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_late_click_retracts_stored_alerts(spark):
+    from tests.builders import event
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    coupons = [("2024-01-01 10:00:01", event("a", "coupon", uid="u1")),
+               ("2024-01-01 10:00:11", event("a", "coupon", uid="u2")),
+               ("2024-01-01 10:00:21", event("a", "coupon", uid="u3"))]
+    _write_batches(f"{work}/in/app_logs.parquet",
+                   [coupons, [("2024-01-01 10:00:15", event("a", "clickItem"))]])
+    stream = stream_table(spark, f"{work}/in", "app_logs", max_files_per_trigger=1)
+    first = SAL.start_alert_job(spark, stream, f"{work}/out", f"{work}/ck",
+                                {"availableNow": True})
+    await_all(first)
+    assert SAL.read_alerts(spark, f"{work}/out").count() == 0
+    versions = SAL.alert_table(f"{work}/out").versions(spark)
+    assert versions.where("NOT deleted").count() == 6      # stored after the first batch
+    assert versions.where("deleted").count() == 6          # then retracted by the click

@@ -286,6 +286,75 @@ FROM matched m LEFT JOIN user_history u ON m.user_id = u.id
   AND (u.valid_to IS NULL OR greatest(m.o_ts, m.d_ts) < u.valid_to)
 """
 
+# Both feeds at once: the change-feed steps continue the app-log WITH list.
+_BOTH = _LOG_LINES.rstrip() + ",\n" + _CHANGES.strip()[len("WITH"):]
+_HOURS = ", hours AS (SELECT lpad(CAST(h AS VARCHAR), 2, '0') AS hour FROM range(24) t(h))\n"
+
+GMV_VS_YESTERDAY = _CHANGES + _HOURS + """
+SELECT hour,
+  CAST(COALESCE((SELECT sum(total_amount) FROM orders
+                 WHERE create_date = DATE '2025-06-14' AND create_hour = hour), 0) AS DOUBLE) AS today,
+  CAST(COALESCE((SELECT sum(total_amount) FROM orders
+                 WHERE create_date = DATE '2025-06-13' AND create_hour = hour), 0) AS DOUBLE) AS yesterday
+FROM hours
+"""
+ACTIVITY_KPIS = _LOG_LINES + _HOURS + """
+, dates AS (
+  SELECT CAST(d AS DATE) AS dt FROM range((SELECT min(log_date) FROM startup_logs),
+       (SELECT max(log_date) FROM startup_logs) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+), per_hour AS (
+  SELECT log_date AS dt, log_hour AS hour, count(*) AS launches, count(DISTINCT mid) AS actives
+  FROM startup_logs GROUP BY ALL
+), new_dau AS (
+  SELECT log_date AS dt, log_hour AS hour, count(*) AS new_dau FROM dau_daily GROUP BY ALL
+), new_mid AS (
+  SELECT d.log_date AS dt, d.log_hour AS hour, count(*) AS new_mid
+  FROM dau_daily d JOIN first_seen f ON d.mid = f.mid AND d.log_date = f.first_date GROUP BY ALL
+), tiles AS (
+  SELECT g.dt, g.hour, COALESCE(p.launches, 0) AS launches, COALESCE(p.actives, 0) AS actives,
+         COALESCE(n.new_dau, 0) AS new_dau,
+         sum(COALESCE(n.new_dau, 0)) OVER (PARTITION BY g.dt ORDER BY g.hour) AS cum_dau,
+         COALESCE(m.new_mid, 0) AS new_mid
+  FROM (SELECT dt, hour FROM dates, hours) g
+  LEFT JOIN per_hour p USING (dt, hour) LEFT JOIN new_dau n USING (dt, hour)
+  LEFT JOIN new_mid m USING (dt, hour)
+)
+SELECT t.dt, t.hour, t.launches, t.actives, t.new_dau, CAST(t.cum_dau AS BIGINT) AS cum_dau,
+       t.new_mid, COALESCE(p.launches, 0) AS prev_launches, COALESCE(p.actives, 0) AS prev_actives,
+       COALESCE(p.new_dau, 0) AS prev_new_dau, CAST(COALESCE(p.cum_dau, 0) AS BIGINT) AS prev_cum_dau,
+       COALESCE(p.new_mid, 0) AS prev_new_mid
+FROM tiles t LEFT JOIN tiles p ON p.dt = t.dt - INTERVAL 1 DAY AND p.hour = t.hour
+"""
+DAILY_TOTALS = _BOTH + """
+SELECT 'dau' AS id, '新增日活' AS name,
+       CAST((SELECT count(*) FROM dau_daily WHERE log_date = DATE '2025-06-14') AS DOUBLE) AS value
+UNION ALL
+SELECT 'new_mid', '新增设备',
+       CAST((SELECT count(*) FROM first_seen WHERE first_date = DATE '2025-06-14') AS DOUBLE)
+UNION ALL
+SELECT 'order_amount', '新增交易额',
+       CAST((SELECT sum(total_amount) FROM orders WHERE create_date = DATE '2025-06-14') AS DOUBLE)
+"""
+DAILY_TOTALS_ALL_DATES = _BOTH + """
+, dates AS (SELECT log_date AS dt FROM dau_daily UNION SELECT create_date FROM orders)
+SELECT dt,
+  (SELECT count(*) FROM dau_daily WHERE log_date = dt) AS dau,
+  (SELECT count(*) FROM first_seen WHERE first_date = dt) AS new_mid,
+  (SELECT CAST(sum(total_amount) AS DECIMAL(18,2)) FROM orders WHERE create_date = dt) AS gmv,
+  (SELECT count(*) FROM orders WHERE create_date = dt) AS orders
+FROM dates
+"""
+HOUR_VALUE_MAP = _BOTH + """
+SELECT 'dau' AS metric, log_date AS dt,
+       map_from_entries(list((log_hour, CAST(ct AS DOUBLE)) ORDER BY log_hour)) AS hours
+FROM (SELECT log_date, log_hour, count(*) AS ct FROM dau_daily GROUP BY ALL) GROUP BY log_date
+UNION ALL
+SELECT 'order_amount', create_date,
+       map_from_entries(list((create_hour, CAST(amount AS DOUBLE)) ORDER BY create_hour))
+FROM (SELECT create_date, create_hour, sum(total_amount) AS amount FROM orders GROUP BY ALL)
+GROUP BY create_date
+"""
+
 BY_QUERY = {
     "startup_logs": STARTUP_LOGS,
     "event_logs": EVENT_LOGS,
@@ -313,4 +382,9 @@ BY_QUERY = {
     "order_detail_reconcile": ORDER_DETAIL_RECONCILE,
     "sale_detail": SALE_DETAIL,
     "sale_detail_as_of": SALE_DETAIL_AS_OF,
+    "gmv_vs_yesterday": GMV_VS_YESTERDAY,
+    "activity_kpis": ACTIVITY_KPIS,
+    "daily_totals": DAILY_TOTALS,
+    "daily_totals_all_dates": DAILY_TOTALS_ALL_DATES,
+    "hour_value_map": HOUR_VALUE_MAP,
 }

@@ -23,6 +23,9 @@ PLANS = {
     "order_detail_match": sales.order_detail_match,
     "order_detail_reconcile": sales.order_detail_reconcile, "sale_detail": sales.sale_detail,
     "sale_detail_as_of": sales.sale_detail_as_of,
+    "gmv_vs_yesterday": orders.gmv_vs_yesterday, "activity_kpis": activity.activity_kpis,
+    "daily_totals": orders.daily_totals, "daily_totals_all_dates": orders.daily_totals_all_dates,
+    "hour_value_map": orders.hour_value_map,
 }
 
 

@@ -355,6 +355,140 @@ FROM (SELECT create_date, create_hour, sum(total_amount) AS amount FROM orders G
 GROUP BY create_date
 """
 
+# Search: the product-name tokenizer as one RE2 pattern built from the dictionary table
+# (dictionary words longest first, then one Han character, then a letter/digit run).
+_SEARCH = _CHANGES + f"""
+, sale_detail AS (
+  SELECT m.order_detail_id, m.order_id, m.order_status, m.create_time, m.user_id, m.sku_id,
+         u.gender AS user_gender, {_AGE} AS user_age, u.user_level, m.sku_price, m.sku_name, m.dt
+  FROM matched m LEFT JOIN user_current u ON m.user_id = u.id
+), dict AS (
+  SELECT DISTINCT lower(trim(word)) AS w FROM custom_words WHERE trim(word) <> ''
+), pat AS (
+  SELECT COALESCE('(?:' || string_agg(regexp_escape(w), '|' ORDER BY length(w) DESC, w) || ')|', '')
+         || '\\p{{Han}}|(?:[^\\P{{L}}\\p{{Han}}]|[^\\P{{N}}\\p{{Han}}])+' AS p FROM dict
+), sales AS (
+  SELECT s.*, COALESCE(regexp_extract_all(lower(s.sku_name), (SELECT p FROM pat)), []) AS tokens
+  FROM sale_detail s
+)
+"""
+
+
+def _keyword_sql(keyword: str = "phone", report_date: str = "2025-06-14") -> str:
+    """Hits, facets and shares of one keyword on one date, as WITH steps."""
+    k = keyword.replace("'", "''")
+    return f"""
+, q AS (SELECT list_distinct(COALESCE(regexp_extract_all(lower('{k}'), (SELECT p FROM pat)), []))
+               AS toks)
+, corpus AS (SELECT * FROM sales WHERE dt = DATE '{report_date}')
+, hits AS (SELECT c.* FROM corpus c, q WHERE len(q.toks) > 0 AND list_has_all(c.tokens, q.toks))
+, facets AS (
+  SELECT * FROM (
+    SELECT 'user_age' AS facet, CAST(user_age AS VARCHAR) AS bucket, count(*) AS hits,
+           CAST(row_number() OVER (ORDER BY count(*) DESC, user_age) AS INTEGER) AS rank
+    FROM hits GROUP BY user_age) WHERE rank <= 120
+  UNION ALL
+  SELECT * FROM (
+    SELECT 'user_gender' AS facet, user_gender AS bucket, count(*) AS hits,
+           CAST(row_number() OVER (ORDER BY count(*) DESC, user_gender) AS INTEGER) AS rank
+    FROM hits WHERE user_gender IS NOT NULL GROUP BY user_gender) WHERE rank <= 2
+)
+, total AS (SELECT count(*) AS t FROM hits)
+, counts AS (
+  SELECT COALESCE(sum(hits) FILTER (WHERE facet = 'user_age' AND TRY_CAST(bucket AS INT) < 20), 0) AS c0,
+         COALESCE(sum(hits) FILTER (WHERE facet = 'user_age' AND TRY_CAST(bucket AS INT) >= 20
+                                    AND TRY_CAST(bucket AS INT) < 30), 0) AS c1,
+         COALESCE(sum(hits) FILTER (WHERE facet = 'user_age' AND TRY_CAST(bucket AS INT) >= 30), 0) AS c2,
+         COALESCE(sum(hits) FILTER (WHERE facet = 'user_gender' AND bucket = 'M'), 0) AS c3,
+         COALESCE(sum(hits) FILTER (WHERE facet = 'user_gender' AND bucket = 'F'), 0) AS c4
+  FROM facets
+)
+, shares AS (
+  SELECT t AS total,
+    CASE WHEN t > 0 AND c0 > 0 THEN floor(c0 * 1000.0 / t + 0.5) / 10 ELSE 0.0 END AS s0,
+    CASE WHEN t > 0 AND c1 > 0 THEN floor(c1 * 1000.0 / t + 0.5) / 10 ELSE 0.0 END AS s1,
+    CASE WHEN t > 0 AND c2 > 0 THEN floor(c2 * 1000.0 / t + 0.5) / 10 ELSE 0.0 END AS s2,
+    CASE WHEN t > 0 AND c3 > 0 THEN floor(c3 * 1000.0 / t + 0.5) / 10 ELSE 0.0 END AS s3,
+    CASE WHEN t > 0 AND c4 > 0 THEN floor(c4 * 1000.0 / t + 0.5) / 10 ELSE 0.0 END AS s4
+  FROM total, counts
+)
+, stats AS (SELECT count(*) AS n, avg(len(tokens)) AS avgdl FROM corpus)
+, scored AS (
+  SELECT h.order_detail_id, h.sku_name,
+    (SELECT sum(ln(1 + (stats.n - df.c + 0.5) / (df.c + 0.5)) * tf * 2.2
+                / (tf + 1.2 * (0.25 + 0.75 * len(h.tokens) / stats.avgdl)))
+     FROM (SELECT unnest(q.toks) AS t) qt,
+          LATERAL (SELECT len(list_filter(h.tokens, lambda x: x = qt.t)) AS tf) tfs,
+          LATERAL (SELECT count(*) AS c FROM corpus c2 WHERE list_contains(c2.tokens, qt.t)) df
+    ) AS score
+  FROM hits h, q, stats
+)
+, ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY score DESC, order_detail_id) AS INTEGER) AS rank, *
+  FROM scored
+)
+"""
+
+
+SKU_NAME_TOKENS = _SEARCH + "SELECT id AS order_detail_id, sku_name, " \
+    "COALESCE(regexp_extract_all(lower(sku_name), (SELECT p FROM pat)), []) AS tokens " \
+    "FROM order_details"
+SALE_SEARCH_HITS = _SEARCH + _keyword_sql() + """
+SELECT order_detail_id, order_id, user_id, sku_id, sku_name, user_gender, user_age, user_level,
+       sku_price, dt FROM hits
+"""
+SALE_FACETS = _SEARCH + _keyword_sql() + "SELECT facet, bucket, hits, rank FROM facets"
+KEYWORD_SHARES = _SEARCH + _keyword_sql() + """
+SELECT '用户年龄占比' AS title, '20岁以下' AS name, s0 AS value FROM shares
+UNION ALL SELECT '用户年龄占比', '20岁到30岁', s1 FROM shares
+UNION ALL SELECT '用户年龄占比', '30岁以上', s2 FROM shares
+UNION ALL SELECT '用户性别占比', '男', s3 FROM shares
+UNION ALL SELECT '用户性别占比', '女', s4 FROM shares
+"""
+SALE_SEARCH_RANKED = _SEARCH + _keyword_sql() + """
+SELECT rank, order_detail_id, sku_name, score FROM ranked WHERE rank BETWEEN 1 AND 10
+"""
+SALE_REPORT = _SEARCH + _keyword_sql() + """
+SELECT total,
+  COALESCE((SELECT list(order_detail_id ORDER BY rank) FROM ranked WHERE rank <= 10), [])
+    AS detail,
+  [{'name': '20岁以下', 'value': s0}, {'name': '20岁到30岁', 'value': s1},
+   {'name': '30岁以上', 'value': s2}] AS age_shares,
+  [{'name': '男', 'value': s3}, {'name': '女', 'value': s4}] AS gender_shares
+FROM shares
+"""
+KEYWORD_DAILY_SHARES = _SEARCH + """
+, q AS (SELECT list_distinct(COALESCE(regexp_extract_all('phone', (SELECT p FROM pat)), [])) AS toks)
+, hits AS (SELECT s.* FROM sales s, q WHERE len(q.toks) > 0 AND list_has_all(s.tokens, q.toks))
+, ages AS (
+  SELECT dt, user_age, count(*) AS c,
+         row_number() OVER (PARTITION BY dt ORDER BY count(*) DESC, user_age) AS r
+  FROM hits GROUP BY dt, user_age
+), genders AS (
+  SELECT dt, user_gender, count(*) AS c,
+         row_number() OVER (PARTITION BY dt ORDER BY count(*) DESC, user_gender) AS r
+  FROM hits WHERE user_gender IS NOT NULL GROUP BY dt, user_gender
+), per_day AS (
+  SELECT d.dt, (SELECT count(*) FROM hits h WHERE h.dt = d.dt) AS t,
+    COALESCE((SELECT sum(c) FROM ages a WHERE a.dt = d.dt AND r <= 120 AND user_age < 20), 0) AS c0,
+    COALESCE((SELECT sum(c) FROM ages a WHERE a.dt = d.dt AND r <= 120 AND user_age >= 20
+              AND user_age < 30), 0) AS c1,
+    COALESCE((SELECT sum(c) FROM ages a WHERE a.dt = d.dt AND r <= 120 AND user_age >= 30), 0) AS c2,
+    COALESCE((SELECT sum(c) FROM genders g WHERE g.dt = d.dt AND r <= 2 AND user_gender = 'M'), 0)
+      AS c3,
+    COALESCE((SELECT sum(c) FROM genders g WHERE g.dt = d.dt AND r <= 2 AND user_gender = 'F'), 0)
+      AS c4
+  FROM (SELECT DISTINCT dt FROM sales) d
+)
+SELECT dt, t AS total,
+  CASE WHEN t > 0 AND c0 > 0 THEN floor(c0 * 1000.0 / t + 0.5) / 10 ELSE 0.0 END AS under_20,
+  CASE WHEN t > 0 AND c1 > 0 THEN floor(c1 * 1000.0 / t + 0.5) / 10 ELSE 0.0 END AS age_20_29,
+  CASE WHEN t > 0 AND c2 > 0 THEN floor(c2 * 1000.0 / t + 0.5) / 10 ELSE 0.0 END AS age_30_plus,
+  CASE WHEN t > 0 AND c3 > 0 THEN floor(c3 * 1000.0 / t + 0.5) / 10 ELSE 0.0 END AS male,
+  CASE WHEN t > 0 AND c4 > 0 THEN floor(c4 * 1000.0 / t + 0.5) / 10 ELSE 0.0 END AS female
+FROM per_day
+"""
+
 BY_QUERY = {
     "startup_logs": STARTUP_LOGS,
     "event_logs": EVENT_LOGS,
@@ -387,4 +521,11 @@ BY_QUERY = {
     "daily_totals": DAILY_TOTALS,
     "daily_totals_all_dates": DAILY_TOTALS_ALL_DATES,
     "hour_value_map": HOUR_VALUE_MAP,
+    "sku_name_tokens": SKU_NAME_TOKENS,
+    "sale_search_hits": SALE_SEARCH_HITS,
+    "sale_facets": SALE_FACETS,
+    "keyword_shares": KEYWORD_SHARES,
+    "sale_search_ranked": SALE_SEARCH_RANKED,
+    "sale_report": SALE_REPORT,
+    "keyword_daily_shares": KEYWORD_DAILY_SHARES,
 }

@@ -16,6 +16,8 @@ INPUT_TABLES = ["app_logs", "binlog_entries", "user_snapshot", "search_requests"
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -25,11 +27,9 @@ def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, dict):
-        return tuple(sorted((_norm(k), _norm(x)) for k, x in v.items()))
+        return tuple(sorted(((_norm(k), _norm(x)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 

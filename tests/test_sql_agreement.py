@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shopflow.plans import activity, alerts, changes, duckdb_sql, orders, sales
+from shopflow.plans import activity, alerts, changes, duckdb_sql, orders, sales, search
 from tests.frames import diff, duckdb_rows, spark_rows
 
 PLANS = {
@@ -26,6 +26,10 @@ PLANS = {
     "gmv_vs_yesterday": orders.gmv_vs_yesterday, "activity_kpis": activity.activity_kpis,
     "daily_totals": orders.daily_totals, "daily_totals_all_dates": orders.daily_totals_all_dates,
     "hour_value_map": orders.hour_value_map,
+    "sku_name_tokens": search.sku_name_tokens, "sale_search_hits": search.sale_search_hits,
+    "sale_facets": search.sale_facets, "keyword_shares": search.keyword_shares,
+    "sale_search_ranked": search.sale_search_ranked, "sale_report": search.sale_report,
+    "keyword_daily_shares": search.keyword_daily_shares,
 }
 
 

@@ -128,3 +128,8 @@ def approx_daily_devices(startups: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct devices per date (relative std. error ``rsd``)."""
     return startups.groupBy("log_date").agg(
         F.approx_count_distinct("mid", rsd).cast("double").alias("dau_estimate"))
+
+
+def dau_by_channel(dau: DataFrame) -> DataFrame:
+    """Daily actives per (date, channel, app version) of each device's first startup that day."""
+    return dau.groupBy("log_date", "ch", "vs").agg(F.count(F.lit(1)).alias("dau"))

@@ -136,3 +136,14 @@ def throttle(windows: DataFrame) -> DataFrame:
                     F.col("window_end")).alias("a")
     return keyed.groupBy("alert_id").agg(last).select(
         "alert_id", "a.mid", "a.uids", "a.item_ids", "a.events", F.col("a.window_end").alias("ts"))
+
+
+def device_daily(alerts: DataFrame) -> DataFrame:
+    """Per device and UTC day of the alert: alerts, distinct coupon accounts and items, first/last."""
+    from shopflow.functions.time import utc_date
+
+    return alerts.groupBy("mid", utc_date(F.col("ts")).alias("dt")).agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("accounts"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("items"),
+        F.min("ts").alias("first_alert"), F.max("ts").alias("last_alert"))

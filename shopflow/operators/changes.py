@@ -138,6 +138,12 @@ def order_reject_reason() -> Column:
 ORDER_TABLE_COLUMNS = ORDER_COLUMNS + ["create_date", "create_hour"]
 
 
+def latest_order_status(entries: DataFrame) -> DataFrame:
+    """(id, order_status) of the newest insert or update of each order id."""
+    rows = changed_rows(entries, "order_info", ["INSERT", "UPDATE"])
+    return latest_per_key(decode(rows, ["id", "order_status"]), "id").select("id", "order_status")
+
+
 def clean_orders(winners: DataFrame, stars: int = 4) -> DataFrame:
     """Stored orders: typed money and time, masked phone, UTC create date and hour.
 

@@ -40,3 +40,14 @@ def province_sales(orders: DataFrame, provinces: DataFrame) -> DataFrame:
 def daily_order_totals(orders: DataFrame) -> DataFrame:
     return orders.groupBy(F.col("create_date").alias("dt")).agg(
         _money_sum().alias("gmv"), F.count(F.lit(1)).alias("orders"))
+
+
+def status_daily(orders: DataFrame, latest_status: DataFrame) -> DataFrame:
+    """Orders and revenue per (create_date, latest order_status).
+
+    ``latest_status`` is (id, order_status) from the newest insert or update of each order.
+    """
+    current = orders.select("id", "create_date", "total_amount").join(
+        latest_status.select("id", F.col("order_status").alias("status")), "id", "left")
+    return current.groupBy("create_date", F.col("status").alias("order_status")).agg(
+        F.count(F.lit(1)).alias("orders"), _money_sum().alias("amount"))

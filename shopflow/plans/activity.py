@@ -92,3 +92,8 @@ def dau_incremental(spark: SparkSession, base: str, cutoff: int | None = None) -
     stored = A.first_per_day(starts.where(F.col("log_id") < cutoff))
     fresh = A.first_per_day(starts.where(F.col("log_id") >= cutoff))
     return A.unseen(fresh, stored).select(*A.DAU_COLUMNS)
+
+
+def dau_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    """Daily actives per channel and app version."""
+    return A.dau_by_channel(dau_daily(spark, base))

@@ -18,3 +18,8 @@ def coupon_alert_windows(spark: SparkSession, base: str) -> DataFrame:
 
 def coupon_alerts(spark: SparkSession, base: str) -> DataFrame:
     return AL.throttle(AL.alert_windows(event_logs(spark, base)))
+
+
+def alert_device_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per device and day: how often it alerted and how many accounts and items were involved."""
+    return AL.device_daily(coupon_alerts(spark, base))

@@ -489,6 +489,38 @@ SELECT dt, t AS total,
 FROM per_day
 """
 
+DAU_BY_CHANNEL = _LOG_LINES + """
+SELECT log_date, ch, vs, count(*) AS dau FROM dau_daily GROUP BY ALL
+"""
+ALERT_DEVICE_DAILY = _WINDOWS + """
+, alerts AS (
+  SELECT mid, uids, item_ids, window_end AS ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY mid, epoch_ms(window_end) // 60000
+                                 ORDER BY window_end DESC) AS rn
+    FROM alert_windows) WHERE rn = 1
+)
+SELECT mid, CAST(ts AS DATE) AS dt, count(*) AS alerts,
+       len(list_distinct(flatten(list(uids)))) AS accounts,
+       len(list_distinct(flatten(list(item_ids)))) AS items,
+       min(ts) AS first_alert, max(ts) AS last_alert
+FROM alerts GROUP BY ALL
+"""
+ORDER_STATUS_DAILY = _CHANGES + """
+, status_rows AS (
+  SELECT entry_id, row_no, seq,
+         list_filter(row, lambda x: x.name = 'id')[-1].value AS id,
+         list_filter(row, lambda x: x.name = 'order_status')[-1].value AS order_status
+  FROM rows WHERE table_name = 'order_info' AND op IN ('INSERT', 'UPDATE')
+), latest AS (
+  SELECT id, order_status FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC, entry_id DESC, row_no DESC) AS rn
+    FROM status_rows WHERE id IS NOT NULL) WHERE rn = 1
+)
+SELECT o.create_date, l.order_status, count(*) AS orders,
+       CAST(sum(o.total_amount) AS DECIMAL(18,2)) AS amount
+FROM orders o LEFT JOIN latest l ON o.id = l.id GROUP BY ALL
+"""
+
 BY_QUERY = {
     "startup_logs": STARTUP_LOGS,
     "event_logs": EVENT_LOGS,
@@ -528,4 +560,7 @@ BY_QUERY = {
     "sale_search_ranked": SALE_SEARCH_RANKED,
     "sale_report": SALE_REPORT,
     "keyword_daily_shares": KEYWORD_DAILY_SHARES,
+    "dau_by_channel": DAU_BY_CHANNEL,
+    "alert_device_daily": ALERT_DEVICE_DAILY,
+    "order_status_daily": ORDER_STATUS_DAILY,
 }

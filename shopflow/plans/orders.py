@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import activity as A
+from shopflow.operators import changes as C
 from shopflow.operators import orders as O
 from shopflow.operators import reports as R
 from shopflow.plans.activity import DEFAULT_REPORT_DATE, _date, dau_daily
 from shopflow.plans.changes import orders as stored_orders
-from shopflow.sources.tables import PROVINCES, read_table
+from shopflow.sources.tables import BINLOG, PROVINCES, read_table
 
 
 def gmv_total(spark: SparkSession, base: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
@@ -41,3 +42,9 @@ def daily_totals_all_dates(spark: SparkSession, base: str) -> DataFrame:
 
 def hour_value_map(spark: SparkSession, base: str) -> DataFrame:
     return R.hour_value_map(dau_daily(spark, base), stored_orders(spark, base))
+
+
+def order_status_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Stored orders and revenue per creation date, by each order's latest status."""
+    return O.status_daily(stored_orders(spark, base),
+                          C.latest_order_status(read_table(spark, base, BINLOG)))

@@ -30,6 +30,8 @@ PLANS = {
     "sale_facets": search.sale_facets, "keyword_shares": search.keyword_shares,
     "sale_search_ranked": search.sale_search_ranked, "sale_report": search.sale_report,
     "keyword_daily_shares": search.keyword_daily_shares,
+    "dau_by_channel": activity.dau_by_channel, "alert_device_daily": alerts.alert_device_daily,
+    "order_status_daily": orders.order_status_daily,
 }
 
 

@@ -35,10 +35,6 @@ def truncate_to_millis(ts: Column) -> Column:
     return F.timestamp_millis(F.unix_millis(ts))
 
 
-def epoch_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)
-
-
 DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 

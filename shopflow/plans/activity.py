@@ -16,7 +16,8 @@ DEFAULT_REPORT_DATE = "2025-06-14"
 DEFAULT_CUTOFF_TIME = "2025-06-15 00:00:00"
 
 
-def _date(value: str | _dt.date):
+def date_literal(value: str | _dt.date):
+    """A date column from 'yyyy-MM-dd' text or a date."""
     return F.lit(value).cast("date") if isinstance(value, str) else F.lit(value)
 
 
@@ -46,18 +47,18 @@ def dau_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dau_total(spark: SparkSession, base: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
-    return A.dau_total(dau_daily(spark, base), _date(report_date))
+    return A.dau_total(dau_daily(spark, base), date_literal(report_date))
 
 
 def dau_hourly(spark: SparkSession, base: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
-    return A.dau_hourly(dau_daily(spark, base), _date(report_date))
+    return A.dau_hourly(dau_daily(spark, base), date_literal(report_date))
 
 
 def dau_vs_yesterday(spark: SparkSession, base: str,
                      report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
     """Hourly new daily actives on the report date beside the day before, 24 rows."""
     return A.today_vs_yesterday(dau_daily(spark, base), "log_date", "log_hour", F.lit(1),
-                                _date(report_date))
+                                date_literal(report_date))
 
 
 def new_devices(spark: SparkSession, base: str) -> DataFrame:

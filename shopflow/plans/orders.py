@@ -9,23 +9,23 @@ from shopflow.operators import activity as A
 from shopflow.operators import changes as C
 from shopflow.operators import orders as O
 from shopflow.operators import reports as R
-from shopflow.plans.activity import DEFAULT_REPORT_DATE, _date, dau_daily
+from shopflow.plans.activity import DEFAULT_REPORT_DATE, date_literal, dau_daily
 from shopflow.plans.changes import orders as stored_orders
 from shopflow.sources.tables import BINLOG, PROVINCES, read_table
 
 
 def gmv_total(spark: SparkSession, base: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
-    return O.gmv_total(stored_orders(spark, base), _date(report_date))
+    return O.gmv_total(stored_orders(spark, base), date_literal(report_date))
 
 
 def gmv_hourly(spark: SparkSession, base: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
-    return O.gmv_hourly(stored_orders(spark, base), _date(report_date))
+    return O.gmv_hourly(stored_orders(spark, base), date_literal(report_date))
 
 
 def gmv_vs_yesterday(spark: SparkSession, base: str,
                      report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
     return A.today_vs_yesterday(stored_orders(spark, base), "create_date", "create_hour",
-                                F.col("total_amount"), _date(report_date))
+                                F.col("total_amount"), date_literal(report_date))
 
 
 def province_sales(spark: SparkSession, base: str) -> DataFrame:
@@ -33,7 +33,7 @@ def province_sales(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_totals(spark: SparkSession, base: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
-    return R.daily_totals(dau_daily(spark, base), stored_orders(spark, base), _date(report_date))
+    return R.daily_totals(dau_daily(spark, base), stored_orders(spark, base), date_literal(report_date))
 
 
 def daily_totals_all_dates(spark: SparkSession, base: str) -> DataFrame:

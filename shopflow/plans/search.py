@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import changes as C
 from shopflow.operators import search as SE
-from shopflow.plans.activity import DEFAULT_REPORT_DATE, _date
+from shopflow.plans.activity import DEFAULT_REPORT_DATE, date_literal
 from shopflow.plans.sales import sale_detail
 from shopflow.sources.tables import BINLOG, CUSTOM_WORDS, SEARCH_REQUESTS, read_table
 
@@ -28,7 +28,7 @@ def sku_name_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 def _corpus(spark: SparkSession, base: str, report_date: str, pattern: str) -> DataFrame:
     """Sale lines of one date with their name tokens."""
-    day = sale_detail(spark, base).where(F.col("dt") == _date(report_date))
+    day = sale_detail(spark, base).where(F.col("dt") == date_literal(report_date))
     return SE.with_tokens(day, pattern)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopflow.functions.time import utc_date
 from shopflow.operators import alerts as AL
 from shopflow.operators import logs as L
 from shopflow.session import new_job_dir
@@ -35,13 +36,14 @@ _EVENT = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("lo
 PANE_SCHEMA = T.StructType([
     T.StructField("mid", T.StringType()), T.StructField("pane", T.LongType()),
     T.StructField("u", _ARR), T.StructField("i", _ARR), T.StructField("e", T.ArrayType(_EVENT)),
-    T.StructField("c", T.BooleanType()),
+    T.StructField("c", T.BooleanType()), T.StructField("day", T.DateType()),
 ])
 WINDOW_SCHEMA = T.StructType([
     T.StructField("mid", T.StringType()), T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()), T.StructField("uids", _ARR),
     T.StructField("item_ids", _ARR), T.StructField("events", _ARR),
     T.StructField("clicked", T.BooleanType()), T.StructField("alert_id", T.StringType()),
+    T.StructField("day", T.DateType()),
 ])
 ALERT_SCHEMA = T.StructType([
     T.StructField("alert_id", T.StringType()), T.StructField("mid", T.StringType()),
@@ -51,11 +53,18 @@ ALERT_SCHEMA = T.StructType([
 
 
 def pane_table(out: str) -> KeyedTable:
-    return KeyedTable(f"{out}/panes", PANE_SCHEMA, ["mid", "pane"])
+    """Pane evidence keyed by (mid, pane), in one folder per UTC day of the pane."""
+    return KeyedTable(f"{out}/panes", PANE_SCHEMA, ["mid", "pane"], partition_by="day")
 
 
 def window_table(out: str) -> KeyedTable:
-    return KeyedTable(f"{out}/windows", WINDOW_SCHEMA, ["mid", "window_start"])
+    """Windows with three or more accounts, in one folder per UTC day of the window end."""
+    return KeyedTable(f"{out}/windows", WINDOW_SCHEMA, ["mid", "window_start"],
+                      partition_by="day")
+
+
+def _pane_day(step_s: int):
+    return utc_date(F.timestamp_micros(F.col("pane") * F.lit(step_s * 1_000_000)))
 
 
 def alert_table(out: str) -> KeyedTable:
@@ -82,21 +91,24 @@ def start_alert_job(spark: SparkSession, logs: DataFrame, out: str, checkpoints:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if persisted_nonempty(batch):
             spark_ = batch.sparkSession
-            panes.write_batch(batch, batch_id)
+            panes.write_batch(batch.withColumn("day", _pane_day(step_s)), batch_id)
             affected = batch.select(
                 "mid", F.explode(F.sequence(F.col("pane") - (n - 1), F.col("pane"))).alias("ws")
             ).distinct()
-            needed = affected.select(
-                "mid", F.explode(F.sequence(F.col("ws"), F.col("ws") + (n - 1))).alias("pane"))
+            # Panes of the affected windows: within n - 1 panes of a changed pane.
+            needed = batch.select(
+                "mid", F.explode(F.sequence(F.col("pane") - (n - 1), F.col("pane") + (n - 1)))
+                .alias("pane")).withColumn("day", _pane_day(step_s))
             recomputed = AL.windows_from_panes(panes.read(spark_, only=needed), size_s, step_s,
                                                only=affected)
-            ready = recomputed.where(F.size("uids") >= min_accounts).withColumn(
-                "alert_id", AL.alert_id(F.col("mid"), F.col("window_end"))).persist()
+            ready = (recomputed.where(F.size("uids") >= min_accounts)
+                     .withColumn("alert_id", AL.alert_id(F.col("mid"), F.col("window_end")))
+                     .withColumn("day", utc_date(F.col("window_end"))).persist())
             if not ready.isEmpty():
                 windows.write_batch(ready, batch_id)
-                touched = ready.select("alert_id").distinct()
+                touched = ready.select("alert_id", "day").distinct()
                 current = windows.read(spark_, only=touched)
-                fresh = AL.throttle(AL.qualifying(current.drop("alert_id"), min_accounts))
+                fresh = AL.throttle(AL.qualifying(current.drop("alert_id", "day"), min_accounts))
                 marked = touched.join(fresh, "alert_id", "left").select(
                     "alert_id", "mid", "uids", "item_ids", "events", "ts",
                     F.col("ts").isNull().alias("deleted"))

@@ -145,3 +145,36 @@ def test_late_click_retracts_stored_alerts(spark):
     versions = SAL.alert_table(f"{work}/out").versions(spark)
     assert versions.where("NOT deleted").count() == 6      # stored after the first batch
     assert versions.where("deleted").count() == 6          # then retracted by the click
+
+
+def test_ingest_archives_every_line_and_routes_once(spark, data_dir):
+    from shopflow.plans import activity as plans
+    from shopflow.streaming import ingest as SI
+    base = os.path.join(data_dir, "sf0.001")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(base, "app_logs.parquet")
+    _land(src, "app_logs", "log_id", 3, f"{work}/in", 0, 2)
+    _run(SI.start_ingest_job, spark, f"{work}/in", "app_logs", f"{work}/out", f"{work}/ck")
+    _land(src, "app_logs", "log_id", 3, f"{work}/in", 2, 3)
+    _run(SI.start_ingest_job, spark, f"{work}/in", "app_logs", f"{work}/out", f"{work}/ck")
+    raw = spark.read.parquet(src)
+    archive = spark.read.text(f"{work}/out/archive")
+    assert spark_rows(archive.select("value", "log_date")) == spark_rows(
+        raw.select(F.col("body").alias("value"),
+                   F.to_date(F.col("received_at")).alias("log_date")))
+    assert spark_rows(SI.read_topics(spark, f"{work}/out")) == spark_rows(
+        plans.log_ingest(spark, base))
+    rejects = spark.read.parquet(f"{work}/out/log_rejects")
+    assert spark_rows(rejects) == spark_rows(plans.log_rejects(spark, base))
+
+
+def test_route_job_skips_redelivered_entries(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(base, "binlog_entries.parquet")
+    _land(src, "binlog_entries", "entry_id", 3, f"{work}/in")
+    pq.write_table(pq.read_table(src), f"{work}/in/binlog_entries.parquet/again.parquet")
+    os.utime(f"{work}/in/binlog_entries.parquet/again.parquet", (1_800_000_000, 1_800_000_000))
+    _run(SC.start_route_job, spark, f"{work}/in", "binlog_entries", f"{work}/out", f"{work}/ck")
+    assert spark_rows(SC.read_routes(spark, f"{work}/out")) == spark_rows(
+        PC.change_route(spark, base))

@@ -286,11 +286,20 @@ def answer_requests(requests: DataFrame, corpus: DataFrame, pattern: str,
     local = salted.withColumn("r", F.row_number().over(
         Window.partitionBy("q", "qd", "salt").orderBy(*order))).where(F.col("r") <= F.col("depth"))
     ranked = local.withColumn("rank", F.row_number().over(
-        Window.partitionBy("q", "qd").orderBy(*order))).where(F.col("rank") <= F.col("depth"))
-
-    pages = ok.join(ranked.select("q", "qd", "rank", "order_detail_id"), ["q", "qd"]).where(
-        (F.col("rank") > (F.col("page_no") - 1) * F.col("page_size"))
-        & (F.col("rank") <= F.col("page_no") * F.col("page_size")))
+        Window.partitionBy("q", "qd").orderBy(*order)).cast("int")).where(
+        F.col("rank") <= F.col("depth"))
+
+    # Each request asks for exactly its page's ranks that exist (at most the query's hit
+    # total), and an equi-join on the rank finds them.
+    first = (F.col("page_no").cast("long") - 1) * F.col("page_size") + 1
+    last = F.least(F.col("page_no").cast("long") * F.col("page_size"), F.col("total"))
+    page_ranks = F.when(first <= last, F.sequence(first, last)).otherwise(
+        F.array().cast("array<bigint>"))
+    wanted_ranks = ok.join(wide.select("q", "qd", "total"), ["q", "qd"]).select(
+        "request_id", "q", "qd", F.explode(page_ranks).alias("r")).select(
+        "request_id", "q", "qd", F.col("r").cast("int").alias("rank"))
+    pages = wanted_ranks.join(ranked.select("q", "qd", "rank", "order_detail_id"),
+                              ["q", "qd", "rank"])
     detail = pages.groupBy("request_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "order_detail_id"))),
                     lambda x: x["order_detail_id"]).alias("detail"))

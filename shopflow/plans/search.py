@@ -9,6 +9,7 @@ from shopflow.operators import changes as C
 from shopflow.operators import search as SE
 from shopflow.plans.activity import DEFAULT_REPORT_DATE, date_literal
 from shopflow.plans.sales import sale_detail
+from shopflow.session import checkpoint_root
 from shopflow.sources.tables import BINLOG, CUSTOM_WORDS, SEARCH_REQUESTS, read_table
 
 DEFAULT_KEYWORD = "phone"
@@ -27,9 +28,16 @@ def sku_name_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _corpus(spark: SparkSession, base: str, report_date: str, pattern: str) -> DataFrame:
-    """Sale lines of one date with their name tokens."""
+    """Sale lines of one date with their name tokens, written once to the checkpoint folder.
+
+    Ranking reads the day's lines twice (corpus statistics, then hits); writing them
+    once to the shared checkpoint folder keeps the change-feed decoding and joins from
+    running again for the second read, and cuts the lineage a lost executor replays.
+    """
+    checkpoint_root(spark)
     day = sale_detail(spark, base).where(F.col("dt") == date_literal(report_date))
-    return SE.with_tokens(day, pattern)
+    return SE.with_tokens(day, pattern).select(
+        *SE.HIT_COLUMNS, "order_status", "create_time", "tokens").checkpoint(eager=True)
 
 
 def _hits(spark, base, keyword, report_date):

@@ -45,8 +45,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     (and a restarted driver) can reach them.  Raises when the cluster names none.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if root and not context_dir:
+        spark.sparkContext.setCheckpointDir(root)
+    root = root or context_dir
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
     return root.rstrip("/")

@@ -96,9 +96,20 @@ def sale_report(spark: SparkSession, base: str, keyword: str = DEFAULT_KEYWORD,
                         age.alias("age_shares"), gender.alias("gender_shares")))
 
 
+def tokenized_sales(spark: SparkSession, base: str, pattern: str) -> DataFrame:
+    """The sale-detail table with name tokens, written once to the checkpoint folder.
+
+    The request answering reads it in several branches (postings, statistics, buyer
+    attributes); the written copy keeps the change-feed decoding from running per branch.
+    """
+    checkpoint_root(spark)
+    return SE.with_tokens(sale_detail(spark, base), pattern).select(
+        "order_detail_id", "dt", "tokens", "user_age", "user_gender").checkpoint(eager=True)
+
+
 def search_request_batch(spark: SparkSession, base: str) -> DataFrame:
     pattern = name_pattern(spark, base)
-    corpus = SE.with_tokens(sale_detail(spark, base), pattern)
+    corpus = tokenized_sales(spark, base, pattern)
     return SE.answer_requests(read_table(spark, base, SEARCH_REQUESTS), corpus, pattern)
 
 

@@ -32,11 +32,15 @@ def _coupon_account() -> Column:
 
 
 def pane_aggregates() -> list[Column]:
-    """Per-pane evidence: coupon accounts, coupon items, ordered actions, click flag."""
+    """Per-pane evidence: coupon accounts, coupon items, actions in (ts, log_id) order, click flag.
+
+    A pane's actions are ordered once here, so the window copies carry only the names.
+    """
     return [
         F.collect_set(_coupon_account()).alias("u"),
         F.collect_set(F.when(F.col("evid") == F.lit(COUPON), F.col("itemid"))).alias("i"),
-        F.array_sort(F.collect_list(F.struct("ts", "log_id", "evid"))).alias("e"),
+        F.transform(F.array_sort(F.collect_list(F.struct("ts", "log_id", "evid"))),
+                    lambda x: x["evid"]).alias("e"),
         F.bool_or(F.col("evid") == F.lit(CLICK)).alias("c"),
     ]
 
@@ -77,8 +81,7 @@ def windows_from_panes(panes: DataFrame, size_s: int = WINDOW_SECONDS,
     agg = spread.groupBy("mid", "ws").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("u")))).alias("uids"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("i")))).alias("item_ids"),
-        F.transform(F.flatten(F.transform(in_order, lambda x: x["e"])),
-                    lambda x: x["evid"]).alias("events"),
+        F.flatten(F.transform(in_order, lambda x: x["e"])).alias("events"),
         F.coalesce(F.bool_or("c"), F.lit(False)).alias("clicked"),
     )
     return agg.select("mid", F.timestamp_micros(F.col("ws") * step).alias("window_start"),

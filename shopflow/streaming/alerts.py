@@ -31,11 +31,9 @@ from shopflow.streaming.common import (REPLAY_TRIGGER, await_all, file_sink, per
 LATENESS = "24 hours"
 _ARR = T.ArrayType(T.StringType())
 
-_EVENT = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("log_id", T.LongType()),
-                       T.StructField("evid", T.StringType())])
 PANE_SCHEMA = T.StructType([
     T.StructField("mid", T.StringType()), T.StructField("pane", T.LongType()),
-    T.StructField("u", _ARR), T.StructField("i", _ARR), T.StructField("e", T.ArrayType(_EVENT)),
+    T.StructField("u", _ARR), T.StructField("i", _ARR), T.StructField("e", _ARR),
     T.StructField("c", T.BooleanType()), T.StructField("day", T.DateType()),
 ])
 WINDOW_SCHEMA = T.StructType([

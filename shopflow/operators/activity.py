@@ -49,6 +49,7 @@ def all_hours() -> Column:
 
 
 def hour_spine(spark) -> DataFrame:
+    """One row per two-digit hour."""
     return spark.range(1).select(F.explode(all_hours()).alias("hour"))
 
 

@@ -46,6 +46,7 @@ def route_topic(table: Column, op: Column) -> Column:
 
 
 def is_routed(entry_type: Column, table: Column, op: Column) -> Column:
+    """True for (entry type, table, op) groups whose rows the router keeps."""
     return F.coalesce((entry_type == F.lit(ROWDATA)) & route_topic(table, op).isNotNull(),
                       F.lit(False))
 
@@ -130,6 +131,7 @@ def order_winners(entries: DataFrame) -> DataFrame:
 
 
 def order_reject_reason() -> Column:
+    """'bad_amount', 'bad_create_time' or null for a decoded order row."""
     bad_time = parse_utc_datetime(F.col("create_time")).isNull()
     return F.when(~is_plain_decimal(F.col("total_amount")), F.lit("bad_amount")) \
         .when(bad_time, F.lit("bad_create_time"))
@@ -162,6 +164,7 @@ def clean_orders(winners: DataFrame, stars: int = 4) -> DataFrame:
 
 
 def order_rejects(winners: DataFrame) -> DataFrame:
+    """Winning order versions that cannot be stored, with the reason and raw text."""
     return (winners.withColumn("reason", order_reject_reason())
                    .where(F.col("reason").isNotNull())
                    .select("id", "entry_id", "reason", "total_amount", "create_time"))

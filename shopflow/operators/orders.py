@@ -20,6 +20,7 @@ def gmv_total(orders: DataFrame, report_date: Column) -> DataFrame:
 
 
 def gmv_hourly(orders: DataFrame, report_date: Column) -> DataFrame:
+    """Exact revenue per creation hour of the report date."""
     return (orders.where(F.col("create_date") == report_date)
                   .groupBy("create_hour").agg(_money_sum().alias("amount")))
 
@@ -38,6 +39,7 @@ def province_sales(orders: DataFrame, provinces: DataFrame) -> DataFrame:
 
 
 def daily_order_totals(orders: DataFrame) -> DataFrame:
+    """Revenue and order count per creation date."""
     return orders.groupBy(F.col("create_date").alias("dt")).agg(
         _money_sum().alias("gmv"), F.count(F.lit(1)).alias("orders"))
 

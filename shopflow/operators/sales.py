@@ -32,6 +32,7 @@ def _detail_side(details: DataFrame) -> DataFrame:
 
 
 def within_band(d_ts: str, o_ts: str, seconds: int):
+    """d_ts within ``seconds`` of o_ts, both ends inclusive (interval form)."""
     band = F.expr(f"INTERVAL {seconds} SECONDS")
     return (F.col(d_ts) >= F.col(o_ts) - band) & (F.col(d_ts) <= F.col(o_ts) + band)
 

@@ -89,6 +89,7 @@ def keyword_tokens(spark: SparkSession, keyword: str | None, pattern: str) -> li
 
 
 def with_tokens(sales: DataFrame, pattern: str, name_col: str = "sku_name") -> DataFrame:
+    """Add the name tokens as ``tokens``."""
     return sales.withColumn("tokens", tokenize(F.col(name_col), pattern))
 
 

@@ -47,10 +47,12 @@ def dau_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dau_total(spark: SparkSession, base: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Distinct devices active on the report date (0 for a day without startups)."""
     return A.dau_total(dau_daily(spark, base), date_literal(report_date))
 
 
 def dau_hourly(spark: SparkSession, base: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    """New daily actives per hour of first startup on the report date; empty hours absent."""
     return A.dau_hourly(dau_daily(spark, base), date_literal(report_date))
 
 
@@ -62,15 +64,19 @@ def dau_vs_yesterday(spark: SparkSession, base: str,
 
 
 def new_devices(spark: SparkSession, base: str) -> DataFrame:
+    """Per date from the first to the last active day: devices first seen ever, and actives."""
     return A.new_devices(dau_daily(spark, base))
 
 
 def activity_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly tiles per (date, hour): launches, actives, new and running daily actives,
+    new devices, each beside the same hour of the day before."""
     starts = startup_logs(spark, base)
     return A.activity_kpis(starts, A.first_per_day(starts))
 
 
 def dau_approx_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct devices per date (HyperLogLog++, about 1% standard error)."""
     return A.approx_daily_devices(startup_logs(spark, base))
 
 

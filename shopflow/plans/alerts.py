@@ -9,14 +9,17 @@ from shopflow.plans.activity import event_logs
 
 
 def device_window_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Per device and sliding 5-minute window: coupon accounts and items, actions, clicks."""
     return AL.window_activity(event_logs(spark, base))
 
 
 def coupon_alert_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Windows with coupons from three or more accounts and no item click."""
     return AL.alert_windows(event_logs(spark, base))
 
 
 def coupon_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """At most one alert per device and minute: the latest qualifying window of the minute."""
     return AL.throttle(AL.alert_windows(event_logs(spark, base)))
 
 

@@ -13,10 +13,12 @@ def _entries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def change_route(spark: SparkSession, base: str) -> DataFrame:
+    """Routed changes as per-row JSON records, redelivered entries counted once."""
     return C.change_route(_entries(spark, base))
 
 
 def change_feed_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Entries, redelivered copies and changed rows per (entry type, table, op), with routing."""
     return C.audit(_entries(spark, base))
 
 
@@ -31,10 +33,12 @@ def order_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Inserted orders whose winning version cannot be stored, with the reason."""
     return C.order_rejects(C.order_winners(_entries(spark, base)))
 
 
 def order_details(spark: SparkSession, base: str) -> DataFrame:
+    """One record per order line id from the latest inserted version, price as money."""
     return C.order_details(_entries(spark, base))
 
 
@@ -44,10 +48,12 @@ def user_dim(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Current account per id: the user dump overridden by later inserts and updates."""
     return C.backfill_users(read_table(spark, base, USER_SNAPSHOT),
                             C.user_changes(_entries(spark, base)))
 
 
 def user_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every known version of each account with its validity interval."""
     return C.user_history(read_table(spark, base, USER_SNAPSHOT),
                           C.user_changes(_entries(spark, base)))

@@ -16,21 +16,25 @@ def _matched(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_detail_match(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines joined to their orders committed within 600 s, as sale fields."""
     return _matched(spark, base).select(*S.MATCH_COLUMNS)
 
 
 def order_detail_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Every order and line classified as matched, late, detail_only or order_only."""
     entries = read_table(spark, base, BINLOG)
     return S.reconcile(C.order_winners(entries), C.order_details(entries))
 
 
 def sale_detail(spark: SparkSession, base: str) -> DataFrame:
+    """Matched lines with the buyer's current gender, level and age at the order date."""
     entries = read_table(spark, base, BINLOG)
     users = C.backfill_users(read_table(spark, base, USER_SNAPSHOT), C.user_changes(entries))
     return S.enrich(_matched(spark, base), users)
 
 
 def sale_detail_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Matched lines with the buyer version current when the line was joined."""
     entries = read_table(spark, base, BINLOG)
     history = C.user_history(read_table(spark, base, USER_SNAPSHOT), C.user_changes(entries))
     return S.enrich_as_of(_matched(spark, base), history)

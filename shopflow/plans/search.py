@@ -21,6 +21,7 @@ def name_pattern(spark: SparkSession, base: str) -> str:
 
 
 def sku_name_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Search tokens of every order line's product name, dictionary words kept whole."""
     pattern = name_pattern(spark, base)
     details = C.order_details(read_table(spark, base, BINLOG))
     return details.select(F.col("id").alias("order_detail_id"), "sku_name",
@@ -49,6 +50,7 @@ def _hits(spark, base, keyword, report_date):
 
 def sale_search_hits(spark: SparkSession, base: str, keyword: str = DEFAULT_KEYWORD,
                      report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Sale lines of one date whose name holds every token of the keyword."""
     _, hits, _ = _hits(spark, base, keyword, report_date)
     return hits.select(*SE.HIT_COLUMNS)
 
@@ -56,6 +58,7 @@ def sale_search_hits(spark: SparkSession, base: str, keyword: str = DEFAULT_KEYW
 def sale_search_ranked(spark: SparkSession, base: str, keyword: str = DEFAULT_KEYWORD,
                        report_date: str = DEFAULT_REPORT_DATE, page_no: int = 1,
                        page_size: int = 10) -> DataFrame:
+    """One page of the keyword's hits ranked by BM25 relevance of the name."""
     corpus, hits, tokens = _hits(spark, base, keyword, report_date)
     scored = SE.bm25_scored(corpus, hits, tokens)
     return SE.page(scored, page_no, page_size).select("rank", "order_detail_id", "sku_name",
@@ -64,6 +67,7 @@ def sale_search_ranked(spark: SparkSession, base: str, keyword: str = DEFAULT_KE
 
 def sale_facets(spark: SparkSession, base: str, keyword: str = DEFAULT_KEYWORD,
                 report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Hit counts per buyer age (top 120) and gender (top 2) for a keyword and date."""
     _, hits, _ = _hits(spark, base, keyword, report_date)
     return SE.facets(hits, []).select("facet", "bucket", "hits", "rank")
 
@@ -75,6 +79,7 @@ def _one_row_shares(hits: DataFrame) -> DataFrame:
 
 def keyword_shares(spark: SparkSession, base: str, keyword: str = DEFAULT_KEYWORD,
                    report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Age-band and gender shares of a keyword's hits on one date, as five rows."""
     _, hits, _ = _hits(spark, base, keyword, report_date)
     return SE.share_rows(_one_row_shares(hits))
 
@@ -108,6 +113,7 @@ def tokenized_sales(spark: SparkSession, base: str, pattern: str) -> DataFrame:
 
 
 def search_request_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Answers to every logged search request: status, total, first page, shares."""
     pattern = name_pattern(spark, base)
     corpus = tokenized_sales(spark, base, pattern)
     return SE.answer_requests(read_table(spark, base, SEARCH_REQUESTS), corpus, pattern)

@@ -18,10 +18,12 @@ CUSTOM_WORDS = "custom_words"
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of table ``name`` below ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Batch read of one input table."""
     return spark.read.parquet(table_path(base, name))
 
 

@@ -41,11 +41,13 @@ LIVE_SCHEMA = T.StructType([
 
 
 def dau_table(out: str) -> KeyedTable:
+    """Daily active table keyed by (log_date, mid); the earliest (ts, log_id) wins."""
     return KeyedTable(f"{out}/dau", DAU_SCHEMA, ["log_date", "mid"], ["ts", "log_id"],
                       smallest_wins=True, partition_by="log_date")
 
 
 def live_table(out: str) -> KeyedTable:
+    """Live hourly counts keyed by (log_date, log_hour); the latest batch wins."""
     return KeyedTable(f"{out}/dau_hourly_live", LIVE_SCHEMA, ["log_date", "log_hour"],
                       partition_by="log_date")
 
@@ -86,10 +88,12 @@ def start_dau_job(spark: SparkSession, logs: DataFrame, out: str, checkpoints: s
 
 
 def read_dau(spark: SparkSession, out: str) -> DataFrame:
+    """Current daily active table."""
     return dau_table(out).read(spark).select(*A.DAU_COLUMNS)
 
 
 def read_live(spark: SparkSession, out: str) -> DataFrame:
+    """Current live hourly counts (hours with devices)."""
     return (live_table(out).read(spark).where(F.col("ct") > 0)
             .select("log_date", "log_hour", "ct"))
 

@@ -66,6 +66,7 @@ def _pane_day(step_s: int):
 
 
 def alert_table(out: str) -> KeyedTable:
+    """Alerts keyed by alert id; the latest batch wins; deletion markers hide ids."""
     return KeyedTable(f"{out}/alerts", ALERT_SCHEMA, ["alert_id"], deleted_col="deleted")
 
 
@@ -83,6 +84,7 @@ def start_alert_job(spark: SparkSession, logs: DataFrame, out: str, checkpoints:
                     trigger: dict | None = None, lateness: str = LATENESS,
                     min_accounts: int = AL.MIN_ACCOUNTS, size_s: int = AL.WINDOW_SECONDS,
                     step_s: int = AL.SLIDE_SECONDS):
+    """Start the alert job and the quarantine of bad lines; returns the queries."""
     panes, windows, alerts = pane_table(out), window_table(out), alert_table(out)
     n = size_s // step_s
 
@@ -123,6 +125,7 @@ def start_alert_job(spark: SparkSession, logs: DataFrame, out: str, checkpoints:
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """Current alerts."""
     return alert_table(out).read(spark).select(*AL.ALERT_COLUMNS)
 
 

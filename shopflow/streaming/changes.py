@@ -43,16 +43,19 @@ USER_SCHEMA = T.StructType(
 
 
 def order_table(out: str) -> KeyedTable:
+    """Winning inserted version per order id (stored and rejected), by create_date."""
     return KeyedTable(f"{out}/orders", ORDER_SCHEMA, ["id"], C.VERSION_ORDER,
                       partition_by="create_date")
 
 
 def order_live_table(out: str) -> KeyedTable:
+    """Live hourly revenue keyed by (create_date, create_hour)."""
     return KeyedTable(f"{out}/gmv_hourly_live", LIVE_SCHEMA, ["create_date", "create_hour"],
                       partition_by="create_date")
 
 
 def user_table(out: str) -> KeyedTable:
+    """Latest user row per id."""
     return KeyedTable(f"{out}/users", USER_SCHEMA, ["id"], C.VERSION_ORDER)
 
 
@@ -102,17 +105,20 @@ def start_order_job(spark: SparkSession, entries: DataFrame, out: str, checkpoin
 
 
 def read_orders(spark: SparkSession, out: str) -> DataFrame:
+    """Current order table (stored orders only)."""
     return (order_table(out).read(spark).where(F.col("reason").isNull())
             .select(*C.ORDER_TABLE_COLUMNS))
 
 
 def read_order_rejects(spark: SparkSession, out: str) -> DataFrame:
+    """Current quarantine of rejected orders."""
     return (order_table(out).read(spark).where(F.col("reason").isNotNull())
             .select("id", "entry_id", "reason", F.col("raw_amount").alias("total_amount"),
                     F.col("raw_create_time").alias("create_time")))
 
 
 def read_order_live(spark: SparkSession, out: str) -> DataFrame:
+    """Current live hourly revenue (hours with orders)."""
     return (order_live_table(out).read(spark).where(F.col("orders") > 0)
             .select("create_date", "create_hour", "amount", "orders"))
 
@@ -134,6 +140,7 @@ def start_user_job(spark: SparkSession, entries: DataFrame, out: str, checkpoint
 
 
 def read_users(spark: SparkSession, out: str) -> DataFrame:
+    """Current user table."""
     return user_table(out).read(spark).select(*C.USER_COLUMNS, "change_ts", "seq")
 
 
@@ -155,6 +162,7 @@ def start_route_job(spark: SparkSession, entries: DataFrame, out: str, checkpoin
 
 
 def read_routes(spark: SparkSession, out: str) -> DataFrame:
+    """All routed records written so far."""
     return spark.read.parquet(f"{out}/topics").select(
         "entry_id", "row_no", "topic", "table_name", "op", "change_ts", "seq", "value")
 
@@ -167,16 +175,20 @@ def _replay(spark: SparkSession, base: str, job: str, starter) -> str:
 
 
 def order_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Order table as the order job stores it after replaying the change feed."""
     return read_orders(spark, _replay(spark, base, "order_stream", start_order_job))
 
 
 def gmv_hourly_live(spark: SparkSession, base: str) -> DataFrame:
+    """Live hourly revenue as the order job leaves it after replaying the feed."""
     return read_order_live(spark, _replay(spark, base, "gmv_hourly_live", start_order_job))
 
 
 def user_dim_stream(spark: SparkSession, base: str) -> DataFrame:
+    """User table as the user job stores it after replaying the change feed."""
     return read_users(spark, _replay(spark, base, "user_dim_stream", start_user_job))
 
 
 def change_route(spark: SparkSession, base: str) -> DataFrame:
+    """Routed records as the routing job writes them after replaying the feed."""
     return read_routes(spark, _replay(spark, base, "change_route", start_route_job))

@@ -10,6 +10,7 @@ REPLAY_TRIGGER = {"availableNow": True}
 
 
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
+    """Apply a trigger (5 s processing time by default)."""
     return writer.trigger(**(trigger or DEFAULT_TRIGGER))
 
 

@@ -19,6 +19,7 @@ from shopflow.streaming.common import REPLAY_TRIGGER, await_all, file_sink
 
 def start_ingest_job(spark: SparkSession, logs: DataFrame, out: str, checkpoints: str,
                      trigger: dict | None = None):
+    """Start the archive, topic and quarantine outputs; returns the queries."""
     archive = logs.select(F.col("body").alias("value"),
                           utc_date(F.col("received_at")).alias("log_date"))
     return [
@@ -32,6 +33,7 @@ def start_ingest_job(spark: SparkSession, logs: DataFrame, out: str, checkpoints
 
 
 def read_topics(spark: SparkSession, out: str) -> DataFrame:
+    """Topic records written so far."""
     return spark.read.parquet(f"{out}/topics").select("log_id", "topic", "log_date", "value")
 
 

@@ -46,10 +46,12 @@ DOC_SCHEMA = T.StructType(
 
 
 def version_table(out: str) -> KeyedTable:
+    """Every user insert and update keyed by (id, entry_id, row_no)."""
     return KeyedTable(f"{out}/user_versions", VERSION_SCHEMA, ["id", "entry_id", "row_no"])
 
 
 def doc_table(out: str) -> KeyedTable:
+    """Sale documents keyed by order_detail_id, by dt; the latest versions win."""
     return KeyedTable(f"{out}/sale_docs", DOC_SCHEMA, ["order_detail_id"], _VERSION_KEYS,
                       partition_by="dt")
 
@@ -73,6 +75,7 @@ def start_user_versions(spark: SparkSession, entries: DataFrame, out: str, check
 
 def matched_stream(entries: DataFrame, lateness: str = LATENESS,
                    within_s: int = S.JOIN_SECONDS) -> DataFrame:
+    """Stream-stream band join of order lines to orders with watermarks on both sides."""
     orders = _order_versions(C.decode(C.changed_rows(entries, "order_info", ["INSERT"]),
                                       C.ORDER_COLUMNS)).where(F.col("reason").isNull())
     o = orders.select(F.col("id").alias("o_id"), "order_status", "create_time", "user_id",
@@ -92,6 +95,7 @@ def matched_stream(entries: DataFrame, lateness: str = LATENESS,
 def start_sale_job(spark: SparkSession, entries: DataFrame, snapshot: DataFrame, pattern: str,
                    out: str, checkpoints: str, trigger: dict | None = None,
                    lateness: str = LATENESS):
+    """Start the sale document upsert; returns the queries."""
     docs, versions = doc_table(out), version_table(out)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -114,6 +118,7 @@ def start_sale_job(spark: SparkSession, entries: DataFrame, snapshot: DataFrame,
 
 
 def read_docs(spark: SparkSession, out: str) -> DataFrame:
+    """Current sale documents with their tokens."""
     return doc_table(out).read(spark).select(*S.SALE_COLUMNS, "tokens")
 
 

@@ -45,19 +45,22 @@ class KeyedTable:
         except AnalysisException:
             return spark.createDataFrame([], full)
 
-    def read(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, only: DataFrame | None = None,
+             columns: list[str] | None = None) -> DataFrame:
         """Current rows: the winning version of each key, deleted keys removed.
 
         ``only`` restricts the read to versions whose values in its columns it lists.
         Its columns must be determined by the key (the key itself, a partition column
         that is part of the key, or a function of the key), so the restriction is
         applied before the winner is chosen; on a partition column the planner can
-        then prune whole folders at run time.
+        then prune whole folders at run time.  ``columns`` limits the returned
+        payload, so the scan reads only those columns besides keys and ordering.
         """
         rows = self.versions(spark)
         if only is not None:
             rows = rows.join(only.distinct(), only.columns, "left_semi")
-        payload = [f.name for f in self.schema if f.name not in self.keys]
+        payload = [f.name for f in self.schema if f.name not in self.keys
+                   and (columns is None or f.name in columns or f.name == self.deleted_col)]
         if self.smallest_wins:
             rank = F.struct(*self.order, (-F.col(BATCH_COL)).alias("_b"))
             best = F.min_by(F.struct(*payload), rank)
@@ -68,4 +71,5 @@ class KeyedTable:
             *self.keys, *[F.col(f"w.{c}").alias(c) for c in payload])
         if self.deleted_col:
             current = current.where(~F.col(self.deleted_col)).drop(self.deleted_col)
-        return current.select(*[f.name for f in self.schema if f.name != self.deleted_col])
+        return current.select(*[f.name for f in self.schema if f.name != self.deleted_col
+                                and (f.name in self.keys or f.name in payload)])

@@ -81,7 +81,7 @@ def start_order_job(spark: SparkSession, entries: DataFrame, out: str, checkpoin
         if persisted_nonempty(batch):
             spark_ = batch.sparkSession
             winners = _order_versions(C.latest_per_key(batch, "id"))
-            before = table.read(spark_, only=winners.select("id"))
+            before = table.read(spark_, only=winners.select("id"), columns=["create_date"])
             touched = (winners.select("create_date").union(before.select("create_date"))
                        .where(F.col("create_date").isNotNull()).distinct())
             table.write_batch(winners, batch_id)

@@ -96,3 +96,32 @@ def test_answer_requests_equals_single_reports(spark):
     assert (out[4]["status"], out[4]["total"]) == ("bad_date", None)
     assert out[5]["status"] == "bad_page"
     assert out[6]["total"] == 0
+
+
+def test_logged_requests_equal_one_at_a_time_reports(spark, data_dir):
+    import os
+
+    from shopflow.functions.time import parse_date
+    from shopflow.plans import search as PS
+    base = os.path.join(data_dir, "sf0.001")
+    answers = {r["request_id"]: r for r in PS.search_request_batch(spark, base).collect()}
+    requests = spark.read.parquet(os.path.join(base, "search_requests.parquet")).withColumn(
+        "d", parse_date(F.col("dt"))).collect()
+    assert len(answers) == len(requests)
+    checked = 0
+    for r in requests:
+        a = answers[r["request_id"]]
+        if r["d"] is None:
+            assert a["status"] == "bad_date" and a["total"] is None
+            continue
+        if r["page_no"] < 1 or r["page_size"] < 1:
+            assert a["status"] == "bad_page" and a["detail"] is None
+            continue
+        one = PS.sale_report(spark, base, r["keyword"] or "", r["dt"], r["page_no"],
+                             r["page_size"]).first()
+        assert a["status"] == "ok" and a["total"] == one["total"]
+        assert list(a["detail"]) == list(one["detail"])
+        shares = [x["value"] for x in one["age_shares"]] + [x["value"] for x in one["gender_shares"]]
+        assert [a[c] for c in SE.SHARE_COLUMNS] == shares
+        checked += 1
+    assert checked > 0

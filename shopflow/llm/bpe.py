@@ -1,10 +1,14 @@
 """Byte-pair encoding by dynamic programming over prefixes.
 
-For every prefix of a piece of text exactly one token can end its encoding.
-An automaton over the vocabulary lists the tokens that end at each position;
-the one whose neighbour before it would not have merged with it differently is
-stored, and the tokens are read off backwards.  The result equals applying the
-merges in order, in time linear in the text.
+For every prefix of a piece of text exactly one token can end its encoding: of
+the tokens that end there, the one whose neighbour before it would not have
+merged with it differently.  It is stored for each prefix, and the tokens are
+read off backwards.  The result equals applying the merges in order.
+
+Words share many prefixes, so for short pieces each prefix keeps its tokens from
+word to word, and they are worked out only for prefixes that are asked for.  Long pieces
+go from left to right with an automaton that lists the tokens ending at each
+position, in time linear in the text.
 """
 
 from __future__ import annotations
@@ -23,8 +27,10 @@ from shopflow.llm.common import documents, map_batches
 
 #: How text is cut into pieces before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Longest piece, in bytes, whose prefixes are kept.
+SHORT = 48
 #: Entries of each cache of a task; a full cache is emptied.
-CACHE = 200_000
+CACHE = 500_000
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -77,13 +83,16 @@ class Encoder:
         for rank, (a, b, t) in enumerate(vocabulary["merges"]):
             if a in whole and b in whole and self._apart(a, b, rank):
                 whole.add(t)
+        #: Token ids are kept as four bytes, the form in which they are returned.
+        self.code = {t: np.array([t], "<u4").tobytes() for t in self.bytes}
+        self.codes = {tokens[t]: self.code[t] for t in whole}
+        self.prefixes = _Cache(self._encode_short)
         self.automaton = ahocorasick.Automaton()
         for t in whole:
-            self.automaton.add_word(tokens[t].decode("latin-1"), (t, len(tokens[t])))
+            self.automaton.add_word(tokens[t].decode("latin-1"), (self.code[t], len(tokens[t])))
         self.automaton.make_automaton()
-        self.pairs = _Cache(lambda pair: self._apart(*pair, self.never))
-        self.pieces = _Cache(self._encode_piece)
-        self.spaced = _Cache(lambda unit: self._encode_unit(" " + unit))
+        self.pairs = _Cache(lambda pair: self._apart(*np.frombuffer(pair, "<u4").tolist(), self.never))
+        self.spaced = _Cache(self._encode_spaced)
         self.split = regex.compile(PIECES).findall
         self.joined_space = regex.compile(r"\s (?:\s|\Z)").search
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split if self.special else None
@@ -107,24 +116,48 @@ class Encoder:
             else:
                 end, right = 2 * b[0] + 1, b[1]
 
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode().decode("latin-1")
-        last = [-1] * (len(data) + 1)
+    def _encode_short(self, data: bytes) -> bytes:
+        """Ids of a short piece: those of a stored prefix and the one token that can follow it to the end."""
+        find = self.codes.get
+        code = find(data)
+        if code is not None:
+            return code
+        for start in range(1, len(data)):
+            code = find(data[start:])
+            if code is not None:
+                before = self.prefixes[data[:start]]
+                if self.pairs[before[-4:] + code]:
+                    return before + code
+        raise ValueError("the vocabulary lacks a byte")
+
+    def _encode_long(self, data: bytes) -> bytes:
+        """Ids of a piece of any length, from the last token of each prefix backwards."""
+        last: list[bytes] = [b""] * (len(data) + 1)
         size = [0] * (len(data) + 1)
-        pairs = self.pairs
-        for end, (token, length) in self.automaton.iter(data):
+        for end, (code, length) in self.automaton.iter(data.decode("latin-1")):
             end += 1
-            start = end - length
-            if last[end] < 0 and (not start or pairs[last[start], token]):
-                last[end], size[end] = token, length
+            if not last[end] and (end == length or self.pairs[last[end - length] + code]):
+                last[end], size[end] = code, length
         ids, end = [], len(data)
         while end:
             ids.append(last[end])
             end -= size[end]
-        return np.array(ids[::-1], "<u4").tobytes()
+        return b"".join(reversed(ids))
+
+    def _encode_piece(self, piece: str) -> bytes:
+        data = piece.encode()
+        return self._encode_short(data) if len(data) <= SHORT else self._encode_long(data)
 
     def _encode_unit(self, unit: str) -> bytes:
-        return b"".join([self.pieces[p] for p in self.split(unit)])
+        return b"".join([self._encode_piece(p) for p in self.split(unit)])
+
+    def _encode_spaced(self, unit: str) -> bytes:
+        """Encode a unit that follows a space; most are a word, perhaps with one mark after it."""
+        if unit.isalpha():
+            return self._encode_piece(" " + unit)
+        if unit[-1:] in (".", ",") and unit[:-1].isalpha():
+            return self._encode_piece(" " + unit[:-1]) + self._encode_piece(unit[-1])
+        return self._encode_unit(" " + unit)
 
     def _encode_plain(self, text: str) -> bytes:
         # A space begins a piece unless white space stands on both sides of it.

@@ -1,9 +1,9 @@
 """Scoring texts by prediction by partial matching (PPM).
 
-The model predicts each byte from the four before it.  Where that context has
+The model predicts each byte from the five before it.  Where that context has
 never been followed by the byte, it escapes to the next shorter context, and
 symbols that the longer context could have predicted are excluded there.  The
-trie of contexts is a table of counts of five-symbol strings; all costs follow
+trie of contexts is a table of counts of six-symbol strings; all costs follow
 from it by one join and one window for each order.
 
 The table grows with the corpus and is never sent out whole.  Texts are dealt
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shopflow.llm.common import checkpoint, documents, fold_of, slices, text_bytes
 
 #: Symbols of a counted string: the context and the byte after it.
-ORDER = 5
+ORDER = 6
 #: 256 stands before and after each text; symbols take nine bits.
 BORDER, WIDTH, SYMBOLS = 256, 9, 257
 #: Text of a block and of a numpy step, in bytes.
@@ -32,7 +32,7 @@ BLOCK_BYTES, STEP = 32 << 20, 2 << 20
 
 
 def text_strings(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the five-symbol strings that end at each byte and at the end of each text, and their rows."""
+    """Codes of the six-symbol strings that end at each byte and at the end of each text, and their rows."""
     flat, edges = text_bytes(column)
     sizes, rows = np.diff(edges), np.arange(len(edges) - 1)
     symbols = np.full(len(flat) + ORDER * len(rows), BORDER, np.int64)
@@ -88,7 +88,8 @@ def string_costs(strings: DataFrame) -> DataFrame:
         around = Window.partitionBy("context")
         seen = (F.col("n") > 0).cast("bigint")
         level = level.withColumn("total", F.sum("n").over(around)).withColumn("kinds", F.sum(seen).over(around))
-        total, kinds, n = F.col("total"), F.col("kinds"), F.col("n")
+        # Of 2 * total shares a symbol has 2 * n - 1; one for each kind is left for escaping.
+        total, kinds, n = 2 * F.col("total"), F.col("kinds"), F.col("n")
         if lower is None:
             # Below the shortest context every symbol not seen yet is equally likely.
             after, start = -F.log(F.greatest(SYMBOLS - kinds, F.lit(1)).cast("double")), F.lit(-math.log(SYMBOLS))
@@ -96,13 +97,13 @@ def string_costs(strings: DataFrame) -> DataFrame:
             short = lower.select(F.col("w").alias("s"), *[F.col(c).alias(f"{c}_s") for c in ("n", "total", "kinds", "after", "cost")])
             level = level.withColumn("s", F.col("w").bitwiseAND(F.lit((1 << WIDTH * (size - 1)) - 1))).join(short, "s")
             excluded = F.sum(F.when(n > 0, F.col("n_s")).otherwise(0)).over(around)
-            left, fresh = F.col("total_s") - excluded, F.col("kinds_s") - kinds
-            escape = F.when(fresh > 0, F.log(fresh / (left + fresh))).otherwise(0.0)
-            after = F.when(F.col("n_s") > 0, F.log(F.col("n_s") / F.greatest(left + fresh, F.lit(1)))).otherwise(escape + F.col("after_s"))
+            left, fresh = F.greatest(2 * (F.col("total_s") - excluded), F.lit(1)), F.col("kinds_s") - kinds
+            escape = F.when(fresh > 0, F.log(fresh / left)).otherwise(0.0)
+            after = F.when(F.col("n_s") > 0, F.log((2 * F.col("n_s") - 1) / left)).otherwise(escape + F.col("after_s"))
             start = F.col("cost_s")
         level = level.withColumn("after", after)
-        cost = (F.when(n > 0, F.log(n / (total + kinds)))
-                .when(total > 0, F.log(kinds / (total + kinds)) + F.col("after")).otherwise(start))
+        cost = (F.when(n > 0, F.log((2 * n - 1) / total))
+                .when(total > 0, F.log(kinds / total) + F.col("after")).otherwise(start))
         lower = level.withColumn("cost", cost)
     return lower.select(F.col("w").alias("key"), F.col("cost").alias("value"))
 

@@ -86,6 +86,12 @@ def find_regions(symbols: np.ndarray, length: int, anchor: int) -> Regions:
     return Regions(first, np.r_[first[1:], len(least)] - 1, least[first])
 
 
+def start_runs(starts: np.ndarray) -> list[dict[str, int]]:
+    """Runs of consecutive numbers in an increasing array, by their first and last number."""
+    cut = np.flatnonzero(np.diff(starts) != 1)
+    return [{"low": a, "high": b} for a, b in zip(starts[np.r_[0, cut + 1]].tolist(), starts[np.r_[cut, -1]].tolist())]
+
+
 def merged(ranges: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     """Union of half-open ranges, in order; touching ranges are joined."""
     end = start = None
@@ -177,7 +183,7 @@ def _pieces(texts: DataFrame, wanted: DataFrame, rule: Rule, id_type: str) -> Da
 
 
 def _compared(pieces: DataFrame, rule: Rule) -> DataFrame:
-    """Starts of recurring windows (``starts``, within the region) of each region, for anchors that fit in a task."""
+    """Runs of neighbouring starts of recurring windows (``runs``, within the region), for anchors that fit in a task."""
     piece = F.struct("body", "id", "mark", "first", "symbols")
     sets = pieces.where(~F.col("full")).groupBy("anchor").agg(F.collect_list(piece).alias("text"))
 
@@ -190,9 +196,10 @@ def _compared(pieces: DataFrame, rule: Rule) -> DataFrame:
                 anchors = {p["body"]: a for a, group in zip(part.column("anchor").to_pylist(), groups) for p in group}
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([anchors[b] for b, _ in found], pa.int64()), pa.array([b for b, _ in found], pa.int64()),
-                     pa.array([at.tolist() for _, at in found], pa.list_(pa.int32()))], ["anchor", "body", "starts"])
+                     pa.array([start_runs(at) for _, at in found], kind)], ["anchor", "body", "runs"])
 
-    return sets.mapInArrow(run, "anchor bigint, body bigint, starts array<int>")
+    kind = pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())]))
+    return sets.mapInArrow(run, "anchor bigint, body bigint, runs array<struct<low:int,high:int>>")
 
 
 def _compared_by_hash(pieces: DataFrame, rule: Rule, id_type: str) -> DataFrame:
@@ -217,7 +224,8 @@ def _compared_by_hash(pieces: DataFrame, rule: Rule, id_type: str) -> DataFrame:
     again = windows.join(seen, ["one", "two"])
     if rule.keep_first:
         again = again.where(place != F.col("least"))
-    return again.groupBy("anchor", "body").agg(F.collect_list("start").alias("starts"))
+    one_start = F.struct(F.col("start").alias("low"), F.col("start").alias("high"))
+    return again.groupBy("anchor", "body").agg(F.collect_list(one_start).alias("runs"))
 
 
 def recurring_spans(docs: DataFrame, rule: Rule, id_col: str, text_col: str, returned: Column | None = None) -> DataFrame:
@@ -245,8 +253,8 @@ def recurring_spans(docs: DataFrame, rule: Rule, id_col: str, text_col: str, ret
     wanted = bodies.where((F.col("kinds") > 1) | F.col("loops")).select(
         "least.*", "anchor", "body", (F.col("kinds") > FULL_ANCHOR).alias("full"))
     pieces = checkpoint(_pieces(texts, wanted, rule, id_type))
-    starts = _compared(pieces, rule).union(_compared_by_hash(pieces, rule, id_type))
-    known = checkpoint(bodies.select("anchor", "body", "copies", "least").join(starts, ["anchor", "body"], "left"))
+    runs = _compared(pieces, rule).union(_compared_by_hash(pieces, rule, id_type))
+    known = checkpoint(bodies.select("anchor", "body", "copies", "least").join(runs, ["anchor", "body"], "left"))
     joined = regions.join(known, ["anchor", "body"])
     if rule.keep_first:
         whole = ~place.eqNullSafe(F.struct("least.id", "least.mark", "least.first"))
@@ -254,9 +262,10 @@ def recurring_spans(docs: DataFrame, rule: Rule, id_col: str, text_col: str, ret
         whole = F.col("copies") > 1
     span: Callable[[Column, Column], Column] = lambda low, high: F.struct(low.alias("low"), (high + rule.length).alias("high"))
     first = F.col("first")
-    spans = F.when(whole, F.array(span(first, F.col("last")))).otherwise(F.transform("starts", lambda s: span(first + s, first + s)))
-    found = (joined.select("id", "mark", F.explode(spans).alias("span")).groupBy("id", "mark")
-             .agg(F.collect_set("span").alias("spans")))
+    spans = (F.when(whole, F.array(span(first, F.col("last"))))
+             .otherwise(F.transform("runs", lambda r: span(first + r["low"], first + r["high"]))))
+    found = (joined.select("id", "mark", spans.alias("part")).where("size(part) > 0").groupBy("id", "mark")
+             .agg(F.flatten(F.collect_list("part")).alias("spans")))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), mark.alias("mark"),
                        (F.col(id_col) if returned is None else returned).alias("row"))
     same = rows["id"].eqNullSafe(found["id"]) & (rows["mark"] == found["mark"])

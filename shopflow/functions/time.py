@@ -35,7 +35,7 @@ def truncate_to_millis(ts: Column) -> Column:
     return F.timestamp_millis(F.unix_millis(ts))
 
 
-DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def parse_utc_datetime(text: Column) -> Column:
@@ -48,7 +48,7 @@ def parse_utc_datetime(text: Column) -> Column:
                                        F.lit("UTC")))
 
 
-DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
+DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})\z"
 
 
 def parse_date(text: Column) -> Column:

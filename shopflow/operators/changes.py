@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.text import is_plain_decimal, mask_phone, to_money
+from shopflow.functions.text import mask_phone, to_money
 from shopflow.functions.time import parse_utc_datetime, utc_date, utc_hour
 
 ROWDATA = "ROWDATA"
@@ -133,7 +133,7 @@ def order_winners(entries: DataFrame) -> DataFrame:
 def order_reject_reason() -> Column:
     """'bad_amount', 'bad_create_time' or null for a decoded order row."""
     bad_time = parse_utc_datetime(F.col("create_time")).isNull()
-    return F.when(~is_plain_decimal(F.col("total_amount")), F.lit("bad_amount")) \
+    return F.when(to_money(F.col("total_amount")).isNull(), F.lit("bad_amount")) \
         .when(bad_time, F.lit("bad_create_time"))
 
 

@@ -19,13 +19,10 @@ from shopflow.functions.time import truncate_to_millis, utc_date, utc_hour
 STARTUP_FIELDS = ["mid", "uid", "appid", "area", "os", "ch", "vs"]
 EVENT_FIELDS = ["mid", "uid", "appid", "area", "os", "ch", "evid", "pgid", "npgid", "itemid"]
 _BODY_FIELDS = ["type"] + sorted(set(STARTUP_FIELDS) | set(EVENT_FIELDS))
-_CORRUPT = "_corrupt_body"
 
 # Every body key is read as text: strings as they are, numbers as their JSON text.
-BODY_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in _BODY_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
+BODY_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in _BODY_FIELDS])
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 STARTUP_TOPIC = "startup"
 EVENT_TOPIC = "event"
@@ -33,11 +30,11 @@ EVENT_TOPIC = "event"
 
 def parse_body(logs: DataFrame, body: str = "body") -> DataFrame:
     """Add ``j`` (the decoded body keys) and ``is_object`` (body is a JSON object)."""
-    parsed = F.from_json(F.col(body), BODY_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT,
-                                                    "mode": "PERMISSIVE"})
-    return (logs.withColumn("j", parsed)
-                .withColumn("is_object", F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull()
-                            & F.col(body).rlike(r"^\s*\{")))
+    # As the only element of an array, since text after a lone object would be ignored.
+    parsed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), T.ArrayType(BODY_SCHEMA), _STRICT)
+    return (logs.withColumn("parsed", parsed)
+                .withColumn("j", F.when((F.size("parsed") == 1) & F.col(body).rlike(r"^\s*\{"), F.get("parsed", F.lit(0))))
+                .withColumn("is_object", F.col("j").isNotNull()).drop("parsed"))
 
 
 def _has_mid() -> Column:

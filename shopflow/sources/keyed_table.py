@@ -37,16 +37,23 @@ class KeyedTable:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(f"{self.path}/{BATCH_COL}={batch_id}")
 
-    def versions(self, spark: SparkSession) -> DataFrame:
-        """Every stored version with its batch_id (empty before the first batch)."""
+    def versions(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Every stored version with its batch_id (empty before the first batch).
+
+        ``before`` leaves out that batch and later ones.  A batch that reads the table
+        and then writes to it needs this, since a retry replaces the files of its first try.
+        """
         full = T.StructType(list(self.schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
         try:
-            return spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
+            rows = spark.read.schema(full).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], full)
+        return rows if before is None else rows.where(F.col(BATCH_COL) < before)
 
     def read(self, spark: SparkSession, only: DataFrame | None = None,
-             columns: list[str] | None = None) -> DataFrame:
+             columns: list[str] | None = None, before: int | None = None) -> DataFrame:
         """Current rows: the winning version of each key, deleted keys removed.
 
         ``only`` restricts the read to versions whose values in its columns it lists.
@@ -55,8 +62,9 @@ class KeyedTable:
         applied before the winner is chosen; on a partition column the planner can
         then prune whole folders at run time.  ``columns`` limits the returned
         payload, so the scan reads only those columns besides keys and ordering.
+        ``before`` is passed to :meth:`versions`.
         """
-        rows = self.versions(spark)
+        rows = self.versions(spark, before)
         if only is not None:
             rows = rows.join(only.distinct(), only.columns, "left_semi")
         payload = [f.name for f in self.schema if f.name not in self.keys

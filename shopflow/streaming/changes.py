@@ -2,8 +2,9 @@
 
 The order and user jobs upsert per-batch winners into keyed tables whose
 ordering is the change order (seq, entry_id, row_no); a redelivered entry
-produces the same winner again, so it changes nothing.  Routing is stateless
-apart from skipping redelivered entries within the lateness bound.
+produces the same winner again, so it changes nothing.  Routing stores each
+changed row once: copies of an entry share their commit time, so a batch looks
+for earlier copies only among the stored rows of its own dates.
 """
 
 from __future__ import annotations
@@ -19,10 +20,7 @@ from shopflow.operators import changes as C
 from shopflow.session import new_job_dir
 from shopflow.sources.keyed_table import KeyedTable
 from shopflow.sources.tables import BINLOG, stream_table
-from shopflow.streaming.common import (REPLAY_TRIGGER, await_all, file_sink, persisted_nonempty,
-                                       with_trigger)
-
-REDELIVERY_BOUND = "1 day"
+from shopflow.streaming.common import REPLAY_TRIGGER, await_all, persisted_nonempty, with_trigger
 
 _S = T.StringType()
 ORDER_SCHEMA = T.StructType(
@@ -41,6 +39,12 @@ USER_SCHEMA = T.StructType(
     + [T.StructField("change_ts", T.TimestampType()), T.StructField("seq", T.LongType()),
        T.StructField("entry_id", T.LongType()), T.StructField("row_no", T.IntegerType())])
 
+ROUTE_SCHEMA = T.StructType([
+    T.StructField("entry_id", T.LongType()), T.StructField("row_no", T.IntegerType()),
+    T.StructField("topic", _S), T.StructField("table_name", _S), T.StructField("op", _S),
+    T.StructField("change_ts", T.TimestampType()), T.StructField("seq", T.LongType()),
+    T.StructField("value", _S), T.StructField("change_date", T.DateType())])
+
 
 def order_table(out: str) -> KeyedTable:
     """Winning inserted version per order id (stored and rejected), by create_date."""
@@ -81,7 +85,8 @@ def start_order_job(spark: SparkSession, entries: DataFrame, out: str, checkpoin
         if persisted_nonempty(batch):
             spark_ = batch.sparkSession
             winners = _order_versions(C.latest_per_key(batch, "id"))
-            before = table.read(spark_, only=winners.select("id"), columns=["create_date"])
+            before = table.read(spark_, only=winners.select("id"), columns=["create_date"],
+                                before=batch_id)
             touched = (winners.select("create_date").union(before.select("create_date"))
                        .where(F.col("create_date").isNotNull()).distinct())
             table.write_batch(winners, batch_id)
@@ -144,26 +149,33 @@ def read_users(spark: SparkSession, out: str) -> DataFrame:
     return user_table(out).read(spark).select(*C.USER_COLUMNS, "change_ts", "seq")
 
 
-def routed_stream(entries: DataFrame, bound: str = REDELIVERY_BOUND) -> DataFrame:
-    """Per-row JSON records of routed changes; redelivered entries within ``bound`` are skipped."""
-    rows = C.changed_rows(entries.withWatermark("change_ts", bound))
-    topic = C.route_topic(F.col("table_name"), F.col("op"))
-    return (rows.withColumn("topic", topic).where(F.col("topic").isNotNull())
-                .dropDuplicatesWithinWatermark(["entry_id", "row_no"])
-                .select("entry_id", "row_no", "topic", "table_name", "op", "change_ts", "seq",
-                        C.after_image_json(F.col("row")).alias("value")))
+def route_table(out: str) -> KeyedTable:
+    """Routed records, one per changed row, by the UTC date of the change."""
+    return KeyedTable(f"{out}/topics", ROUTE_SCHEMA, ["entry_id", "row_no"], partition_by="change_date")
 
 
 def start_route_job(spark: SparkSession, entries: DataFrame, out: str, checkpoints: str,
                     trigger: dict | None = None):
-    """Write one folder per topic (order, order_detail, user) with exactly-once file sinks."""
-    return [file_sink(routed_stream(entries), f"{out}/topics", f"{checkpoints}/route", trigger,
-                      partition_by=["topic"])]
+    """Store each routed changed row once, however late it or a copy of it arrives."""
+    table = route_table(out)
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        if persisted_nonempty(batch):
+            day = F.coalesce(utc_date(F.col("change_ts")), F.lit("1970-01-01").cast("date"))
+            rows = C.change_route(batch).withColumn("change_date", day)
+            stored = table.versions(batch.sparkSession, before=batch_id).join(
+                rows.select("change_date").distinct(), "change_date", "left_semi")
+            table.write_batch(rows.join(stored, ["entry_id", "row_no"], "left_anti"), batch_id)
+        batch.unpersist()
+
+    q = with_trigger(entries.writeStream.foreachBatch(route)
+                     .option("checkpointLocation", f"{checkpoints}/route"), trigger).start()
+    return [q]
 
 
 def read_routes(spark: SparkSession, out: str) -> DataFrame:
     """All routed records written so far."""
-    return spark.read.parquet(f"{out}/topics").select(
+    return route_table(out).versions(spark).select(
         "entry_id", "row_no", "topic", "table_name", "op", "change_ts", "seq", "value")
 
 

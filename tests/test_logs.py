@@ -1,6 +1,11 @@
 import json
 
+from pyspark.sql import functions as F
+
+from shopflow.functions.text import to_money
+from shopflow.functions.time import parse_utc_datetime
 from shopflow.operators import logs as L
+from shopflow.operators.logs import parse_body
 from tests.builders import app_logs, event, rows_of, startup
 
 
@@ -44,3 +49,18 @@ def test_stamp_replaces_client_ts_and_keeps_types(spark):
     assert v["ts"] == 1704099601000 and v["itemid"] == 41 and v["evid"] == "coupon"
     assert json.loads(out[0]["value"])["ts"] == 1704099600123
     assert str(out[7]["log_date"]) == "2024-01-02"
+
+
+def test_bodies_that_are_not_strict_json_are_malformed(spark):
+    # Made-up bodies, deliberately broken for the test.
+    bodies = ["{'mid': 'm'}", '{"mid": NaN}', '{"mid": "m"} x', '{"mid": "m"', '{"mid": "m"}, {"mid": "n"}', "[1]"]
+    logs = spark.createDataFrame([(i, b) for i, b in enumerate([*bodies, '{"mid": "m"}'])], "log_id long, body string")
+    parsed = parse_body(logs).orderBy("log_id").select("is_object").collect()
+    assert [r[0] for r in parsed] == [False] * len(bodies) + [True]
+
+
+def test_times_and_amounts_must_match_to_the_end(spark):
+    rows = spark.createDataFrame([("2025-06-01 10:59:60", "1.5\n"), ("2025-06-01 10:59:59\n", "1."),
+                                  ("2025-06-01 10:59:59", "1.5")], "t string, m string")
+    found = rows.select(parse_utc_datetime(F.col("t")).isNotNull(), to_money(F.col("m")).isNotNull()).collect()
+    assert [tuple(r) for r in found] == [(False, False), (False, False), (True, True)]

@@ -7,12 +7,14 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators import alerts as AL
 from shopflow.plans import activity as PA
 from shopflow.plans import changes as PC
 from shopflow.plans import sales as PS
+from shopflow.sources.keyed_table import KeyedTable
 from shopflow.sources.tables import stream_table
 from shopflow.streaming import activity as SA
 from shopflow.streaming import alerts as SAL
@@ -178,3 +180,35 @@ def test_route_job_skips_redelivered_entries(spark, data_dir):
     _run(SC.start_route_job, spark, f"{work}/in", "binlog_entries", f"{work}/out", f"{work}/ck")
     assert spark_rows(SC.read_routes(spark, f"{work}/out")) == spark_rows(
         PC.change_route(spark, base))
+
+
+def test_route_job_keeps_rows_that_arrive_days_late(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(base, "binlog_entries.parquet")
+    _land(src, "binlog_entries", [("entry_id", "descending")], 3, f"{work}/in")    # newest first
+    _run(SC.start_route_job, spark, f"{work}/in", "binlog_entries", f"{work}/out", f"{work}/ck")
+    assert spark_rows(SC.read_routes(spark, f"{work}/out")) == spark_rows(PC.change_route(spark, base))
+
+
+def test_order_job_restarts_after_a_stop_between_its_writes(spark, data_dir, monkeypatch):
+    base = os.path.join(data_dir, "sf0.001")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(os.path.join(base, "binlog_entries.parquet"), "binlog_entries", "entry_id", 2, f"{work}/in")
+    write = KeyedTable.write_batch
+
+    def stop(self, rows, batch_id):
+        if self.path.endswith("gmv_hourly_live"):
+            raise RuntimeError("stopped for the test")
+        write(self, rows, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "write_batch", stop)
+    with pytest.raises(Exception, match="stopped for the test"):
+        _run(SC.start_order_job, spark, f"{work}/in", "binlog_entries", f"{work}/out", f"{work}/ck")
+    monkeypatch.undo()
+    _run(SC.start_order_job, spark, f"{work}/in", "binlog_entries", f"{work}/out", f"{work}/ck")
+    orders = SC.read_orders(spark, f"{work}/out")
+    assert spark_rows(orders) == spark_rows(PC.order_table(spark, base))
+    totals = orders.groupBy("create_hour").count()
+    live = SC.read_order_live(spark, f"{work}/out").groupBy("create_hour").agg(F.sum("orders").alias("count"))
+    assert spark_rows(live) == spark_rows(totals)

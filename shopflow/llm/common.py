@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import shopflow
-from shopflow.session import checkpoint_root
+from shopflow.session import checkpoint_root, new_job_dir
 from shopflow.sources.tables import read_table
 
 # Functions travel to the executors with their code, so the package need not be installed there.
@@ -41,6 +41,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and go on from there.
+
+    That takes less room than a checkpoint.  The rows read back have no known
+    partitioning, so a later join shuffles both sides and can split a hot key.
+    """
+    folder = f"{new_job_dir(df.sparkSession, 'text_rows')}/rows"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def slices(batch: pa.RecordBatch, text_col: str = "text",
            step_bytes: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with at most ``step_bytes`` of text each."""

@@ -21,10 +21,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import checkpoint, map_batches
+from shopflow.llm.common import map_batches, stored
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
@@ -220,7 +220,7 @@ def _compared_by_hash(pieces: DataFrame, rule: Rule, id_type: str) -> DataFrame:
     full = pieces.where("full").dropDuplicates(["anchor", "body"])
     windows = full.mapInArrow(run, f"anchor bigint, body bigint, id {id_type}, mark bigint, at int, start int, one bigint, two bigint")
     place = F.struct("id", "mark", "at")
-    seen = windows.groupBy("one", "two").agg(F.count("*").alias("n"), F.min(place).alias("least")).where("n > 1")
+    seen = stored(windows.groupBy("one", "two").agg(F.count("*").alias("n"), F.min(place).alias("least")).where("n > 1"))
     again = windows.join(seen, ["one", "two"])
     if rule.keep_first:
         again = again.where(place != F.col("least"))
@@ -240,21 +240,19 @@ def recurring_spans(docs: DataFrame, rule: Rule, id_col: str, text_col: str, ret
     id_type = docs.schema[id_col].dataType.simpleString()
     mark = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), mark.alias("mark"))
-    same_anchor = Window.partitionBy("anchor")
-    regions = checkpoint(_regions(texts, rule, id_type).withColumn("n", F.count("*").over(same_anchor))
-                         .where("n > 1 or loops").drop("n"))
+    regions = stored(_regions(texts, rule, id_type))
     place = F.struct("id", "mark", "first")
-    bodies = (regions.groupBy("anchor", "body")
-              .agg(F.count("*").alias("copies"), F.min(F.struct("id", "mark", "first", "last")).alias("least"),
-                   F.max("loops").alias("loops"))
-              .withColumn("kinds", F.count("*").over(same_anchor)))
-    bodies = checkpoint(bodies)
+    bodies = stored(regions.groupBy("anchor", "body")
+                    .agg(F.count("*").alias("copies"), F.min(F.struct("id", "mark", "first", "last")).alias("least"),
+                         F.max("loops").alias("loops")))
     # All regions of an anchor take part in its comparison when one of them needs it.
-    wanted = bodies.where((F.col("kinds") > 1) | F.col("loops")).select(
-        "least.*", "anchor", "body", (F.col("kinds") > FULL_ANCHOR).alias("full"))
-    pieces = checkpoint(_pieces(texts, wanted, rule, id_type))
+    anchors = stored(bodies.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("loops").alias("loops"))
+                     .where("kinds > 1 or loops").select("anchor", (F.col("kinds") > FULL_ANCHOR).alias("full")))
+    wanted = bodies.join(anchors, "anchor").select("least.*", "anchor", "body", "full")
+    pieces = stored(_pieces(texts, wanted, rule, id_type))
     runs = _compared(pieces, rule).union(_compared_by_hash(pieces, rule, id_type))
-    known = checkpoint(bodies.select("anchor", "body", "copies", "least").join(runs, ["anchor", "body"], "left"))
+    known = stored(bodies.select("anchor", "body", "copies", "least").join(runs, ["anchor", "body"], "left")
+                   .where("copies > 1 or runs is not null"))
     joined = regions.join(known, ["anchor", "body"])
     if rule.keep_first:
         whole = ~place.eqNullSafe(F.struct("least.id", "least.mark", "least.first"))

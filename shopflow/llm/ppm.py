@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import checkpoint, documents, fold_of, slices, text_bytes
+from shopflow.llm.common import documents, fold_of, slices, stored, text_bytes
 
 #: Symbols of a counted string: the context and the byte after it.
 ORDER = 6
@@ -149,7 +149,7 @@ def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_c
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
-    counts = checkpoint(_counted(texts))
+    counts = stored(_counted(texts))
     words = counts.where("key < 0")
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     values = words.select("key", F.col("n").cast("double").alias("value")).union(string_costs(counts.where("key >= 0")))

@@ -134,3 +134,12 @@ def approx_daily_devices(startups: DataFrame, rsd: float = 0.01) -> DataFrame:
 def dau_by_channel(dau: DataFrame) -> DataFrame:
     """Daily actives per (date, channel, app version) of each device's first startup that day."""
     return dau.groupBy("log_date", "ch", "vs").agg(F.count(F.lit(1)).alias("dau"))
+
+
+def dau_by_area(dau: DataFrame) -> DataFrame:
+    """Daily actives per (date, area); padding and case of the area's name do not matter.
+
+    A missing area is a group of its own, apart from blank ones.
+    """
+    area = F.lower(F.regexp_replace("area", r"^\s+|\s+\z", ""))
+    return dau.groupBy(F.col("log_date").alias("dt"), area.alias("area")).agg(F.count(F.lit(1)).alias("dau"))

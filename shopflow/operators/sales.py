@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.functions.text import half_up_percent
 from shopflow.functions.time import elapsed_years
 
 JOIN_SECONDS = 600
@@ -83,3 +84,21 @@ def enrich_as_of(matched: DataFrame, history: DataFrame) -> DataFrame:
     joined = matched.join(h, cond, "left")
     return joined.withColumn("user_age", elapsed_years(F.col("birthday"), F.col("dt"))) \
         .select(*SALE_COLUMNS)
+
+
+def daily_summary(matched: DataFrame, details: DataFrame, users: DataFrame) -> DataFrame:
+    """Per date: sale lines, distinct buyers, revenue, and the percentage of lines without a known buyer.
+
+    Lines are first combined per date and buyer, so only those sums meet the users.
+    Lines without a valid price or whole quantity add no revenue.
+    """
+    count = F.when(F.col("sku_num").rlike(r"^[+-]?[0-9]+\z"), F.col("sku_num").try_cast("decimal(18,0)"))
+    quantity = details.select(F.col("id").alias("order_detail_id"), count.alias("quantity"))
+    per_buyer = matched.join(quantity, "order_detail_id", "left").groupBy("dt", "user_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("sku_price") * F.col("quantity")).alias("revenue"))
+    known = users.select(F.col("id").alias("user_id"), F.lit(True).alias("known"))
+    unknown = F.sum(F.when(F.col("known").isNull(), F.col("lines")).otherwise(0))
+    return per_buyer.join(known, "user_id", "left").groupBy("dt").agg(
+        F.sum("lines").alias("lines"), F.count("user_id").alias("buyers"),
+        F.sum("revenue").try_cast("decimal(18,2)").alias("revenue"),
+        half_up_percent(unknown, F.sum("lines")).alias("unknown_share"))

@@ -104,3 +104,8 @@ def dau_incremental(spark: SparkSession, base: str, cutoff: int | None = None) -
 def dau_by_channel(spark: SparkSession, base: str) -> DataFrame:
     """Daily actives per channel and app version."""
     return A.dau_by_channel(dau_daily(spark, base))
+
+
+def area_dau_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily actives per area, with differently written names of an area counted together."""
+    return A.dau_by_area(dau_daily(spark, base))

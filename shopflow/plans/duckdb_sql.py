@@ -520,6 +520,18 @@ SELECT o.create_date, l.order_status, count(*) AS orders,
        CAST(sum(o.total_amount) AS DECIMAL(18,2)) AS amount
 FROM orders o LEFT JOIN latest l ON o.id = l.id GROUP BY ALL
 """
+AREA_DAU_DAILY = _LOG_LINES + r"""
+SELECT log_date AS dt, lower(regexp_replace(area, '^\s+|\s+$', '', 'g')) AS area, count(*) AS dau
+FROM dau_daily GROUP BY ALL
+"""
+SALE_DETAIL_DAILY_SUMMARY = _CHANGES + """
+SELECT m.dt, count(*) AS lines, count(DISTINCT m.user_id) AS buyers,
+       CAST(sum(m.sku_price * CASE WHEN regexp_full_match(d.sku_num, '[+-]?[0-9]+')
+                                   THEN CAST(d.sku_num AS DECIMAL(18,0)) END) AS DECIMAL(18,2)) AS revenue,
+       floor(count(*) FILTER (u.id IS NULL) * 1000.0::DOUBLE / count(*) + 0.5) / 10 AS unknown_share
+FROM matched m JOIN order_details d ON d.id = m.order_detail_id LEFT JOIN user_current u ON u.id = m.user_id
+GROUP BY m.dt
+"""
 
 BY_QUERY = {
     "startup_logs": STARTUP_LOGS,
@@ -563,4 +575,6 @@ BY_QUERY = {
     "dau_by_channel": DAU_BY_CHANNEL,
     "alert_device_daily": ALERT_DEVICE_DAILY,
     "order_status_daily": ORDER_STATUS_DAILY,
+    "area_dau_daily": AREA_DAU_DAILY,
+    "sale_detail_daily_summary": SALE_DETAIL_DAILY_SUMMARY,
 }

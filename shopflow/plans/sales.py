@@ -38,3 +38,10 @@ def sale_detail_as_of(spark: SparkSession, base: str) -> DataFrame:
     entries = read_table(spark, base, BINLOG)
     history = C.user_history(read_table(spark, base, USER_SNAPSHOT), C.user_changes(entries))
     return S.enrich_as_of(_matched(spark, base), history)
+
+
+def sale_detail_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Sale lines, buyers, revenue and share of unknown buyers per date."""
+    entries = read_table(spark, base, BINLOG)
+    users = C.backfill_users(read_table(spark, base, USER_SNAPSHOT), C.user_changes(entries))
+    return S.daily_summary(_matched(spark, base), C.order_details(entries), users)

@@ -66,3 +66,12 @@ def test_approx_is_within_five_percent(spark):
     lines = [("2024-01-01 10:00:00", startup(f"m{i % 5000}")) for i in range(12000)]
     est = A.approx_daily_devices(L.decode_startups(app_logs(spark, lines))).first()["dau_estimate"]
     assert abs(est - 5000) <= 250
+
+
+def test_daily_actives_by_area(spark):
+    rows = [("2024-01-01", " BeiJing"), ("2024-01-01", "beijing\n"), ("2024-01-01", None), ("2024-01-01", "  "),
+            ("2024-01-01", "New  York "), ("2024-01-02", "BEIJING")]
+    found = A.dau_by_area(spark.createDataFrame(rows, "log_date string, area string")).collect()
+    assert {(r["dt"], r["area"], r["dau"]) for r in found} == {
+        ("2024-01-01", "beijing", 2), ("2024-01-01", None, 1), ("2024-01-01", "", 1),
+        ("2024-01-01", "new  york", 1), ("2024-01-02", "beijing", 1)}

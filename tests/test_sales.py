@@ -61,3 +61,15 @@ def test_age_is_elapsed_days_over_365(spark):
                                "b string")
     ages = [r[0] for r in df.select(elapsed_years(F.col("b"), F.lit(dt.date(2024, 1, 1)))).collect()]
     assert ages == [20, 19, 0, 0, 0]
+
+
+def test_daily_summary(spark):
+    matched = spark.createDataFrame(
+        [("l1", "u1", "10.50", "d1"), ("l2", "u1", "1.00", "d1"), ("l3", None, "2.00", "d1"), ("l4", "u9", None, "d2")],
+        "order_detail_id string, user_id string, price string, dt string",
+    ).selectExpr("order_detail_id", "user_id", "cast(price as decimal(18,2)) as sku_price", "dt")
+    details = spark.createDataFrame([("l1", "2"), ("l2", "1.5"), ("l3", "+3"), ("l4", "1")], "id string, sku_num string")
+    users = spark.createDataFrame([("u1",)], "id string")
+    found = S.daily_summary(matched, details, users).orderBy("dt").collect()
+    assert [(r["dt"], r["lines"], r["buyers"], r["revenue"] and str(r["revenue"]), r["unknown_share"]) for r in found] == [
+        ("d1", 3, 1, "27.00", 33.3), ("d2", 1, 1, None, 100.0)]

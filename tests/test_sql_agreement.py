@@ -32,6 +32,8 @@ PLANS = {
     "keyword_daily_shares": search.keyword_daily_shares,
     "dau_by_channel": activity.dau_by_channel, "alert_device_daily": alerts.alert_device_daily,
     "order_status_daily": orders.order_status_daily,
+    "area_dau_daily": activity.area_dau_daily,
+    "sale_detail_daily_summary": sales.sale_detail_daily_summary,
 }
 
 

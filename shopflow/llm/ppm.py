@@ -29,20 +29,22 @@ ORDER = 6
 BORDER, WIDTH, SYMBOLS = 256, 9, 257
 #: Text of a block and of a numpy step, in bytes.
 BLOCK_BYTES, STEP = 32 << 20, 2 << 20
+#: Bytes with A-Z lower-cased.
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 def text_strings(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the six-symbol strings that end at each byte and at the end of each text, and their rows."""
+    """Codes of the six-symbol strings that end at each byte (A-Z lower-cased) and at the end of each text, and their rows."""
     flat, edges = text_bytes(column)
     sizes, rows = np.diff(edges), np.arange(len(edges) - 1)
     symbols = np.full(len(flat) + ORDER * len(rows), BORDER, np.int64)
-    symbols[np.arange(len(flat)) + np.repeat(rows * ORDER + ORDER - 1, sizes)] = flat
+    symbols[np.arange(len(flat)) + np.repeat(rows * ORDER + ORDER - 1, sizes)] = LOWER[flat]
     row = np.repeat(rows, sizes + 1)
-    at = np.arange(len(row)) + row * (ORDER - 1)
-    code = np.zeros(len(row), np.int64)
-    for k in range(ORDER):
-        code = (code << WIDTH) | symbols[at + k]
-    return code, row
+    code, count = np.zeros(max(len(symbols) - ORDER + 1, 0), np.int64), len(symbols) - ORDER + 1
+    for k in range(ORDER if len(rows) else 0):
+        code <<= WIDTH
+        code |= symbols[k:k + count]
+    return code[np.arange(len(row)) + row * (ORDER - 1)], row
 
 
 def text_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,10 +67,11 @@ def _counted(docs: DataFrame) -> DataFrame:
                 learned = piece.column("learned").to_numpy(zero_copy_only=False)
                 strings, row = text_strings(piece.column("text"))
                 words, word_row = text_words(piece.column("text"))
-                every = np.unique(strings)
-                seen, n = np.unique(strings[learned[row]], return_counts=True)
-                counts = np.zeros(len(every), np.int64)
-                counts[np.searchsorted(every, seen)] = n
+                # The lowest bit tells whether the string is learned, so one sort gives strings and counts.
+                marked = np.sort(strings << 1 | learned[row])
+                every = marked >> 1
+                first = np.flatnonzero(np.diff(every, prepend=-1))
+                every, counts = every[first], np.add.reduceat(marked & 1, first)
                 known, m = np.unique(words[learned[word_row]], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(np.r_[every, known]), pa.array(np.r_[counts, m])], ["key", "n"])
 
@@ -84,20 +87,22 @@ def string_costs(strings: DataFrame) -> DataFrame:
     for size in range(1, ORDER + 1):
         part = F.col("key").bitwiseAND(F.lit((1 << WIDTH * size) - 1))
         level = strings.groupBy(part.alias("w")).agg(F.sum("n").alias("n")) if size < ORDER else strings.select(F.col("key").alias("w"), "n")
-        level = level.withColumn("context", F.shiftright("w", WIDTH))
+        if lower is not None:
+            # Joined before the sums over a context, so that these need one shuffle together.
+            short = lower.select(F.col("w").alias("s"), *[F.col(c).alias(f"{c}_s") for c in ("n", "total", "kinds", "after", "cost")])
+            level = level.withColumn("s", F.col("w").bitwiseAND(F.lit((1 << WIDTH * (size - 1)) - 1))).join(short, "s").drop("s")
         around = Window.partitionBy("context")
-        seen = (F.col("n") > 0).cast("bigint")
-        level = level.withColumn("total", F.sum("n").over(around)).withColumn("kinds", F.sum(seen).over(around))
+        sums = {"total": F.col("n"), "kinds": (F.col("n") > 0).cast("bigint")}
+        if lower is not None:
+            sums["excluded"] = F.when(F.col("n") > 0, F.col("n_s")).otherwise(0)
+        level = level.withColumn("context", F.shiftright("w", WIDTH)).withColumns({c: F.sum(x).over(around) for c, x in sums.items()})
         # Of 2 * total shares a symbol has 2 * n - 1; one for each kind is left for escaping.
         total, kinds, n = 2 * F.col("total"), F.col("kinds"), F.col("n")
         if lower is None:
             # Below the shortest context every symbol not seen yet is equally likely.
             after, start = -F.log(F.greatest(SYMBOLS - kinds, F.lit(1)).cast("double")), F.lit(-math.log(SYMBOLS))
         else:
-            short = lower.select(F.col("w").alias("s"), *[F.col(c).alias(f"{c}_s") for c in ("n", "total", "kinds", "after", "cost")])
-            level = level.withColumn("s", F.col("w").bitwiseAND(F.lit((1 << WIDTH * (size - 1)) - 1))).join(short, "s")
-            excluded = F.sum(F.when(n > 0, F.col("n_s")).otherwise(0)).over(around)
-            left, fresh = F.greatest(2 * (F.col("total_s") - excluded), F.lit(1)), F.col("kinds_s") - kinds
+            left, fresh = F.greatest(2 * (F.col("total_s") - F.col("excluded")), F.lit(1)), F.col("kinds_s") - kinds
             escape = F.when(fresh > 0, F.log(fresh / left)).otherwise(0.0)
             after = F.when(F.col("n_s") > 0, F.log((2 * F.col("n_s") - 1) / left)).otherwise(escape + F.col("after_s"))
             start = F.col("cost_s")
@@ -112,12 +117,12 @@ class Lookup:
     """Values of 64-bit keys, found by a hash of the key."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
-        self.bits = max(8, int(len(keys)).bit_length() + 2)
+        self.bits = max(8, int(len(keys)).bit_length())
         slot = self._slot(keys)
         order = np.argsort(slot, kind="stable")
         self.keys, self.values = np.r_[keys[order], 0], np.r_[values[order], 0.0]
         counts = np.bincount(slot, minlength=1 << self.bits)
-        self.start = np.r_[0, np.cumsum(counts)].astype(np.int64)
+        self.start = np.cumsum(counts) - counts
         self.most = int(counts.max(initial=0))
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
@@ -140,6 +145,8 @@ def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_c
                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Log10 probability of each text (``score``) under the model learned from the rows where ``learned`` holds.
 
+    Like the baseline, the model reads texts with A-Z lower-cased.
+
     Also returns a word-frequency baseline: ``n_tokens`` (words and the end of
     the text), how many of them were learned (``n_known``), the number of
     learned tokens ``train_tokens`` and the add-one unigram ``base_score``.

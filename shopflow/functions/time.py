@@ -24,6 +24,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+def utc_midnight(date: Column) -> Column:
+    """The timestamp at which a UTC calendar date begins."""
+    return F.timestamp_seconds(F.unix_date(date).cast("bigint") * F.lit(MICROS_PER_DAY // 1_000_000))
+
+
 def utc_hour(ts: Column) -> Column:
     """Two-character UTC hour, '00'..'23'."""
     hour = (F.pmod(_micros(ts), F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR)).cast("int")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.functions.time import truncate_to_millis, utc_date, utc_hour
+from shopflow.functions.time import truncate_to_millis, utc_date, utc_hour, utc_midnight
 
 STARTUP_FIELDS = ["mid", "uid", "appid", "area", "os", "ch", "vs"]
 EVENT_FIELDS = ["mid", "uid", "appid", "area", "os", "ch", "evid", "pgid", "npgid", "itemid"]
@@ -37,6 +37,15 @@ def parse_body(logs: DataFrame, body: str = "body") -> DataFrame:
                 .withColumn("is_object", F.col("j").isNotNull()).drop("parsed"))
 
 
+def received_on(logs: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Lines received from the UTC date ``first`` to ``last``, both included.
+
+    A range of the stored time, so that a Parquet scan skips the other days.
+    """
+    at = F.col("received_at")
+    return logs.where((at >= utc_midnight(first)) & (at < utc_midnight(F.date_add(last, 1))))
+
+
 def _has_mid() -> Column:
     return F.col("j.mid").isNotNull() & (F.col("j.mid") != F.lit(""))
 

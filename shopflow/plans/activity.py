@@ -46,20 +46,27 @@ def dau_daily(spark: SparkSession, base: str) -> DataFrame:
     return A.first_per_day(startup_logs(spark, base))
 
 
+def dau_until(spark: SparkSession, base: str, report_date: str, days: int = 1) -> DataFrame:
+    """Daily active table of the last ``days`` days up to the report date, read from their lines alone."""
+    last = date_literal(report_date)
+    logs = L.received_on(read_table(spark, base, APP_LOGS), F.date_sub(last, days - 1), last)
+    return A.first_per_day(L.decode_startups(logs))
+
+
 def dau_total(spark: SparkSession, base: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
     """Distinct devices active on the report date (0 for a day without startups)."""
-    return A.dau_total(dau_daily(spark, base), date_literal(report_date))
+    return A.dau_total(dau_until(spark, base, report_date), date_literal(report_date))
 
 
 def dau_hourly(spark: SparkSession, base: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
     """New daily actives per hour of first startup on the report date; empty hours absent."""
-    return A.dau_hourly(dau_daily(spark, base), date_literal(report_date))
+    return A.dau_hourly(dau_until(spark, base, report_date), date_literal(report_date))
 
 
 def dau_vs_yesterday(spark: SparkSession, base: str,
                      report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
     """Hourly new daily actives on the report date beside the day before, 24 rows."""
-    return A.today_vs_yesterday(dau_daily(spark, base), "log_date", "log_hour", F.lit(1),
+    return A.today_vs_yesterday(dau_until(spark, base, report_date, days=2), "log_date", "log_hour", F.lit(1),
                                 date_literal(report_date))
 
 

@@ -100,14 +100,17 @@ def start_sale_job(spark: SparkSession, entries: DataFrame, snapshot: DataFrame,
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if persisted_nonempty(batch):
+            # An order or line inserted twice gives several matches of a line; the newest one counts.
+            newest = F.max_by(F.struct(*batch.columns), F.struct(*_VERSION_KEYS)).alias("newest")
+            matches = batch.groupBy("order_detail_id").agg(newest).select("newest.*")
             # Only the buyers of this batch; history is per user, so this is exact.
             buyers = batch.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull())
             own = versions.versions(batch.sparkSession).join(buyers, "id", "left_semi")
             seed = snapshot.join(buyers, F.col("user_id").cast("string") == F.col("id"),
                                  "left_semi")
             history = C.user_history(seed, own)
-            enriched = S.enrich_as_of(batch, history).join(
-                batch.select("order_detail_id", *_VERSION_KEYS), "order_detail_id")
+            enriched = S.enrich_as_of(matches, history).join(
+                matches.select("order_detail_id", *_VERSION_KEYS), "order_detail_id")
             docs.write_batch(enriched.withColumn("tokens", SE.tokenize(F.col("sku_name"), pattern)),
                              batch_id)
         batch.unpersist()

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import activity as A
 from shopflow.operators import logs as L
+from shopflow.plans import activity as P
 from tests.builders import app_logs, rows_of, startup
 
 # Arrival order matters: the first line of m1 is later than its second.
@@ -49,6 +50,19 @@ def test_today_vs_yesterday_fills_24_hours(spark):
     assert sum(t + y for t, y in rows.values()) == 4.0
 
 
+def test_one_day_reports_read_only_their_days(spark, tmp_path, capsys):
+    app_logs(spark, F1).write.parquet(str(tmp_path / "app_logs.parquet"))
+    base = str(tmp_path)
+    totals = [P.dau_total(spark, base, d).first()["dau"] for d in ("2024-01-01", "2024-01-02", "2024-01-03")]
+    assert totals == [2, 2, 0]
+    assert rows_of(P.dau_hourly(spark, base, "2024-01-02"), "log_hour", "ct") == [("00", 1), ("09", 1)]
+    both = P.dau_vs_yesterday(spark, base, "2024-01-02")
+    assert both.agg(F.sum("today"), F.sum("yesterday")).first() == (2.0, 2.0)
+    both.explain("formatted")
+    pushed = capsys.readouterr().out
+    assert "GreaterThanOrEqual(received_at,2024-01-01" in pushed and "LessThan(received_at,2024-01-03" in pushed
+
+
 def test_activity_kpis(spark):
     starts = L.decode_startups(app_logs(spark, F1))
     out = {(str(r["dt"]), r["hour"]): r for r in A.activity_kpis(starts, A.first_per_day(starts))

@@ -21,7 +21,7 @@ from shopflow.streaming import alerts as SAL
 from shopflow.streaming import changes as SC
 from shopflow.streaming import sales as SS
 from shopflow.streaming.common import REPLAY_TRIGGER, await_all
-from tests.builders import at, startup
+from tests.builders import at, binlog, detail_row, entry, order_row, rows_of, snapshot, startup
 from tests.frames import spark_rows
 
 
@@ -116,6 +116,19 @@ def test_sale_stream_equals_as_of_table(spark, data_dir):
         PS.sale_detail_as_of(spark, base))
 
 
+def test_sale_stream_keeps_the_newest_version_of_an_order(spark, tmp_path):
+    # A made-up order that is inserted twice, with the newer version first in the file.
+    entries = [entry(3, "order_info", "INSERT", "2024-01-01 10:00:05", 3, [order_row("o1", "2024-01-01 10:00:00", "5.00", status="paid")]),
+               entry(1, "order_info", "INSERT", "2024-01-01 10:00:00", 1, [order_row("o1", "2024-01-01 10:00:00", "5.00")]),
+               entry(2, "order_detail", "INSERT", "2024-01-01 10:00:01", 2, [detail_row("d1", "o1"), detail_row("d2", "o1")])]
+    binlog(spark, entries).coalesce(1).write.parquet(str(tmp_path / "binlog_entries.parquet"))
+    snapshot(spark).write.parquet(str(tmp_path / "user_snapshot.parquet"))
+    spark.createDataFrame([("red",)], "word string").write.parquet(str(tmp_path / "custom_words.parquet"))
+    stored = SS.sale_detail_stream(spark, str(tmp_path))
+    assert rows_of(stored, "order_detail_id", "order_status") == [("d1", "paid"), ("d2", "paid")]
+    assert spark_rows(stored) == spark_rows(PS.sale_detail_as_of(spark, str(tmp_path)))
+
+
 def _write_batches(folder: str, batches: list[list[tuple[str, dict]]]) -> None:
     schema = pa.schema([("log_id", pa.int64()), ("received_at", pa.timestamp("us", tz="UTC")),
                         ("body", pa.string())])

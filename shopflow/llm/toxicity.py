@@ -9,54 +9,94 @@ that length, and a logistic fit on labelled texts turns this into a score.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import (checkpoint, documents, fit_logistic, fold_of, labelled_sample, labelled_texts, map_batches, plain_words)
+from shopflow.llm.common import (checkpoint, documents, fit_logistic, fold_of, labelled_sample, labelled_texts, map_batches)
 from shopflow.sources.tables import read_table
 
 #: Labelled texts used for training, at most.
 MAX_LABELLED = 20_000
-#: Words with a weight of their own, at most; the least certain ones are left out.
+#: Words and stems with a weight of their own, at most; the least certain ones are left out.
 MAX_WEIGHTS = 50_000
-#: Words count by their first bytes.
-STEM_BYTES = 6
+#: Words without a weight of their own take the weight of all words with the same first letters.
+STEM = 6
 #: Subtracted from each word's log-odds, so that ordinary text scores below zero.
 DRIFT = 0.05
 
 
-def stems(text: str | None) -> list[bytes]:
-    """A text's words cut to ``STEM_BYTES``, which joins inflected and compound forms."""
-    return [w[:STEM_BYTES] for w in plain_words(text)]
+class _Letters(dict):
+    """Characters for ``str.translate``: all but letters, marks and digits become spaces."""
+
+    def __missing__(self, code: int) -> int:
+        self[code] = code if unicodedata.category(chr(code))[0] in "LMN" else 32
+        return self[code]
+
+
+_LETTERS = _Letters()
+#: Runs in scripts written without spaces: Chinese and Japanese (group 1), and those of South-East Asia.
+_UNSPACED = re.compile("([\u3005-\u3007\u3040-\u312f\u31a0-\u31bf\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+                       "\uff66-\uff9f\U0001b000-\U0001b16f\U00020000-\U0003ffff]+)"
+                       "|[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u1b00-\u1b7f\ua980-\ua9ff\uaa60-\uaadf]+")
+
+
+def _grams(run: re.Match) -> str:
+    """All strings of two characters of a Chinese or Japanese run, of four in other scripts."""
+    text, n = run[0], 2 if run[1] else 4
+    return f" {' '.join(text[k:k + n] for k in range(max(1, len(text) - n + 1)))} "
+
+
+def scored_words(text: str | None) -> list[str]:
+    """A text's whole words, lower-cased; where a script has no spaces, overlapping short strings stand for them."""
+    plain = (text or "").lower().translate(_LETTERS)
+    return (plain if plain.isascii() else _UNSPACED.sub(_grams, plain)).split()
+
+
+def stem(word: str) -> str:
+    """Key of the words that start like ``word``; the space tells it from a word."""
+    return word[:STEM] + " "
+
+
+def _followed(words: list[str]) -> list[str]:
+    """What stands before each word; overlapping strings follow the one that ends where they start."""
+    back = [len(w) if _UNSPACED.fullmatch(w) else 1 for w in words]
+    return [words[k - n] if k >= n else "" for k, n in enumerate(back)]
 
 
 def word_weights(labelled: DataFrame, prior_share: float = 0.5, least_z: float = 4.0,
-                 least_odds: float = 1.0) -> dict[bytes, float]:
+                 least_odds: float = 1.0) -> dict[str, float]:
     """Log-odds of the words that differ between toxic and other texts beyond chance.
 
     A word counts once for each word that it follows, so a passage copied into
-    many texts counts once.  The prior holds the overall word rates and weighs
+    many texts counts once.  Stems are weighed like words, and a word whose own
+    counts speak less strongly than its stem's keeps its own log-odds.  The prior holds the overall word rates and weighs
     ``prior_share`` of the toxic words.
     """
     def make():
         def work(batch: pa.RecordBatch) -> dict:
             pairs: tuple[set, set] = (set(), set())
             for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                words = stems(text)
-                pairs[label].update(zip([b"", *words], words))
+                words = scored_words(text)
+                before = _followed(words)
+                pairs[label].update(zip(before, words))
+                pairs[label].update(zip(before, map(stem, words)))
             rows = [(before, word, label) for label in (0, 1) for before, word in pairs[label]]
             before, word, label = zip(*rows) if rows else ((), (), ())
-            return {"before": pa.array(before, pa.binary()), "word": pa.array(word, pa.binary()),
+            return {"before": pa.array(before, pa.string()), "word": pa.array(word, pa.string()),
                     "label": pa.array(label, pa.int32())}
 
         return work
 
-    pairs = map_batches(labelled, "before binary, word binary, label int", make).distinct()
+    pairs = map_batches(labelled, "before string, word string, label int", make).distinct()
     counts = checkpoint(pairs.groupBy("word").agg(F.sum(1 - F.col("label")).alias("clean"), F.sum("label").alias("toxic"))
                         .where("clean + toxic > 1"))
-    totals = counts.agg(F.sum("clean"), F.sum("toxic")).first()
+    is_stem = F.col("word").endswith(" ")
+    totals = counts.where(~is_stem).agg(F.sum("clean"), F.sum("toxic")).first()
     clean, toxic = (float(n or 0) for n in totals)
     if not clean or not toxic:
         return {}
@@ -64,9 +104,13 @@ def word_weights(labelled: DataFrame, prior_share: float = 0.5, least_z: float =
     odds = (F.log((F.col("toxic") + prior) / (toxic * (1 + prior_share)))
             - F.log((F.col("clean") + prior) / (clean + toxic * prior_share)))
     z = odds / F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
-    best = (counts.select("word", odds.alias("odds"), F.abs(z).alias("z")).where((F.col("z") >= least_z) & (F.abs("odds") >= least_odds))
-            .orderBy(F.desc("z"), "word").limit(MAX_WEIGHTS).collect())
-    return {bytes(r["word"]): r["odds"] for r in best}
+    scored = counts.select("word", odds.alias("odds"), F.abs(z).alias("z"))
+    sure = scored.where((F.col("z") >= least_z) & (F.abs("odds") >= least_odds))
+    stems = sure.where(is_stem).select(F.col("word").alias("stem"), F.col("odds").alias("stem_odds"))
+    own = (scored.where(~is_stem).withColumn("stem", F.concat(F.substring("word", 1, STEM), F.lit(" ")))
+           .join(stems, "stem").where("odds * sign(stem_odds) < abs(stem_odds)").select("word", "odds", "z"))
+    best = [r for rows in (own, sure) for r in rows.orderBy(F.desc("z"), "word").limit(MAX_WEIGHTS).collect()]
+    return {r["word"]: r["odds"] for r in best}
 
 
 def maximal_segments(positions: list[int], scores: list[float], drift: float) -> list[tuple[int, int, float]]:
@@ -101,11 +145,12 @@ def maximal_segments(positions: list[int], scores: list[float], drift: float) ->
 class SegmentScorer:
     """Finds toxic passages of a text with given word weights."""
 
-    def __init__(self, weights: dict[bytes, float], drift: float = DRIFT) -> None:
+    def __init__(self, weights: dict[str, float], drift: float = DRIFT) -> None:
         self.weights, self.drift = weights, drift
 
-    def segments(self, words: list[bytes]) -> list[tuple[int, int, float]]:
-        found = [(p, w) for p, w in enumerate(map(self.weights.get, words)) if w is not None]
+    def segments(self, words: list[str]) -> list[tuple[int, int, float]]:
+        get = self.weights.get
+        found = [(p, w) for p, word in enumerate(words) if (w := get(word, get(stem(word)))) is not None]
         return maximal_segments([p for p, _ in found], [w - self.drift for _, w in found], self.drift)
 
     def features(self, text: str | None) -> tuple[float, float, float]:
@@ -114,7 +159,7 @@ class SegmentScorer:
         By chance alone the best of n words' segments grows with log n, so the
         first two are what the extreme-value distribution compares.
         """
-        words = stems(text)
+        words = scored_words(text)
         scores = [score for _, _, score in self.segments(words)]
         return max(scores, default=0.0), float(np.log(len(words) + 1)), float(np.log1p(sum(scores)))
 

@@ -185,6 +185,27 @@ def test_labels_are_learned_and_hold_for_new_texts(spark):
     assert max(s for s, in collected(toxicity.score_toxicity(docs, empty), "score").values()) < 0.5
 
 
+def test_toxic_words_count_whole_in_every_script(spark):
+    # Made-up texts: the toxic word starts like a clean one, or stands inside a run without spaces.
+    pick = random.Random(7)
+    kinds = [(" ", [f"word{i}" for i in range(200)] + ["understand"], "understench"),
+             (" ", [f"слов{i}" for i in range(200)] + ["подарки"], "подаркгад"),
+             ("", [chr(0x4E00 + i) for i in range(200)] + ["，", "。"], "毒蛇"),
+             ("", ["".join(chr(0x0E01 + pick.randrange(40)) for _ in range(3)) for _ in range(60)], "กขคงจฉชซ")]
+    for gap, clean, bad in kinds:
+        rows = []
+        for i in range(300):
+            words = pick.choices(clean, k=60) + clean[200:201]
+            for at in (10, 30, 31) if i % 5 == 0 else ():
+                words.insert(at, bad)
+            rows.append(gap.join(words))
+        docs = frame(spark, rows)
+        known = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(200)], "doc_id long, toxic int")
+        found = collected(toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, known)), "score")
+        assert np.mean([(found[i][0] >= 0.5) == (i % 5 == 0) for i in range(200, 300)]) > 0.95, bad
+    assert toxicity.scored_words("Ein “Übermaß”，毒蛇咬。") == ["ein", "übermaß", "毒蛇", "蛇咬"]
+
+
 def test_maximal_segments():
     scores = [4.0, -5.0, 3.0, -1.0, 2.0, 2.0, -6.0, 5.0]
     found = toxicity.maximal_segments(list(range(8)), scores, 0.0)

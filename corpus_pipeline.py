@@ -14,7 +14,7 @@ from shopflow.llm.common import documents
 from shopflow.session import new_job_dir
 from shopflow.sources.tables import read_table
 
-#: Strings of this many bytes, some 40 words, that stand more than once are cut out.
+#: Strings of this many bytes, some 40 words, stay only where they stand first.
 REPEATED_BYTES = 240
 
 
@@ -36,8 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that several documents share; documents that consist of them go."""
-    found = suffix_dedup.remove_repeated_strings(docs, length=REPEATED_BYTES, returned=F.struct(*docs.columns))
+    """Keep the first copy of each repeated passage and cut out the others; documents left blank go."""
+    found = suffix_dedup.remove_repeated_strings(docs, length=REPEATED_BYTES, returned=F.struct(*docs.columns), keep_first=True)
     text = F.when(F.col("n_removed") > 0, F.col("left")).otherwise(F.col("id.text"))
     chars = F.when(F.col("n_removed") > 0, F.char_length("left")).otherwise(F.col("id.n_chars"))
     changed = {"text": text, "n_chars": chars.cast(docs.schema["n_chars"].dataType)}

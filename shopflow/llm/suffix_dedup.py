@@ -70,9 +70,14 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
     return np.array(result, np.int64)[order]
 
 
-def repeated_strings(groups: list[list[dict]], length: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each region the starts of strings that stand elsewhere among the given regions, too."""
+def repeated_strings(groups: list[list[dict]], length: int, keep_first: bool = False) -> Iterator[tuple[int, np.ndarray]]:
+    """For each region the starts of strings that stand elsewhere among the given regions, too.
+
+    With ``keep_first`` only those that also start earlier, by id (null first) and position.
+    """
     pieces = [piece for group in groups for piece in group]
+    if keep_first:
+        pieces.sort(key=lambda p: (p["id"] is not None, p["id"], p["mark"], p["first"]))
     raw = [np.frombuffer(piece["symbols"], np.uint8).astype(np.int64) for piece in pieces]
     # A symbol of its own after each region keeps matches within regions.
     symbols = np.concatenate([part for k, x in enumerate(raw) for part in (x, [256 + k])]) if raw else np.zeros(0, np.int64)
@@ -80,7 +85,11 @@ def repeated_strings(groups: list[list[dict]], length: int) -> Iterator[tuple[in
         return
     order = suffix_array(symbols)
     again = common_prefixes(symbols, order) >= length
-    again |= np.r_[again[1:], False]
+    if keep_first:
+        new = ~again  # equal strings are neighbours in the order; the smallest start of each set is the first copy
+        again = order != np.minimum.reduceat(order, np.flatnonzero(new))[np.cumsum(new) - 1]
+    else:
+        again |= np.r_[again[1:], False]
     starts = np.sort(order[again])
     edges = np.cumsum([0] + [len(x) + 1 for x in raw])
     cuts = np.searchsorted(starts, edges)
@@ -89,17 +98,18 @@ def repeated_strings(groups: list[list[dict]], length: int) -> Iterator[tuple[in
 
 
 def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                            length: int = LENGTH, returned: Column | None = None) -> DataFrame:
+                            length: int = LENGTH, returned: Column | None = None, keep_first: bool = False) -> DataFrame:
     """Texts without the bytes of any ``length``-byte string that starts anywhere else in the corpus.
 
     Returns per row its ``id``, ``n_bytes``, ``n_removed``, the number of removed
     runs ``n_spans``, the remaining bytes ``kept`` and their SHA-256 ``kept_sha256``.
-    All copies of a string go; a null text counts as empty.  ``left`` is the rest as
+    All copies of a string go, or with ``keep_first`` all but the one with the
+    smallest id and position; a null text counts as empty.  ``left`` is the rest as
     text, without characters of which only a part is left.  ``returned`` may
     replace the id in the result, for example by a struct of all columns.
     """
     rule = Rule(read=lambda text: np.frombuffer(text.encode(), np.uint8), length=length, anchor=max(1, length // 3),
-                keep_first=False, compare=lambda groups: repeated_strings(groups, length))
+                keep_first=keep_first, compare=lambda groups: repeated_strings(groups, length, keep_first))
     found = recurring_spans(docs, rule, id_col, text_col, returned)
 
     def make():

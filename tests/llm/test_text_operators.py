@@ -56,6 +56,28 @@ def test_repeated_strings_equal_brute_force(spark, texts, monkeypatch, full_anch
         assert found[i] == (int(gone.sum()), kept), i
 
 
+@pytest.mark.parametrize("full_anchor", [2_000, 1])
+def test_repeated_strings_can_keep_the_first(spark, texts, monkeypatch, full_anchor):
+    monkeypatch.setattr(passages, "FULL_ANCHOR", full_anchor)
+    length, seen = 100, set()
+    found = collected(suffix_dedup.remove_repeated_strings(frame(spark, texts), length=length, keep_first=True), "n_removed", "kept")
+    for i, text in enumerate(texts):
+        data = (text or "").encode()
+        gone = np.zeros(len(data), bool)
+        for k in range(len(data) - length + 1):
+            gone[k:k + length] |= data[k:k + length] in seen
+            seen.add(data[k:k + length])
+        assert found[i] == (int(gone.sum()), bytes(b for b, g in zip(data, gone) if not g)), i
+
+
+def test_pipeline_keeps_one_copy_of_shared_passages(spark):
+    import corpus_pipeline
+    passage = " ".join(f"shared{i}" for i in range(60))
+    docs = frame(spark, [passage, passage + " and more", "before " + passage]).withColumn("n_chars", F.length("text"))
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert kept == {0: passage, 1: " and more", 2: "before "}
+
+
 @pytest.mark.parametrize("full_anchor", [2_000, 1])
 def test_repeated_phrases_keep_the_first(spark, texts, monkeypatch, full_anchor):
     monkeypatch.setattr(passages, "FULL_ANCHOR", full_anchor)

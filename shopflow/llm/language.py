@@ -10,6 +10,7 @@ probabilities, and their mean over a text decides its language.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +23,10 @@ from shopflow.llm.common import documents, fold_of, map_batches, slices, text_by
 
 #: Texts used for training, at most, and the most from one language.
 MAX_TRAINING, CHAIN = 600, 64
-#: Longer texts are not trained on (they are scored whole), in bytes.
+#: Of longer texts only chains from all over the text are trained on (they are scored whole), in bytes.
 MAX_TRAINING_TEXT = 20_000
+#: A chain's words, within one line; text without spaces makes short pieces.
+_CHAIN = re.compile(rf"\S{{1,60}}(?:[^\S\n]+\S{{1,60}}){{0,{CHAIN - 1}}}")
 #: Text in one numpy step, in bytes.
 STEP = 1 << 20
 BITS = 17
@@ -145,21 +148,55 @@ class LanguageModel:
     transitions: np.ndarray
 
 
+def excerpt(text: str, limit: int = MAX_TRAINING_TEXT) -> str:
+    """The text, or chains at even distances in it, one per line, of at most ``limit`` bytes together."""
+    size = len(text.encode())
+    if size <= limit:
+        return text
+    taken, room = [], limit
+    for k, found in enumerate(_CHAIN.finditer(text)):
+        if k % (size // limit + 1) == 0:
+            chain = " ".join(found[0].split())
+            room -= len(chain.encode()) + 1
+            if room < 0:
+                break
+            taken.append(chain)
+    return "\n".join(taken)
+
+
+def training_texts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
+                   max_training: int = MAX_TRAINING) -> tuple[list[str], list[tuple[str, int]]]:
+    """All languages of ``docs``, and texts to learn from with the number of their language.
+
+    The texts are chosen by a hash, evenly from each language; only the chosen ones leave their place.
+    """
+    spark = docs.sparkSession
+    known = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+             .select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text")))
+    languages = sorted(r[0] for r in known.select("lang").distinct().collect())
+    share = max(1, max_training // max(1, len(languages)))
+    chosen = [(language, r[0]) for language in languages
+              for r in known.where(F.col("lang") == language).select("mark").orderBy("mark").limit(share).collect()]
+
+    def make():
+        def work(batch: pa.RecordBatch) -> dict:
+            return {"lang": batch.column("lang"), "mark": batch.column("mark"),
+                    "text": pa.array(map(excerpt, batch.column("text").to_pylist()), pa.string())}
+
+        return work
+
+    wanted = known.join(F.broadcast(spark.createDataFrame(chosen, "lang string, mark bigint")), ["lang", "mark"], "left_semi")
+    found = map_batches(wanted, "lang string, mark bigint, text string", make).dropDuplicates(["lang", "mark"]).collect()
+    return languages, [(r["text"], languages.index(r["lang"])) for r in sorted(found, key=lambda r: (r["lang"], r["mark"]))]
+
+
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                   max_training: int = MAX_TRAINING, rounds: int = 20) -> LanguageModel:
     """Learn from at most ``max_training`` texts with a language, evenly from each language.
 
-    Texts are chosen by a hash.  Every word of a text carries the text's
-    language while training.
+    Every word of a text carries the text's language while training.
     """
-    known = docs.where(F.col(lang_col).isNotNull() & (F.octet_length(text_col) <= MAX_TRAINING_TEXT))
-    languages = sorted(r[0] for r in known.select(lang_col).distinct().collect())
-    share = max(1, max_training // max(1, len(languages)))
-    rows: list[tuple[str, int]] = []
-    for k, language in enumerate(languages):
-        chosen = (known.where(F.col(lang_col) == language).select(text_col, F.xxhash64(text_col).alias("h"))
-                  .orderBy("h").limit(share).collect())
-        rows += [(r[0], k) for r in chosen]
+    languages, rows = training_texts(docs, text_col, lang_col, max_training)
     k = max(1, len(languages))
     model = LanguageModel(languages, np.zeros(((1 << BITS) + 1, k), np.float32), np.eye(k))
     if len(languages) < 2:

@@ -244,6 +244,19 @@ def test_languages_of_held_out_texts(spark):
     assert [found[i] for i in range(80, 84)] == [("und", 0.0)] * 4
 
 
+def test_languages_with_long_texts_only_are_learned(spark):
+    pick = random.Random(4)
+    kinds = {"en": "the and of with this that thing house".split(), "de": "der und von mit dieser dass ding haus".split(),
+             "it": "il che di con questo cosa casa quando".split()}
+    names = ["en", "de", "it"] * 12
+    make = lambda name, n: pick.choice(" \n").join(pick.choices(kinds[name], k=n))
+    docs = frame(spark, [make(name, 6_000 if name == "it" else 30) for name in names], names)
+    found = collected(language.identify_languages(docs, language.fit_languages(docs.where("doc_id < 24"))), "lang_pred")
+    assert [found[i][0] for i in range(24, 36)] == names[24:]
+    for text in ("ab cd " * 9_000, "語" * 30_000, "x\n" * 30_000):
+        assert 5_000 < len(language.excerpt(text).encode()) <= language.MAX_TRAINING_TEXT
+
+
 def test_empty_tables(spark):
     docs = frame(spark, ["x"]).where("false")
     items = spark.createDataFrame([], "item_id string, text string")

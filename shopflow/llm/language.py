@@ -168,7 +168,7 @@ def training_texts(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
                    max_training: int = MAX_TRAINING) -> tuple[list[str], list[tuple[str, int]]]:
     """All languages of ``docs``, and texts to learn from with the number of their language.
 
-    The texts are chosen by a hash, evenly from each language; only the chosen ones leave their place.
+    Different texts are chosen by a hash, evenly from each language; only the chosen ones leave their place.
     """
     spark = docs.sparkSession
     known = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
@@ -176,7 +176,7 @@ def training_texts(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     languages = sorted(r[0] for r in known.select("lang").distinct().collect())
     share = max(1, max_training // max(1, len(languages)))
     chosen = [(language, r[0]) for language in languages
-              for r in known.where(F.col("lang") == language).select("mark").orderBy("mark").limit(share).collect()]
+              for r in known.where(F.col("lang") == language).select("mark").distinct().orderBy("mark").limit(share).collect()]
 
     def make():
         def work(batch: pa.RecordBatch) -> dict:

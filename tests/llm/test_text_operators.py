@@ -257,6 +257,14 @@ def test_languages_with_long_texts_only_are_learned(spark):
         assert 5_000 < len(language.excerpt(text).encode()) <= language.MAX_TRAINING_TEXT
 
 
+def test_copies_count_once_among_training_texts(spark):
+    texts = [f"text {i}" for i in range(20)]
+    first = frame(spark, texts).orderBy(F.xxhash64("text")).first()["text"]
+    docs = frame(spark, texts + [first] * 50, ["en"] * 70)
+    languages, rows = language.training_texts(docs, max_training=10)
+    assert languages == ["en"] and len({text for text, _ in rows}) == len(rows) == 10
+
+
 def test_empty_tables(spark):
     docs = frame(spark, ["x"]).where("false")
     items = spark.createDataFrame([], "item_id string, text string")

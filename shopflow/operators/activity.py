@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.functions.text import half_up_percent
+
 DAU_COLUMNS = ["mid", "uid", "appid", "area", "os", "ch", "log_type", "vs",
                "log_date", "log_hour", "ts"]
 HOURS = [f"{h:02d}" for h in range(24)]
@@ -143,3 +145,26 @@ def dau_by_area(dau: DataFrame) -> DataFrame:
     """
     area = F.lower(F.regexp_replace("area", r"^\s+|\s+\z", ""))
     return dau.groupBy(F.col("log_date").alias("dt"), area.alias("area")).agg(F.count(F.lit(1)).alias("dau"))
+
+
+def retention(active: DataFrame) -> DataFrame:
+    """Per cohort date and day number since: devices new on that date, and how many were active again.
+
+    ``active`` has a row for every (mid, log_date); repeats do not matter.  Each
+    device is reduced to its dates at once, so nothing is joined back to the log.
+    Days up to the last active date of all devices are filled with 0.
+    """
+    from pyspark.sql.window import Window
+
+    dates = active.groupBy("mid").agg(F.min("log_date").alias("cohort"), F.collect_set("log_date").alias("dates"))
+    returns = (dates.select("cohort", F.explode("dates").alias("dt"))
+               .groupBy("cohort", F.datediff("dt", "cohort").alias("day_no")).agg(F.count(F.lit(1)).alias("active")))
+    # One row per cohort date from here on.
+    cohorts = returns.groupBy("cohort").agg(F.max(F.when(F.col("day_no") == 0, F.col("active"))).alias("devices"),
+                                            F.max(F.date_add("cohort", F.col("day_no"))).alias("last"))
+    end = F.max("last").over(Window.partitionBy())
+    grid = cohorts.select("cohort", "devices", F.datediff(end, "cohort").alias("days")).select(
+        "cohort", F.explode(F.sequence(F.lit(0), "days")).alias("day_no"), "devices")
+    count = F.coalesce("active", F.lit(0))
+    return grid.join(returns, ["cohort", "day_no"], "left").select(
+        "cohort", "day_no", "devices", count.alias("active"), half_up_percent(count, F.col("devices")).alias("share"))

@@ -3,9 +3,8 @@
 A raw log line is ``(log_id, received_at, body)`` where body is the JSON text
 the app sent.  The collector stamps each line with its receive time and routes
 it to the startup or event topic; the decoders turn routed lines into typed
-records.  Parsing is one ``from_json`` pass with a corrupt-record field, so
-lines that are not JSON objects (truncated text, arrays, bare values) are
-detected without a Python UDF.
+records.  Parsing is one ``from_json`` pass that also detects lines which are
+not JSON objects (truncated text, arrays, bare values).
 """
 
 from __future__ import annotations
@@ -30,10 +29,12 @@ EVENT_TOPIC = "event"
 
 def parse_body(logs: DataFrame, body: str = "body") -> DataFrame:
     """Add ``j`` (the decoded body keys) and ``is_object`` (body is a JSON object)."""
-    # As the only element of an array, since text after a lone object would be ignored.
-    parsed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), T.ArrayType(BODY_SCHEMA), _STRICT)
-    return (logs.withColumn("parsed", parsed)
-                .withColumn("j", F.when((F.size("parsed") == 1) & F.col(body).rlike(r"^\s*\{"), F.get("parsed", F.lit(0))))
+    # Text after a complete value would be ignored, so a mark made from the body must follow it.
+    mark = F.xxhash64(body).cast("string")
+    text = F.concat(F.lit("["), F.col(body), F.lit(',{"type":"'), mark, F.lit('"}]'))
+    parsed = F.from_json(text, T.ArrayType(BODY_SCHEMA), _STRICT)
+    alone = (F.size("parsed") == 2) & (F.get("parsed", F.lit(1))["type"] == mark) & F.col(body).rlike(r"^\s*\{")
+    return (logs.withColumn("parsed", parsed).withColumn("j", F.when(alone, F.get("parsed", F.lit(0))))
                 .withColumn("is_object", F.col("j").isNotNull()).drop("parsed"))
 
 
@@ -61,33 +62,33 @@ def _time_columns(received_at: Column) -> list[Column]:
     return [ts.alias("ts"), utc_date(ts).alias("log_date"), utc_hour(ts).alias("log_hour")]
 
 
-def decode_startups(logs: DataFrame) -> DataFrame:
-    """Typed startup records: one per line whose body is an object, type 'startup', non-empty mid.
+def decode_lines(logs: DataFrame) -> DataFrame:
+    """Typed records of all usable lines, startups and events alike: object bodies with a non-empty mid.
 
-    ``ts`` is the receive time truncated to milliseconds; the client's own clock is ignored.
+    ``log_type`` is the body's type.  ``ts`` is the receive time truncated to
+    milliseconds; the client's own clock is ignored.
     """
-    parsed = parse_body(logs)
-    keep = F.col("is_object") & F.col("j.type").eqNullSafe(F.lit(STARTUP_TOPIC)) & _has_mid()
-    return parsed.where(keep).select(
-        "log_id",
-        *[F.col(f"j.{c}").alias(c) for c in STARTUP_FIELDS[:6]],
-        F.col("j.type").alias("log_type"),
-        F.col("j.vs").alias("vs"),
-        *_time_columns(F.col("received_at")),
-    )
+    fields = [c for c in _BODY_FIELDS if c != "type"]
+    return parse_body(logs).where(F.col("is_object") & _has_mid()).select(
+        "log_id", F.col("j.type").alias("log_type"), *[F.col(f"j.{c}").alias(c) for c in fields],
+        *_time_columns(F.col("received_at")))
+
+
+def is_startup() -> Column:
+    """True for decoded lines of type exactly 'startup'; all others are events."""
+    return F.col("log_type").eqNullSafe(F.lit(STARTUP_TOPIC))
+
+
+def decode_startups(logs: DataFrame) -> DataFrame:
+    """Typed startup records: one per usable line of type 'startup'."""
+    return decode_lines(logs).where(is_startup()).select(
+        "log_id", *STARTUP_FIELDS[:6], "log_type", "vs", "ts", "log_date", "log_hour")
 
 
 def decode_events(logs: DataFrame) -> DataFrame:
-    """Typed action records: object bodies with a non-empty mid whose type is not exactly 'startup'."""
-    parsed = parse_body(logs)
-    keep = F.col("is_object") & ~F.col("j.type").eqNullSafe(F.lit(STARTUP_TOPIC)) & _has_mid()
-    return parsed.where(keep).select(
-        "log_id",
-        *[F.col(f"j.{c}").alias(c) for c in EVENT_FIELDS[:6]],
-        F.col("j.type").alias("log_type"),
-        *[F.col(f"j.{c}").alias(c) for c in EVENT_FIELDS[6:]],
-        *_time_columns(F.col("received_at")),
-    )
+    """Typed action records: one per usable line whose type is not exactly 'startup'."""
+    return decode_lines(logs).where(~is_startup()).select(
+        "log_id", *EVENT_FIELDS[:6], "log_type", *EVENT_FIELDS[6:], "ts", "log_date", "log_hour")
 
 
 def log_rejects(logs: DataFrame) -> DataFrame:
@@ -105,15 +106,19 @@ def stamp_and_route(logs: DataFrame) -> DataFrame:
     ``value`` keeps every other key and its JSON type; only ``ts`` is replaced by
     the receive time in epoch milliseconds.  ``log_date`` is the UTC receive date.
     """
-    parsed = parse_body(logs)
-    keys = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "map<string,variant>")
-    stamped = F.map_concat(
-        F.map_filter(keys, lambda k, v: k != F.lit("ts")),
-        F.create_map(F.lit("ts"), F.unix_millis(F.col("received_at")).cast("variant")),
-    )
+    parsed, body = parse_body(logs), F.col("body")
+    stamp = F.unix_millis(F.col("received_at"))
+    keys = F.try_variant_get(F.try_parse_json(body), "$", "map<string,variant>")
+    stamped = F.map_concat(F.map_filter(keys, lambda k, v: k != F.lit("ts")),
+                           F.create_map(F.lit("ts"), stamp.cast("variant")))
+    # Bodies that repeat a key or hold numbers beyond a double keep their text.  The stamp goes to both
+    # ends, so that it counts whether a reader takes the first or the last of equal keys.
+    inner = F.regexp_extract(body, r"(?s)^\s*\{(.*)\}\s*\z", 1)
+    as_text = F.concat(F.lit('{"ts":'), stamp, F.lit(","), inner, F.lit(',"ts":'), stamp, F.lit("}"))
+    plain = keys.isNotNull() & ~body.rlike(r"[0-9][eE]\+?[0-9]{3}")
     return parsed.where("is_object").select(
         "log_id",
         route_topic(F.col("j.type")).alias("topic"),
         utc_date(F.col("received_at")).alias("log_date"),
-        F.to_json(stamped).alias("value"),
+        F.when(plain, F.to_json(stamped)).otherwise(as_text).alias("value"),
     )

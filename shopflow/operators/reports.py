@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shopflow.operators import activity as A
 from shopflow.operators import orders as O
@@ -49,3 +50,24 @@ def hour_value_map(dau: DataFrame, orders: DataFrame) -> DataFrame:
     series = actives.unionByName(revenue)
     entries = F.array_sort(F.collect_list(F.struct("hour", "value")))
     return series.groupBy("metric", "dt").agg(F.map_from_entries(entries).alias("hours"))
+
+
+def hourly_dashboard(dau: DataFrame, orders: DataFrame, report_date: Column) -> DataFrame:
+    """48 rows (metric, hour, today, yesterday, total): new daily actives and revenue, zero-filled, as doubles.
+
+    ``total`` is the metric's figure for the whole report date; revenue has none on a day without orders.
+    """
+    exact = "decimal(28,2)"
+    rows = dau.select(F.lit("dau").alias("metric"), F.col("log_date").alias("dt"), F.col("log_hour").alias("hour"),
+                      F.lit(1).cast(exact).alias("value"))
+    rows = rows.unionByName(orders.select(F.lit("order_amount").alias("metric"), F.col("create_date").alias("dt"),
+                                          F.col("create_hour").alias("hour"), F.col("total_amount").cast(exact).alias("value")))
+    on = lambda date: F.sum(F.when(F.col("dt") == date, F.col("value")))
+    sums = rows.groupBy("metric", "hour").agg(on(report_date).alias("today"),
+                                              on(F.date_sub(report_date, 1)).alias("yesterday"))
+    grid = A.hour_spine(dau.sparkSession).select(F.explode(F.array(F.lit("dau"), F.lit("order_amount"))).alias("metric"), "hour")
+    day = F.sum("today").over(Window.partitionBy("metric"))
+    total = F.when(F.col("metric") == F.lit("dau"), F.coalesce(day, F.lit(0))).otherwise(day)
+    figures = grid.join(sums, ["metric", "hour"], "left").withColumn("total", total.cast("double"))
+    return figures.select("metric", "hour", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+                                              for c in ("today", "yesterday")], "total")

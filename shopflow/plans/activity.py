@@ -116,3 +116,8 @@ def dau_by_channel(spark: SparkSession, base: str) -> DataFrame:
 def area_dau_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily actives per area, with differently written names of an area counted together."""
     return A.dau_by_area(dau_daily(spark, base))
+
+
+def device_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Of the devices new on each date, how many are active again on each later day."""
+    return A.retention(startup_logs(spark, base).select("mid", "log_date"))

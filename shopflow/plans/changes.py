@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import changes as C
+from shopflow.operators import mirror as M
 from shopflow.sources.tables import BINLOG, USER_SNAPSHOT, read_table
 
 
@@ -57,3 +58,8 @@ def user_history(spark: SparkSession, base: str) -> DataFrame:
     """Every known version of each account with its validity interval."""
     return C.user_history(read_table(spark, base, USER_SNAPSHOT),
                           C.user_changes(_entries(spark, base)))
+
+
+def shop_mirror(spark: SparkSession, base: str) -> DataFrame:
+    """Current copy of every shop record: the user dump with all changes applied, deletes included."""
+    return M.mirror(read_table(spark, base, USER_SNAPSHOT), _entries(spark, base))

@@ -533,6 +533,68 @@ FROM matched m JOIN order_details d ON d.id = m.order_detail_id LEFT JOIN user_c
 GROUP BY m.dt
 """
 
+DEVICE_RETENTION = _LOG_LINES + """
+, cohorts AS (SELECT first_date AS cohort, count(*) AS devices FROM first_seen GROUP BY ALL)
+, grid AS (
+  SELECT cohort, devices, CAST(n AS INTEGER) AS day_no FROM cohorts, range(10000) t(n)
+  WHERE cohort + CAST(n AS INTEGER) <= (SELECT max(log_date) FROM dau_daily)
+), returns AS (
+  SELECT f.first_date AS cohort, d.log_date - f.first_date AS day_no, d.mid FROM dau_daily d JOIN first_seen f USING (mid)
+)
+SELECT g.cohort, g.day_no, g.devices, count(r.mid) AS active, floor(count(r.mid) * 1000.0::DOUBLE / g.devices + 0.5) / 10 AS share
+FROM grid g LEFT JOIN returns r ON r.cohort = g.cohort AND r.day_no = g.day_no GROUP BY g.cohort, g.day_no, g.devices
+"""
+PURCHASE_FUNNEL = _BOTH + """
+, acts AS (SELECT log_date AS dt, uid, ts, evid FROM event_logs WHERE uid <> '')
+, started AS (SELECT log_date AS dt, uid, min(ts) AS t FROM startup_logs WHERE uid <> '' GROUP BY ALL)
+, clicked AS (SELECT dt, uid, min(a.ts) AS t FROM acts a JOIN started s USING (dt, uid) WHERE evid = 'clickItem' AND a.ts >= s.t GROUP BY ALL)
+, carted AS (SELECT dt, uid, min(a.ts) AS t FROM acts a JOIN clicked s USING (dt, uid) WHERE evid = 'addCart' AND a.ts >= s.t GROUP BY ALL)
+, ordered AS (SELECT c.dt, c.uid, sum(o.total_amount) AS amount FROM orders o JOIN carted c ON o.user_id = c.uid AND o.create_date = c.dt
+              WHERE o.create_time >= c.t GROUP BY ALL)
+SELECT dt, count(*) AS started, count(c.uid) AS clicked, count(k.uid) AS carted, count(o.uid) AS ordered,
+       CAST(sum(o.amount) AS DECIMAL(18,2)) AS amount
+FROM started LEFT JOIN clicked c USING (dt, uid) LEFT JOIN carted k USING (dt, uid) LEFT JOIN ordered o USING (dt, uid) GROUP BY dt
+"""
+BOUGHT_TOGETHER = _CHANGES + """
+, items AS (SELECT DISTINCT order_id, sku_id FROM order_details WHERE order_id IS NOT NULL AND sku_id IS NOT NULL)
+, each AS (SELECT sku_id, count(*) AS n FROM items GROUP BY ALL)
+, pairs AS (SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, count(*) AS baskets FROM items a JOIN items b USING (order_id)
+            WHERE a.sku_id < b.sku_id GROUP BY ALL)
+SELECT p.sku_a, p.sku_b, p.baskets, a.n AS baskets_a, b.n AS baskets_b,
+       p.baskets::DOUBLE * (SELECT count(DISTINCT order_id) FROM items) / (a.n::DOUBLE * b.n) AS lift
+FROM pairs p JOIN each a ON a.sku_id = p.sku_a JOIN each b ON b.sku_id = p.sku_b
+"""
+# Accounts reach each other over shared devices; the search adds pairs until none is new.
+COUPON_ABUSE_RINGS = "WITH RECURSIVE" + (_WINDOWS.rstrip() + ",\n" + _CHANGES.strip()[len("WITH"):]).lstrip()[len("WITH"):] + """
+, coupon_alerts AS (
+  SELECT DISTINCT ON (mid, epoch_ms(window_end) // 60000) mid, uids FROM alert_windows
+  ORDER BY mid, epoch_ms(window_end) // 60000, window_end DESC
+), links AS (SELECT mid, unnest(uids) AS uid FROM coupon_alerts)
+, steps AS (SELECT DISTINCT a.mid AS a, b.mid AS b FROM links a JOIN links b USING (uid))
+, reached(a, b) AS (SELECT a, b FROM steps UNION SELECT r.a, s.b FROM reached r JOIN steps s ON r.b = s.a)
+, rings AS (SELECT a AS mid, min(b) AS ring_id FROM reached GROUP BY ALL)
+, sizes AS (SELECT ring_id, count(DISTINCT mid) AS ring_devices, count(DISTINCT uid) AS ring_accounts
+            FROM links JOIN rings USING (mid) GROUP BY ALL)
+SELECT l.uid, r.ring_id, s.ring_devices, s.ring_accounts, count(*) AS alerts,
+       (SELECT count(*) FROM orders o WHERE o.user_id = l.uid) AS orders,
+       CAST((SELECT sum(total_amount) FROM orders o WHERE o.user_id = l.uid) AS DECIMAL(18,2)) AS amount
+FROM links l JOIN rings r USING (mid) JOIN sizes s USING (ring_id) GROUP BY l.uid, r.ring_id, s.ring_devices, s.ring_accounts
+"""
+STORED_DASHBOARD = _BOTH + _HOURS + """
+, series AS (
+  SELECT 'dau' AS metric, log_date AS dt, log_hour AS hour, 1::DECIMAL(18,2) AS value FROM dau_daily
+  UNION ALL SELECT 'order_amount', create_date, create_hour, total_amount FROM orders
+), figures AS (
+  SELECT metric, h.hour,
+    (SELECT sum(value) FROM series s WHERE s.metric = m.metric AND s.hour = h.hour AND dt = DATE '2025-06-14') AS today,
+    (SELECT sum(value) FROM series s WHERE s.metric = m.metric AND s.hour = h.hour AND dt = DATE '2025-06-13') AS yesterday,
+    (SELECT sum(value) FROM series s WHERE s.metric = m.metric AND dt = DATE '2025-06-14') AS total
+  FROM (VALUES ('dau'), ('order_amount')) m(metric), hours h
+)
+SELECT metric, hour, COALESCE(today, 0)::DOUBLE AS today, COALESCE(yesterday, 0)::DOUBLE AS yesterday,
+       (CASE WHEN metric = 'dau' THEN COALESCE(total, 0) ELSE total END)::DOUBLE AS total FROM figures
+"""
+
 BY_QUERY = {
     "startup_logs": STARTUP_LOGS,
     "event_logs": EVENT_LOGS,
@@ -577,4 +639,9 @@ BY_QUERY = {
     "order_status_daily": ORDER_STATUS_DAILY,
     "area_dau_daily": AREA_DAU_DAILY,
     "sale_detail_daily_summary": SALE_DETAIL_DAILY_SUMMARY,
+    "device_retention": DEVICE_RETENTION,
+    "purchase_funnel": PURCHASE_FUNNEL,
+    "bought_together": BOUGHT_TOGETHER,
+    "coupon_abuse_rings": COUPON_ABUSE_RINGS,
+    "stored_dashboard": STORED_DASHBOARD,
 }

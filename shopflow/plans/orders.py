@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import activity as A
 from shopflow.operators import changes as C
+from shopflow.operators import funnel
 from shopflow.operators import orders as O
 from shopflow.operators import reports as R
 from shopflow.plans.activity import DEFAULT_REPORT_DATE, date_literal, dau_daily
 from shopflow.plans.changes import orders as stored_orders
-from shopflow.sources.tables import BINLOG, PROVINCES, read_table
+from shopflow.sources.tables import APP_LOGS, BINLOG, PROVINCES, read_table
 
 
 def gmv_total(spark: SparkSession, base: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
@@ -55,3 +56,8 @@ def order_status_daily(spark: SparkSession, base: str) -> DataFrame:
     """Stored orders and revenue per creation date, by each order's latest status."""
     return O.status_daily(stored_orders(spark, base),
                           C.latest_order_status(read_table(spark, base, BINLOG)))
+
+
+def purchase_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Per date: accounts that start the app, then click an item, fill the cart and order."""
+    return funnel.purchase_funnel(read_table(spark, base, APP_LOGS), stored_orders(spark, base))

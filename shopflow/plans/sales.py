@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopflow.operators import baskets as B
 from shopflow.operators import changes as C
 from shopflow.operators import sales as S
 from shopflow.sources.tables import BINLOG, USER_SNAPSHOT, read_table
@@ -45,3 +46,8 @@ def sale_detail_daily_summary(spark: SparkSession, base: str) -> DataFrame:
     entries = read_table(spark, base, BINLOG)
     users = C.backfill_users(read_table(spark, base, USER_SNAPSHOT), C.user_changes(entries))
     return S.daily_summary(_matched(spark, base), C.order_details(entries), users)
+
+
+def bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of products that share orders, with how far that exceeds chance."""
+    return B.bought_together(C.order_details(read_table(spark, base, BINLOG)))

@@ -11,7 +11,7 @@ batch number as the last tie-breaker.  Rows flagged as deleted hide the key.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,20 +21,18 @@ BATCH_COL = "batch_id"
 class KeyedTable:
     def __init__(self, path: str, schema: T.StructType, keys: list[str],
                  order: list[str] | None = None, smallest_wins: bool = False,
-                 partition_by: str | None = None, deleted_col: str | None = None):
+                 partition_by: str | list[str] | None = None, deleted_col: str | None = None):
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = keys
         self.order = order or []
         self.smallest_wins = smallest_wins
-        self.partition_by = partition_by
+        self.partition_by = [partition_by] if isinstance(partition_by, str) else partition_by or []
         self.deleted_col = deleted_col
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's versions; rewriting the same batch_id replaces them."""
-        writer = rows.select(*[f.name for f in self.schema]).write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
+        writer = rows.select(*[f.name for f in self.schema]).write.mode("overwrite").partitionBy(*self.partition_by)
         writer.parquet(f"{self.path}/{BATCH_COL}={batch_id}")
 
     def versions(self, spark: SparkSession, before: int | None = None) -> DataFrame:
@@ -53,7 +51,8 @@ class KeyedTable:
         return rows if before is None else rows.where(F.col(BATCH_COL) < before)
 
     def read(self, spark: SparkSession, only: DataFrame | None = None,
-             columns: list[str] | None = None, before: int | None = None) -> DataFrame:
+             columns: list[str] | None = None, before: int | None = None,
+             where: Column | None = None) -> DataFrame:
         """Current rows: the winning version of each key, deleted keys removed.
 
         ``only`` restricts the read to versions whose values in its columns it lists.
@@ -62,9 +61,12 @@ class KeyedTable:
         applied before the winner is chosen; on a partition column the planner can
         then prune whole folders at run time.  ``columns`` limits the returned
         payload, so the scan reads only those columns besides keys and ordering.
-        ``before`` is passed to :meth:`versions`.
+        ``before`` is passed to :meth:`versions`.  ``where`` is a condition on the key or
+        on a partition column that the key determines; the scan then lists only those folders.
         """
         rows = self.versions(spark, before)
+        if where is not None:
+            rows = rows.where(where)
         if only is not None:
             rows = rows.join(only.distinct(), only.columns, "left_semi")
         payload = [f.name for f in self.schema if f.name not in self.keys

@@ -12,7 +12,7 @@ writes all 24 hours of them, zeros included, so counts can move between hours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,9 +87,9 @@ def start_dau_job(spark: SparkSession, logs: DataFrame, out: str, checkpoints: s
     return [dedup, rejects]
 
 
-def read_dau(spark: SparkSession, out: str) -> DataFrame:
-    """Current daily active table."""
-    return dau_table(out).read(spark).select(*A.DAU_COLUMNS)
+def read_dau(spark: SparkSession, out: str, where: Column | None = None) -> DataFrame:
+    """Current daily active table; a condition ``where`` on log_date limits what is read."""
+    return dau_table(out).read(spark, where=where).select(*A.DAU_COLUMNS)
 
 
 def read_live(spark: SparkSession, out: str) -> DataFrame:

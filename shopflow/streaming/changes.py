@@ -1,21 +1,23 @@
 """Change-feed jobs: routing to topics, the order table with its live revenue feed, users.
 
 The order and user jobs upsert per-batch winners into keyed tables whose
-ordering is the change order (seq, entry_id, row_no); a redelivered entry
-produces the same winner again, so it changes nothing.  Routing stores each
+ordering is the change order (seq, entry_id, row_no), so a redelivered entry
+changes nothing.  Orders are kept by date: when a newer version moves an order
+to another date, a mark on the old one hides it there, and a report reads the
+folders of its own dates alone.  The live revenue of an hour changes by the
+difference between an order's new and old version.  Routing stores each
 changed row once: copies of an entry share their commit time, so a batch looks
 for earlier copies only among the stored rows of its own dates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.functions.text import mask_phone, to_money
 from shopflow.functions.time import parse_utc_datetime, utc_date, utc_hour
-from shopflow.operators import activity as A
 from shopflow.operators import changes as C
 from shopflow.session import new_job_dir
 from shopflow.sources.keyed_table import KeyedTable
@@ -46,12 +48,21 @@ ROUTE_SCHEMA = T.StructType([
     T.StructField("value", _S), T.StructField("change_date", T.DateType())])
 
 
+#: Reason of the mark that an order has left a date.
+MOVED = "moved"
+
+
 def order_table(out: str) -> KeyedTable:
-    """Winning inserted version per order id (stored and rejected), by create_date."""
-    return KeyedTable(f"{out}/orders", ORDER_SCHEMA, ["id"], C.VERSION_ORDER,
+    """Inserted versions of each order (stored and rejected), by create_date."""
+    return KeyedTable(f"{out}/orders", ORDER_SCHEMA, ["create_date", "id"], C.VERSION_ORDER,
                       partition_by="create_date")
 
 
+def _stored_orders(spark: SparkSession, out: str, **kw) -> DataFrame:
+    """Newest version of each order id with its reject reason, read as :meth:`KeyedTable.read` does."""
+    return order_table(out).read(spark, **kw).where(~F.col("reason").eqNullSafe(F.lit(MOVED)))
+
+
 def order_live_table(out: str) -> KeyedTable:
     """Live hourly revenue keyed by (create_date, create_hour)."""
     return KeyedTable(f"{out}/gmv_hourly_live", LIVE_SCHEMA, ["create_date", "create_hour"],
@@ -75,6 +86,21 @@ def _order_versions(rows: DataFrame) -> DataFrame:
         "change_ts", "seq", "entry_id", "row_no", utc_date(created).alias("create_date"))
 
 
+def _changed_hours(fresh: DataFrame, live: KeyedTable, batch_id: int) -> DataFrame:
+    """Live revenue of the hours that gain or lose orders by the ``fresh`` versions."""
+    def part(prefix: str, sign: int) -> DataFrame:
+        counted = fresh.where(F.col(f"{prefix}create_date").isNotNull() & F.col(f"{prefix}reason").isNull())
+        return counted.select(F.col(f"{prefix}create_date").alias("create_date"), F.col(f"{prefix}create_hour").alias("create_hour"),
+                              (F.col(f"{prefix}total_amount") * sign).alias("amount"), F.lit(sign).alias("orders"))
+
+    change = part("", 1).unionByName(part("old.", -1))
+    before = live.read(fresh.sparkSession, only=change.select("create_date"), before=batch_id)
+    dates = change.select("create_date", "create_hour").distinct()
+    both = change.unionByName(before.join(dates, ["create_date", "create_hour"], "left_semi"))
+    return both.groupBy("create_date", "create_hour").agg(
+        F.sum("amount").cast("decimal(18,2)").alias("amount"), F.sum("orders").cast("bigint").alias("orders"))
+
+
 def start_order_job(spark: SparkSession, entries: DataFrame, out: str, checkpoints: str,
                     trigger: dict | None = None):
     """Upsert inserted orders by id, quarantine rejected winners, keep hourly revenue live."""
@@ -83,25 +109,21 @@ def start_order_job(spark: SparkSession, entries: DataFrame, out: str, checkpoin
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if persisted_nonempty(batch):
-            spark_ = batch.sparkSession
-            winners = _order_versions(C.latest_per_key(batch, "id"))
-            before = table.read(spark_, only=winners.select("id"), columns=["create_date"],
-                                before=batch_id)
-            touched = (winners.select("create_date").union(before.select("create_date"))
-                       .where(F.col("create_date").isNotNull()).distinct())
-            table.write_batch(winners, batch_id)
-            # Ids with any version on a touched date; their winners decide the date's totals.
-            ids = table.versions(spark_).join(touched, "create_date", "left_semi").select("id")
-            current = (table.read(spark_, only=ids).where(F.col("reason").isNull())
-                       .join(touched, "create_date", "left_semi"))
-            sums = current.groupBy("create_date", "create_hour").agg(
-                F.sum("total_amount").cast("decimal(18,2)").alias("amount"),
-                F.count(F.lit(1)).alias("orders"))
-            grid = touched.select("create_date", F.explode(A.all_hours()).alias("create_hour"))
-            full = grid.join(sums, ["create_date", "create_hour"], "left").select(
-                "create_hour", "amount", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
-                "create_date")
-            live.write_batch(full, batch_id)
+            found = _order_versions(C.latest_per_key(batch, "id"))
+            figures = ["create_date", "create_hour", "total_amount", "reason", *C.VERSION_ORDER]
+            stored = _stored_orders(batch.sparkSession, out, only=found.select("id"), columns=figures, before=batch_id)
+            version = lambda row: F.struct(*[F.col(f"{row}{c}") for c in C.VERSION_ORDER])
+            # Versions that replace the stored one, each with it as ``old``.
+            fresh = (found.join(stored.select("id", F.struct(*figures).alias("old")), "id", "left")
+                     .where(F.col("old").isNull() | (version("") > version("old."))).persist())
+            moved = fresh.where(F.col("old").isNotNull() & ~F.col("old.create_date").eqNullSafe(F.col("create_date")))
+            kept = {"id", "change_ts", *C.VERSION_ORDER}
+            marks = moved.select(*[F.col("old.create_date") if f.name == "create_date" else F.lit(MOVED).alias("reason")
+                                   if f.name == "reason" else F.col(f.name) if f.name in kept
+                                   else F.lit(None).cast(f.dataType).alias(f.name) for f in ORDER_SCHEMA])
+            table.write_batch(fresh.drop("old").unionByName(marks), batch_id)
+            live.write_batch(_changed_hours(fresh, live, batch_id), batch_id)
+            fresh.unpersist()
         batch.unpersist()
 
     q = with_trigger(rows.writeStream.foreachBatch(upsert)
@@ -109,15 +131,15 @@ def start_order_job(spark: SparkSession, entries: DataFrame, out: str, checkpoin
     return [q]
 
 
-def read_orders(spark: SparkSession, out: str) -> DataFrame:
-    """Current order table (stored orders only)."""
-    return (order_table(out).read(spark).where(F.col("reason").isNull())
+def read_orders(spark: SparkSession, out: str, where: Column | None = None) -> DataFrame:
+    """Current order table (stored orders only); a condition ``where`` on create_date limits what is read."""
+    return (_stored_orders(spark, out, where=where).where(F.col("reason").isNull())
             .select(*C.ORDER_TABLE_COLUMNS))
 
 
 def read_order_rejects(spark: SparkSession, out: str) -> DataFrame:
     """Current quarantine of rejected orders."""
-    return (order_table(out).read(spark).where(F.col("reason").isNotNull())
+    return (_stored_orders(spark, out).where(F.col("reason").isNotNull())
             .select("id", "entry_id", "reason", F.col("raw_amount").alias("total_amount"),
                     F.col("raw_create_time").alias("create_time")))
 
@@ -150,8 +172,8 @@ def read_users(spark: SparkSession, out: str) -> DataFrame:
 
 
 def route_table(out: str) -> KeyedTable:
-    """Routed records, one per changed row, by the UTC date of the change."""
-    return KeyedTable(f"{out}/topics", ROUTE_SCHEMA, ["entry_id", "row_no"], partition_by="change_date")
+    """Routed records, one per changed row, in a folder per topic and UTC date of the change."""
+    return KeyedTable(f"{out}/topics", ROUTE_SCHEMA, ["entry_id", "row_no"], partition_by=["topic", "change_date"])
 
 
 def start_route_job(spark: SparkSession, entries: DataFrame, out: str, checkpoints: str,
@@ -173,9 +195,10 @@ def start_route_job(spark: SparkSession, entries: DataFrame, out: str, checkpoin
     return [q]
 
 
-def read_routes(spark: SparkSession, out: str) -> DataFrame:
-    """All routed records written so far."""
-    return route_table(out).versions(spark).select(
+def read_routes(spark: SparkSession, out: str, topic: str | None = None) -> DataFrame:
+    """Routed records written so far, of all topics or of one, whose folders alone are then read."""
+    rows = route_table(out).versions(spark)
+    return (rows if topic is None else rows.where(F.col("topic") == F.lit(topic))).select(
         "entry_id", "row_no", "topic", "table_name", "op", "change_ts", "seq", "value")
 
 
@@ -186,14 +209,19 @@ def _replay(spark: SparkSession, base: str, job: str, starter) -> str:
     return f"{root}/out"
 
 
+def replay_orders(spark: SparkSession, base: str, job: str) -> str:
+    """Run the order job over the whole change feed and stop; returns its output folder."""
+    return _replay(spark, base, job, start_order_job)
+
+
 def order_stream(spark: SparkSession, base: str) -> DataFrame:
     """Order table as the order job stores it after replaying the change feed."""
-    return read_orders(spark, _replay(spark, base, "order_stream", start_order_job))
+    return read_orders(spark, replay_orders(spark, base, "order_stream"))
 
 
 def gmv_hourly_live(spark: SparkSession, base: str) -> DataFrame:
     """Live hourly revenue as the order job leaves it after replaying the feed."""
-    return read_order_live(spark, _replay(spark, base, "gmv_hourly_live", start_order_job))
+    return read_order_live(spark, replay_orders(spark, base, "gmv_hourly_live"))
 
 
 def user_dim_stream(spark: SparkSession, base: str) -> DataFrame:

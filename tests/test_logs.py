@@ -53,7 +53,8 @@ def test_stamp_replaces_client_ts_and_keeps_types(spark):
 
 def test_bodies_that_are_not_strict_json_are_malformed(spark):
     # Made-up bodies, deliberately broken for the test.
-    bodies = ["{'mid': 'm'}", '{"mid": NaN}', '{"mid": "m"} x', '{"mid": "m"', '{"mid": "m"}, {"mid": "n"}', "[1]"]
+    bodies = ["{'mid': 'm'}", '{"mid": NaN}', '{"mid": "m"} x', '{"mid": "m"', '{"mid": "m"}, {"mid": "n"}', "[1]",
+              '{"mid": "m"}] tail', '{"mid": "m"},{"type": "x"}] tail', '{"mid": "m"}]']
     logs = spark.createDataFrame([(i, b) for i, b in enumerate([*bodies, '{"mid": "m"}'])], "log_id long, body string")
     parsed = parse_body(logs).orderBy("log_id").select("is_object").collect()
     assert [r[0] for r in parsed] == [False] * len(bodies) + [True]
@@ -64,3 +65,15 @@ def test_times_and_amounts_must_match_to_the_end(spark):
                                   ("2025-06-01 10:59:59", "1.5")], "t string, m string")
     found = rows.select(parse_utc_datetime(F.col("t")).isNotNull(), to_money(F.col("m")).isNotNull()).collect()
     assert [tuple(r) for r in found] == [(False, False), (False, False), (True, True)]
+
+
+def test_stamp_keeps_repeated_keys_and_large_numbers(spark):
+    # Made-up bodies that not every JSON reader takes alike.
+    bodies = ['{"mid": "m", "mid": "n", "ts": 1, "x": 1.50}', ' {"ts": 1, "mid": "m", "n": 1e400, "ext": {"ts": 2}} ', '{}']
+    logs = app_logs(spark, [("2024-01-01 09:00:00", b) for b in bodies])
+    values = [r["value"] for r in L.stamp_and_route(logs).orderBy("log_id").collect()]
+    first = lambda text: json.loads(text, object_pairs_hook=lambda pairs: dict(reversed(pairs)))
+    assert json.loads(values[0]) == {"mid": "n", "ts": 1704099600000, "x": 1.5}
+    assert first(values[0]) == {"mid": "m", "ts": 1704099600000, "x": 1.5}
+    assert "1e400" in values[1] and json.loads(values[1])["ts"] == first(values[1])["ts"] == 1704099600000
+    assert json.loads(values[1])["ext"] == {"ts": 2} and json.loads(values[2]) == {"ts": 1704099600000}

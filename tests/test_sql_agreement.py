@@ -5,6 +5,7 @@ import os
 import pytest
 
 from shopflow.plans import activity, alerts, changes, duckdb_sql, orders, sales, search
+from shopflow.streaming import dashboard
 from tests.frames import diff, duckdb_rows, spark_rows
 
 PLANS = {
@@ -34,6 +35,9 @@ PLANS = {
     "order_status_daily": orders.order_status_daily,
     "area_dau_daily": activity.area_dau_daily,
     "sale_detail_daily_summary": sales.sale_detail_daily_summary,
+    "device_retention": activity.device_retention, "purchase_funnel": orders.purchase_funnel,
+    "bought_together": sales.bought_together, "coupon_abuse_rings": alerts.coupon_abuse_rings,
+    "stored_dashboard": dashboard.stored_dashboard,
 }
 
 

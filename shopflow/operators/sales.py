@@ -74,8 +74,8 @@ def enrich(matched: DataFrame, users: DataFrame) -> DataFrame:
         .select(*SALE_COLUMNS)
 
 
-def enrich_as_of(matched: DataFrame, history: DataFrame) -> DataFrame:
-    """Buyer version current at join time, the later of the two commit times."""
+def enrich_as_of(matched: DataFrame, history: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Buyer version current at join time, the later of the two commit times; columns in ``keep`` stay."""
     h = history.select(F.col("id").alias("u_id"), F.col("gender").alias("user_gender"),
                        "user_level", "birthday", "valid_from", "valid_to")
     jt = F.greatest(F.col("o_ts"), F.col("d_ts"))
@@ -83,7 +83,7 @@ def enrich_as_of(matched: DataFrame, history: DataFrame) -> DataFrame:
             & (F.col("valid_to").isNull() | (jt < F.col("valid_to"))))
     joined = matched.join(h, cond, "left")
     return joined.withColumn("user_age", elapsed_years(F.col("birthday"), F.col("dt"))) \
-        .select(*SALE_COLUMNS)
+        .select(*SALE_COLUMNS, *(keep or []))
 
 
 def daily_summary(matched: DataFrame, details: DataFrame, users: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators import alerts as AL
+from shopflow.operators import search as SE
 from shopflow.plans import activity as PA
 from shopflow.plans import changes as PC
 from shopflow.plans import sales as PS
@@ -21,7 +22,7 @@ from shopflow.streaming import alerts as SAL
 from shopflow.streaming import changes as SC
 from shopflow.streaming import sales as SS
 from shopflow.streaming.common import REPLAY_TRIGGER, await_all
-from tests.builders import at, binlog, detail_row, entry, order_row, rows_of, snapshot, startup
+from tests.builders import at, binlog, detail_row, entry, order_row, rows_of, snapshot, startup, user_row
 from tests.frames import spark_rows
 
 
@@ -129,6 +130,53 @@ def test_sale_stream_keeps_the_newest_version_of_an_order(spark, tmp_path):
     assert spark_rows(stored) == spark_rows(PS.sale_detail_as_of(spark, str(tmp_path)))
 
 
+def _sales_after(spark, folder, batches, dump=()):
+    """Stored sales after each batch of made-up entries, checked against the batch table of all entries so far."""
+    spark.createDataFrame([("red",)], "word string").write.parquet(f"{folder}/custom_words.parquet")
+    snapshot(spark, list(dump)).write.parquet(f"{folder}/user_snapshot.parquet")
+    after = []
+    for batch in batches:
+        binlog(spark, batch).coalesce(1).write.mode("append").parquet(f"{folder}/binlog_entries.parquet")
+        stream = stream_table(spark, folder, "binlog_entries", max_files_per_trigger=1)
+        await_all(SS.start_sale_job(spark, stream, snapshot(spark, list(dump)), SE.token_pattern(["red"]),
+                                    f"{folder}/out", f"{folder}/ck", REPLAY_TRIGGER))
+        stored = SS.read_docs(spark, f"{folder}/out")
+        assert spark_rows(stored.drop("tokens")) == spark_rows(PS.sale_detail_as_of(spark, folder))
+        after.append(rows_of(stored, "order_detail_id", "order_status", "user_level"))
+    return after
+
+
+def _order(seq, time, created="2024-01-01 10:00:00", amount="5.00", status="created"):
+    return entry(seq, "order_info", "INSERT", f"2024-01-01 {time}", seq, [order_row("o1", created, amount, status=status)])
+
+
+def test_sales_are_withdrawn_and_return_with_newer_versions_of_the_order(spark, tmp_path):
+    lines = entry(2, "order_detail", "INSERT", "2024-01-01 10:00:01", 2, [detail_row("d1", "o1"), detail_row("d2", "o1")])
+    user = lambda seq, time, level: entry(seq, "user_info", "UPDATE", f"2024-01-01 {time}", seq, [user_row("1", level)])
+    sold = lambda status, level: [("d1", status, level), ("d2", status, level)]
+    dump = [(1, "ann", "1", "1990-01-01", "F", at("2023-12-31 23:00:00"))]
+    after = _sales_after(spark, str(tmp_path), [
+        [lines], [_order(3, "10:05:00")],
+        [_order(4, "10:06:00", amount="n/a")],                                  # the newer version is rejected
+        [_order(5, "10:07:00", created="2024-01-02 00:00:00", status="paid")],  # another date
+        [_order(6, "11:07:00", status="sent")],                                 # commits an hour later
+        [_order(8, "10:08:00", status="done"), user(7, "10:07:30", "2")],       # the buyer changes in the same batch
+        [user(1, "10:07:45", "3")],                                             # an older change arrives late
+        [entry(9, "order_detail", "INSERT", "2024-01-01 10:09:00", 9, [detail_row("d1", "o2")])]], dump)
+    assert after == [[], sold("created", "1"), [], sold("paid", "1"), [], sold("done", "2"), sold("done", "2"), [("d2", "done", "2")]]
+
+
+def test_sale_job_in_batches_equals_as_of_table(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(os.path.join(base, "binlog_entries.parquet"), "binlog_entries", [("entry_id", "descending")], 4, f"{work}/in")
+    pattern = SE.token_pattern([])
+    users = spark.read.parquet(os.path.join(base, "user_snapshot.parquet"))
+    start = lambda spark, stream, out, ck, trigger: SS.start_sale_job(spark, stream, users, pattern, out, ck, trigger)
+    _run(start, spark, f"{work}/in", "binlog_entries", f"{work}/out", f"{work}/ck")
+    assert spark_rows(SS.read_docs(spark, f"{work}/out").drop("tokens")) == spark_rows(PS.sale_detail_as_of(spark, base))
+
+
 def _write_batches(folder: str, batches: list[list[tuple[str, dict]]]) -> None:
     schema = pa.schema([("log_id", pa.int64()), ("received_at", pa.timestamp("us", tz="UTC")),
                         ("body", pa.string())])

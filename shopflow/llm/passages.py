@@ -5,7 +5,7 @@ consecutive symbols of one text.  Each window is assigned to the anchor with
 the smallest hash among the short runs of symbols inside it.  That depends on
 the window's content alone, so equal windows have equal anchors wherever they
 stand.  Neighbouring windows mostly share an anchor and form one region, which
-is the unit that is shuffled: about one row per hundred symbols.
+is the unit that is shuffled: about one row per third of a window.
 
 Regions whose anchor occurs nowhere else hold no recurring window.  Regions
 that are equal throughout need no closer look either.  The others, mostly at
@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,13 @@ from shopflow.llm.common import map_batches, stored
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
-#: Distinct regions of one anchor that are compared in one task; fuller anchors are compared by window hashes.
+#: Distinct regions of one anchor, and symbols in them, that are compared in one task; fuller anchors are compared by window hashes.
 FULL_ANCHOR = 2_000
+FULL_SYMBOLS = 1 << 18
+#: Windows in a region; a longer one, in very repetitive text, is cut.
+REGION_WINDOWS = 1 << 17
+#: Symbols compared in one step, beyond those of a single anchor.
+STEP_SYMBOLS = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -83,6 +89,8 @@ def find_regions(symbols: np.ndarray, length: int, anchor: int) -> Regions:
         return Regions(none, none, none.astype(np.uint64))
     least = sliding_minimum(run_hashes(symbols, anchor), length - anchor + 1)
     first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+    if np.diff(first, append=len(least)).max() > REGION_WINDOWS:
+        first = np.concatenate([np.arange(a, b, REGION_WINDOWS) for a, b in zip(first, np.r_[first[1:], len(least)])])
     return Regions(first, np.r_[first[1:], len(least)] - 1, least[first])
 
 
@@ -186,11 +194,15 @@ def _compared(pieces: DataFrame, rule: Rule) -> DataFrame:
     """Runs of neighbouring starts of recurring windows (``runs``, within the region), for anchors that fit in a task."""
     piece = F.struct("body", "id", "mark", "first", "symbols")
     sets = pieces.where(~F.col("full")).groupBy("anchor").agg(F.collect_list(piece).alias("text"))
+    width = rule.read("").dtype.itemsize
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                part = batch.slice(start, 200)
+            pieces, owner = batch.column("text").flatten(), pc.list_parent_indices(batch.column("text"))
+            sizes = np.cumsum(np.bincount(owner, pc.binary_length(pieces.field("symbols")), batch.num_rows))
+            steps = np.flatnonzero(np.diff(sizes // (STEP_SYMBOLS * width), prepend=-1))
+            for start, stop in zip(steps.tolist(), [*steps[1:].tolist(), batch.num_rows]):
+                part = batch.slice(start, stop - start)
                 groups = [list({p["body"]: p for p in pieces}.values()) for pieces in part.column("text").to_pylist()]
                 found = [(body, at) for body, at in rule.compare(groups) if len(at)]
                 anchors = {p["body"]: a for a, group in zip(part.column("anchor").to_pylist(), groups) for p in group}
@@ -240,14 +252,19 @@ def recurring_spans(docs: DataFrame, rule: Rule, id_col: str, text_col: str, ret
     id_type = docs.schema[id_col].dataType.simpleString()
     mark = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), mark.alias("mark"))
-    regions = stored(_regions(texts, rule, id_type))
+    every = stored(_regions(texts, rule, id_type))
+    # Most anchors stand once in the corpus; only the other regions are looked at again.
+    again = every.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("loops")).where("n > 1 or loops")
+    regions = stored(every.join(again.select("anchor"), "anchor", "left_semi"))
     place = F.struct("id", "mark", "first")
     bodies = stored(regions.groupBy("anchor", "body")
                     .agg(F.count("*").alias("copies"), F.min(F.struct("id", "mark", "first", "last")).alias("least"),
                          F.max("loops").alias("loops")))
     # All regions of an anchor take part in its comparison when one of them needs it.
-    anchors = stored(bodies.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("loops").alias("loops"))
-                     .where("kinds > 1 or loops").select("anchor", (F.col("kinds") > FULL_ANCHOR).alias("full")))
+    symbols = F.sum(F.col("least.last") - F.col("least.first") + rule.length).alias("symbols")
+    full = (F.col("kinds") > FULL_ANCHOR) | (F.col("symbols") > FULL_SYMBOLS)
+    anchors = stored(bodies.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("loops").alias("loops"), symbols)
+                     .where("kinds > 1 or loops").select("anchor", full.alias("full")))
     wanted = bodies.join(anchors, "anchor").select("least.*", "anchor", "body", "full")
     pieces = stored(_pieces(texts, wanted, rule, id_type))
     runs = _compared(pieces, rule).union(_compared_by_hash(pieces, rule, id_type))

@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import (checkpoint, documents, fit_logistic, fold_of, labelled_sample, labelled_texts, map_batches)
+from shopflow.llm.common import documents, fit_logistic, fold_of, labelled_sample, labelled_texts, map_batches
+from shopflow.session import checkpoint
 from shopflow.sources.tables import read_table
 
 #: Labelled texts used for training, at most.
@@ -26,6 +28,8 @@ MAX_LABELLED = 20_000
 MAX_WEIGHTS = 50_000
 #: Words without a weight of their own take the weight of all words with the same first letters.
 STEM = 6
+#: Characters of a text that are split into words at a time.
+PIECE = 1 << 20
 #: Subtracted from each word's log-odds, so that ordinary text scores below zero.
 DRIFT = 0.05
 
@@ -39,6 +43,7 @@ class _Letters(dict):
 
 
 _LETTERS = _Letters()
+_BLANK = re.compile(r"\s")
 #: Runs in scripts written without spaces: Chinese and Japanese (group 1), and those of South-East Asia.
 _UNSPACED = re.compile("([\u3005-\u3007\u3040-\u312f\u31a0-\u31bf\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
                        "\uff66-\uff9f\U0001b000-\U0001b16f\U00020000-\U0003ffff]+)"
@@ -57,15 +62,50 @@ def scored_words(text: str | None) -> list[str]:
     return (plain if plain.isascii() else _UNSPACED.sub(_grams, plain)).split()
 
 
+def word_runs(text: str | None) -> Iterator[list[str]]:
+    """The text's scored words in runs of bounded length.
+
+    Runs end at white space, or within a stretch of ``PIECE`` characters that has none.
+    """
+    text, start = text or "", 0
+    while start < len(text):
+        blank = _BLANK.search(text, start + PIECE, start + 2 * PIECE)
+        stop = blank.start() if blank else start + 2 * PIECE
+        yield scored_words(text[start:stop])
+        start = stop
+
+
 def stem(word: str) -> str:
     """Key of the words that start like ``word``; the space tells it from a word."""
     return word[:STEM] + " "
 
 
-def _followed(words: list[str]) -> list[str]:
-    """What stands before each word; overlapping strings follow the one that ends where they start."""
+def _followed(words: list[str], before: list[str]) -> list[str]:
+    """What stands before each word, ``before`` the first one; overlapping strings follow the one that ends where they start."""
+    both, start = before + words, len(before)
     back = [len(w) if _UNSPACED.fullmatch(w) else 1 for w in words]
-    return [words[k - n] if k >= n else "" for k, n in enumerate(back)]
+    return [both[k - n] if k >= n else "" for k, n in enumerate(back, start)]
+
+
+def _word_pairs(labelled: DataFrame) -> DataFrame:
+    """Distinct (``before``, ``word``, ``label``) of the texts, with each word and its stem.
+
+    Pairs leave the task after every ``PIECE`` characters, also within a text, which bounds its memory.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, label in zip(batch.column("text"), batch.column("label").to_pylist()):
+                last: list[str] = []
+                for words in word_runs(text.as_py()):
+                    before = _followed(words, last)
+                    pairs = set(zip(before, words))
+                    pairs.update(zip(before, map(stem, words)))
+                    last = (last + words)[-4:]
+                    first, word = zip(*pairs) if pairs else ((), ())
+                    yield pa.RecordBatch.from_arrays([pa.array(first, pa.string()), pa.array(word, pa.string()),
+                                                      pa.array(np.full(len(word), label, np.int32))], ["before", "word", "label"])
+
+    return labelled.select("text", "label").mapInArrow(run, "before string, word string, label int").distinct()
 
 
 def word_weights(labelled: DataFrame, prior_share: float = 0.5, least_z: float = 4.0,
@@ -77,23 +117,7 @@ def word_weights(labelled: DataFrame, prior_share: float = 0.5, least_z: float =
     counts speak less strongly than its stem's keeps its own log-odds.  The prior holds the overall word rates and weighs
     ``prior_share`` of the toxic words.
     """
-    def make():
-        def work(batch: pa.RecordBatch) -> dict:
-            pairs: tuple[set, set] = (set(), set())
-            for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                words = scored_words(text)
-                before = _followed(words)
-                pairs[label].update(zip(before, words))
-                pairs[label].update(zip(before, map(stem, words)))
-            rows = [(before, word, label) for label in (0, 1) for before, word in pairs[label]]
-            before, word, label = zip(*rows) if rows else ((), (), ())
-            return {"before": pa.array(before, pa.string()), "word": pa.array(word, pa.string()),
-                    "label": pa.array(label, pa.int32())}
-
-        return work
-
-    pairs = map_batches(labelled, "before string, word string, label int", make).distinct()
-    counts = checkpoint(pairs.groupBy("word").agg(F.sum(1 - F.col("label")).alias("clean"), F.sum("label").alias("toxic"))
+    counts = checkpoint(_word_pairs(labelled).groupBy("word").agg(F.sum(1 - F.col("label")).alias("clean"), F.sum("label").alias("toxic"))
                         .where("clean + toxic > 1"))
     is_stem = F.col("word").endswith(" ")
     totals = counts.where(~is_stem).agg(F.sum("clean"), F.sum("toxic")).first()
@@ -148,9 +172,14 @@ class SegmentScorer:
     def __init__(self, weights: dict[str, float], drift: float = DRIFT) -> None:
         self.weights, self.drift = weights, drift
 
-    def segments(self, words: list[str]) -> list[tuple[int, int, float]]:
+    def _weighted(self, words: list[str]) -> list[tuple[int, float]]:
+        """Places of the words that have a weight, with it."""
         get = self.weights.get
-        found = [(p, w) for p, word in enumerate(words) if (w := get(word, get(stem(word)))) is not None]
+        return [(p, w) for p, word in enumerate(words) if (w := get(word, get(stem(word)))) is not None]
+
+    def segments(self, words: list[str]) -> list[tuple[int, int, float]]:
+        """Maximal segments (start, end, score) of a text's words."""
+        found = self._weighted(words)
         return maximal_segments([p for p, _ in found], [w - self.drift for _, w in found], self.drift)
 
     def features(self, text: str | None) -> tuple[float, float, float]:
@@ -159,9 +188,14 @@ class SegmentScorer:
         By chance alone the best of n words' segments grows with log n, so the
         first two are what the extreme-value distribution compares.
         """
-        words = scored_words(text)
-        scores = [score for _, _, score in self.segments(words)]
-        return max(scores, default=0.0), float(np.log(len(words) + 1)), float(np.log1p(sum(scores)))
+        count, places, weights = 0, [], []
+        for words in word_runs(text):
+            for place, weight in self._weighted(words):
+                places.append(count + place)
+                weights.append(weight - self.drift)
+            count += len(words)
+        scores = [score for _, _, score in maximal_segments(places, weights, self.drift)]
+        return max(scores, default=0.0), float(np.log(count + 1)), float(np.log1p(sum(scores)))
 
 
 def _features(texts: DataFrame, scorer: SegmentScorer, keep: str) -> DataFrame:

@@ -70,6 +70,16 @@ def test_repeated_strings_can_keep_the_first(spark, texts, monkeypatch, full_anc
         assert found[i] == (int(gone.sum()), bytes(b for b, g in zip(data, gone) if not g)), i
 
 
+@pytest.mark.parametrize("full_symbols", [300, 1 << 18])
+def test_repeats_do_not_depend_on_the_size_of_steps(spark, texts, monkeypatch, full_symbols):
+    """Very repetitive texts are cut into regions, and compared in steps of bounded size."""
+    for name, value in (("REGION_WINDOWS", 70), ("FULL_SYMBOLS", full_symbols), ("STEP_SYMBOLS", 500)):
+        monkeypatch.setattr(passages, name, value)
+    texts = [*texts, "ab " * 400, "x" + "ab " * 300]
+    test_repeated_strings_equal_brute_force(spark, texts, monkeypatch, 2_000)
+    test_repeated_phrases_keep_the_first(spark, texts, monkeypatch, 2_000)
+
+
 def test_pipeline_keeps_one_copy_of_shared_passages(spark):
     import corpus_pipeline
     passage = " ".join(f"shared{i}" for i in range(60))
@@ -283,3 +293,14 @@ def test_pipeline_stages_keep_the_columns(spark, data_dir):
         assert stage(spark, docs, base).columns == docs.columns, name
     final = corpus_pipeline.run(spark, base)
     assert 0 < final.count() < docs.count() and final.columns == [*docs.columns, "n_tokens", "ids"]
+
+
+def test_toxic_words_of_long_texts_come_in_pieces(monkeypatch):
+    text = " ".join(f"word{i}" for i in range(500)) + "\n\n" + "漢字 อักษร " * 30
+    whole = toxicity.scored_words(text)
+    scorer = toxicity.SegmentScorer({"word7": 3.0, "word8": 2.0, "word400": 4.0})
+    features = scorer.features(text)
+    monkeypatch.setattr(toxicity, "PIECE", 50)
+    runs = list(toxicity.word_runs(text))
+    assert len(runs) > 50 and sum(runs, []) == whole and scorer.features(text) == features
+    assert sum(map(len, toxicity.word_runs("y" * 1000))) == 10 and list(toxicity.word_runs(None)) == []

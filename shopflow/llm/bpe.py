@@ -31,6 +31,8 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 SHORT = 48
 #: Entries of each cache of a task; a full cache is emptied.
 CACHE = 500_000
+#: Longer units are not remembered, so that the caches stay small in any script.
+CACHED_LENGTH = 48
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -64,7 +66,9 @@ class _Cache(dict):
     def __missing__(self, key):
         if len(self) >= CACHE:
             self.clear()
-        value = self[key] = self.make(key)
+        value = self.make(key)
+        if len(key) <= CACHED_LENGTH:
+            self[key] = value
         return value
 
 

@@ -39,8 +39,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the first copy of each repeated passage and cut out the others; documents left blank go."""
     found = suffix_dedup.remove_repeated_strings(docs, length=REPEATED_BYTES, returned=F.struct(*docs.columns), keep_first=True)
     text = F.when(F.col("n_removed") > 0, F.col("left")).otherwise(F.col("id.text"))
-    chars = F.when(F.col("n_removed") > 0, F.char_length("left")).otherwise(F.col("id.n_chars"))
-    changed = {"text": text, "n_chars": chars.cast(docs.schema["n_chars"].dataType)}
+    changed = {"text": text}
+    if "n_chars" in docs.columns:
+        chars = F.when(F.col("n_removed") > 0, F.char_length("left")).otherwise(F.col("id.n_chars"))
+        changed["n_chars"] = chars.cast(docs.schema["n_chars"].dataType)
     return found.where("n_removed = 0 or trim(left) <> ''").select(
         *[changed.get(c, F.col("id").getField(c)).alias(c) for c in docs.columns])
 
@@ -53,7 +55,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's token ids, as little-endian unsigned 32-bit integers, and their number."""
+    """Add each document's token ids, as little-endian unsigned 32-bit integers, and their number.
+
+    Columns that are already named ``n_tokens`` or ``ids`` are replaced.
+    """
+    docs = docs.drop("n_tokens", "ids")
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
     found = bpe.encode_texts(rows, bpe.load_vocabulary(), "row")
     return found.select("id.*", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids")

@@ -5,11 +5,9 @@ coupons are taken by three or more distinct accounts and no item is clicked
 anywhere in the window.  At most one alert per device and minute of window end
 is stored: the latest qualifying window of that minute.
 
-Sliding windows copy every event into 60 windows.  For the alert queries the
-events are pruned first, exactly: a qualifying window starting in 300 s bucket
-b only holds events of buckets b and b + 1, so it can only exist where those
-two buckets together hold coupons from three accounts.  Only events of such
-bucket pairs are windowed, and those are kept whole, clicks included.
+Events are combined per device and pane of 5 s.  Each pane is then copied into
+two stretches of ten minutes, and a stretch is cut into all windows that begin
+in its first half, so the windows share its panes instead of copying them 60 times.
 """
 
 from __future__ import annotations
@@ -51,75 +49,74 @@ def _panes(events: DataFrame, step_s: int) -> DataFrame:
     return events.groupBy("mid", pane.alias("pane")).agg(*pane_aggregates())
 
 
-def window_activity(events: DataFrame, size_s: int = WINDOW_SECONDS,
-                    step_s: int = SLIDE_SECONDS) -> DataFrame:
-    """Per device and sliding window: coupon accounts, coupon items, actions in order, click flag.
+def _stretches(panes: DataFrame, n: int) -> DataFrame:
+    """Per device and number ``b``: its panes from ``b * n`` to ``(b + 2) * n - 1``, in time order.
 
-    Events are first combined per (device, pane of ``step_s`` seconds); each pane then
-    contributes to the ``size_s / step_s`` windows that contain it.  A burst of events
-    inside one pane is copied into those windows once, not once per event.
+    Every window of ``n`` panes that starts in the first half of a stretch lies within it.
     """
-    return windows_from_panes(_panes(events, step_s), size_s, step_s)
+    half = F.floor(F.col("pane") / F.lit(n))
+    spread = panes.select("mid", F.explode(F.array(half - 1, half)).alias("b"), F.struct("pane", "u", "i", "e", "c").alias("p"))
+    return spread.groupBy("mid", "b").agg(F.array_sort(F.collect_list("p")).alias("panes"))
+
 
+def _slide(stretches: DataFrame, starts: Column, n: int, step_s: int) -> DataFrame:
+    """Activity of the windows of each stretch that begin at the panes ``starts``; those without events are left out."""
+    inside = F.filter("panes", lambda p: (p["pane"] >= F.col("ws")) & (p["pane"] < F.col("ws") + n))
+    windows = (stretches.select("mid", "panes", F.explode(starts).alias("ws"))
+               .select("mid", "ws", inside.alias("held")).where(F.size("held") > 0))
+    ids = lambda name: F.array_sort(F.array_distinct(F.flatten(F.transform("held", lambda p: p[name]))))
+    step = step_s * 1_000_000
+    return windows.select("mid", F.timestamp_micros(F.col("ws") * step).alias("window_start"),
+                          F.timestamp_micros((F.col("ws") + n) * step).alias("window_end"),
+                          ids("u").alias("uids"), ids("i").alias("item_ids"),
+                          F.flatten(F.transform("held", lambda p: p["e"])).alias("events"),
+                          F.coalesce(F.exists("held", lambda p: p["c"]), F.lit(False)).alias("clicked"))
 
-def windows_from_panes(panes: DataFrame, size_s: int = WINDOW_SECONDS,
-                       step_s: int = SLIDE_SECONDS, only: DataFrame | None = None) -> DataFrame:
-    """Sliding-window activity from pane aggregates (mid, pane, u, i, e, c).
 
-    ``only`` (mid, ws) limits the result to those windows (ws = window start / step).
-    """
+def _window_panes(size_s: int, step_s: int) -> int:
     if size_s % step_s:
         raise ValueError("window size must be a multiple of the slide")
-    n = size_s // step_s
-    step = step_s * 1_000_000
-    spread = panes.select(
-        "mid", F.explode(F.sequence(F.col("pane") - (n - 1), F.col("pane"))).alias("ws"),
-        "pane", "u", "i", "e", "c")
-    if only is not None:
-        spread = spread.join(only, ["mid", "ws"], "left_semi")
-    in_order = F.array_sort(F.collect_list(F.struct("pane", "e")))
-    agg = spread.groupBy("mid", "ws").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("u")))).alias("uids"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("i")))).alias("item_ids"),
-        F.flatten(F.transform(in_order, lambda x: x["e"])).alias("events"),
-        F.coalesce(F.bool_or("c"), F.lit(False)).alias("clicked"),
-    )
-    return agg.select("mid", F.timestamp_micros(F.col("ws") * step).alias("window_start"),
-                      F.timestamp_micros((F.col("ws") + n) * step).alias("window_end"),
-                      "uids", "item_ids", "events", "clicked")
+    return size_s // step_s
 
 
-def qualifying(activity: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
-    """Windows with at least ``min_accounts`` coupon accounts and no click."""
-    return (activity.where((F.size("uids") >= min_accounts) & ~F.col("clicked"))
-                    .select(*[c for c in ACTIVITY_COLUMNS if c != "clicked"]))
+def _all_starts(n: int) -> Column:
+    return F.sequence(F.col("b") * n, F.col("b") * n + (n - 1))
+
 
+def window_activity(events: DataFrame, size_s: int = WINDOW_SECONDS,
+                    step_s: int = SLIDE_SECONDS) -> DataFrame:
+    """Per device and sliding window: coupon accounts, coupon items, actions in order, click flag."""
+    n = _window_panes(size_s, step_s)
+    return _slide(_stretches(_panes(events, step_s), n), _all_starts(n), n, step_s)
 
-def _bucket(size_s: int) -> Column:
-    return F.floor(F.unix_micros("ts") / F.lit(size_s * 1_000_000)).cast("long")
 
+def windows_from_panes(panes: DataFrame, only: DataFrame, size_s: int = WINDOW_SECONDS,
+                       step_s: int = SLIDE_SECONDS) -> DataFrame:
+    """Activity of the windows (mid, ws) in ``only`` from pane aggregates (mid, pane, u, i, e, c).
 
-def candidate_events(events: DataFrame, size_s: int = WINDOW_SECONDS,
-                     min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
-    """Events of the bucket pairs that can hold a qualifying window (see module docstring)."""
-    accounts = (events.select("mid", _bucket(size_s).alias("b"), _coupon_account().alias("acct"))
-                      .where(F.col("acct").isNotNull()).distinct())
-    # A coupon in bucket c counts for windows starting in bucket c - 1 and c.
-    starts = accounts.select("mid", "acct",
-                             F.explode(F.array(F.col("b") - 1, F.col("b"))).alias("start_b"))
-    candidates = (starts.groupBy("mid", "start_b").agg(F.count_distinct("acct").alias("n"))
-                        .where(F.col("n") >= min_accounts))
-    covered = candidates.select("mid", F.explode(F.array(F.col("start_b"), F.col("start_b") + 1))
-                                .alias("b")).distinct()
-    keyed = events.withColumn("b", _bucket(size_s))
-    return keyed.join(covered, ["mid", "b"], "left_semi").drop("b")
+    ``ws`` is the window's start divided by the slide.
+    """
+    n = _window_panes(size_s, step_s)
+    wanted = only.groupBy("mid", F.floor(F.col("ws") / F.lit(n)).alias("b")).agg(F.collect_set("ws").alias("starts"))
+    return _slide(_stretches(panes, n).join(wanted, ["mid", "b"]), F.col("starts"), n, step_s)
+
+
+def qualifying(activity: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+    """Windows with at least ``min_accounts`` coupon accounts and no click."""
+    return (activity.where((F.size("uids") >= min_accounts) & ~F.col("clicked"))
+                    .select(*[c for c in ACTIVITY_COLUMNS if c != "clicked"]))
 
 
 def alert_windows(events: DataFrame, size_s: int = WINDOW_SECONDS, step_s: int = SLIDE_SECONDS,
                   min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
-    """Every qualifying window, computed on the pruned events."""
-    kept = candidate_events(events, size_s, min_accounts)
-    return qualifying(window_activity(kept, size_s, step_s), min_accounts)
+    """Every qualifying window.
+
+    Only stretches with coupons from enough accounts are cut into windows; no other can hold one.
+    """
+    n = _window_panes(size_s, step_s)
+    accounts = F.array_distinct(F.flatten(F.transform("panes", lambda p: p["u"])))
+    busy = _stretches(_panes(events, step_s), n).where(F.size(accounts) >= min_accounts)
+    return qualifying(_slide(busy, _all_starts(n), n, step_s), min_accounts)
 
 
 def alert_id(mid: Column, window_end: Column) -> Column:

@@ -14,6 +14,7 @@ predicates.  Answering many logged requests at once uses a postings join on
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from pyspark.sql.window import Window
 
 from shopflow.functions.text import half_up_percent
 
-MAX_DICTIONARY_WORDS = 100_000
+#: Dictionary words compiled into one pattern; a larger dictionary is joined as a table.
+PATTERN_WORDS = 20_000
 BM25_K1 = 1.2
 BM25_B = 0.75
 AGE_FACET_SIZE = 120
@@ -42,55 +44,86 @@ HIT_COLUMNS = ["order_detail_id", "order_id", "user_id", "sku_id", "sku_name", "
 
 # ---------------------------------------------------------------- tokenizer
 
-def dictionary_words(custom_words: DataFrame,
-                     max_words: int = MAX_DICTIONARY_WORDS) -> list[str]:
-    """Distinct trimmed, lower-cased dictionary words (blank ones dropped).
-
-    The dictionary is a hand-kept list; it is compiled into the tokenizer's
-    pattern, so its size is checked before it is brought to the driver.
-    """
-    words = (custom_words.select(F.lower(F.trim(F.col("word"))).alias("w"))
-                         .where(F.col("w").isNotNull() & (F.col("w") != F.lit(""))).distinct())
-    size = words.count()
-    if size > max_words:
-        raise ValueError(f"dictionary has {size} words, more than {max_words}")
-    return sorted(r["w"] for r in words.collect())
-
-
 def _quote(word: str) -> str:
     """Escape a literal for a Java regular expression."""
     return "".join("\\" + ch if (ord(ch) < 128 and not ch.isalnum()) else ch for ch in word)
 
 
+# One Han character, or a run of other letters and digits.
+PLAIN_TOKEN = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"
+
+
 def token_pattern(words: list[str]) -> str:
     """Java regex: dictionary words (longest first) | one Han character | letter/digit run."""
     branches = []
     if words:
         ordered = sorted(set(words), key=lambda w: (-len(w), w))
         branches.append("(?:" + "|".join(_quote(w) for w in ordered) + ")")
-    branches.append(r"\p{IsHan}")
-    branches.append(r"[\p{L}\p{N}&&[^\p{IsHan}]]+")
-    return "|".join(branches)
+    return "|".join([*branches, PLAIN_TOKEN])
 
 
-def tokenize(text: Column, pattern: str) -> Column:
+def tokenize(text: Column, pattern: Column) -> Column:
     """Tokens of lower-cased text in order, repeats kept; null text gives an empty array."""
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
+    tokens = F.regexp_extract_all(F.lower(text), pattern, 0)
     return F.coalesce(tokens, F.array().cast("array<string>"))
 
 
-def keyword_tokens(spark: SparkSession, keyword: str | None, pattern: str) -> list[str]:
-    """Distinct tokens of one keyword, tokenized by the same JVM expression as the names."""
-    if keyword is None:
-        return []
-    row = spark.range(1).select(
-        F.array_distinct(tokenize(F.lit(keyword), pattern)).alias("t")).first()
-    return list(row["t"])
+@dataclass(frozen=True)
+class Dictionary:
+    """Words that stay one token: as part of one pattern while they are few, else as a table to join."""
+
+    words: DataFrame
+    pattern: str | None
+
+
+def dictionary(custom_words: DataFrame, pattern_words: int = PATTERN_WORDS) -> Dictionary:
+    """Distinct trimmed, lower-cased dictionary words (blank ones dropped).
+
+    At most ``pattern_words`` of them are brought to the driver and compiled
+    into the tokenizer's pattern; a larger dictionary stays a table.
+    """
+    words = (custom_words.select(F.lower(F.trim(F.col("word"))).alias("word"))
+                         .where(F.col("word").isNotNull() & (F.col("word") != F.lit(""))).distinct())
+    few = [r["word"] for r in words.limit(pattern_words + 1).collect()]
+    return Dictionary(words, token_pattern(few) if len(few) <= pattern_words else None)
+
+
+def _occurring_words(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """Per distinct ``text`` the dictionary words that occur in it, the longest first.
+
+    Every substring as long as some word meets the dictionary in an equi-join.
+    """
+    lengths = [r[0] for r in words.select(F.char_length("word")).distinct().collect()]
+    cut = lambda at, n: F.substr("text", at, F.lit(n))
+    spans = F.flatten(F.array(*[
+        F.when(F.char_length("text") >= n, F.transform(F.sequence(F.lit(1), F.char_length("text") - (n - 1)), lambda at: cut(at, n)))
+        .otherwise(F.array().cast("array<string>")) for n in sorted(lengths)]))
+    found = texts.select("text", F.explode(F.array_distinct(spans)).alias("word")).join(words, "word")
+    by_length = F.array_sort(F.collect_list(F.struct((-F.char_length("word")).alias("order"), "word")))
+    return found.groupBy("text").agg(F.transform(by_length, lambda w: w["word"]).alias("words"))
+
+
+def with_tokens(rows: DataFrame, known: Dictionary, name_col: str = "sku_name", tokens_col: str = "tokens") -> DataFrame:
+    """Add the tokens of a text column; the longest dictionary word wins where several begin.
+
+    With a large dictionary each distinct text is tokenized once, by a pattern
+    of only those dictionary words that occur in it.
+    """
+    if known.pattern is not None:
+        return rows.withColumn(tokens_col, tokenize(F.col(name_col), F.lit(known.pattern)))
+    texts = rows.select(F.lower(name_col).alias("text")).where(F.col("text").isNotNull()).distinct()
+    quoted = F.transform("words", lambda w: F.concat(F.lit(r"\Q"), F.replace(w, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
+    pattern = F.concat_ws("|", quoted, F.lit(PLAIN_TOKEN))
+    own = texts.join(_occurring_words(texts, known.words), "text", "left")
+    tokenized = own.select("text", tokenize(F.col("text"), F.coalesce(pattern, F.lit(PLAIN_TOKEN))).alias(tokens_col))
+    joined = rows.join(tokenized.withColumnRenamed("text", "_name"), F.lower(name_col) == F.col("_name"), "left").drop("_name")
+    return joined.withColumn(tokens_col, F.coalesce(tokens_col, F.array().cast("array<string>")))
 
 
-def with_tokens(sales: DataFrame, pattern: str, name_col: str = "sku_name") -> DataFrame:
-    """Add the name tokens as ``tokens``."""
-    return sales.withColumn("tokens", tokenize(F.col(name_col), pattern))
+def keyword_tokens(spark: SparkSession, keyword: str | None, known: Dictionary) -> list[str]:
+    """Distinct tokens of one keyword, tokenized like the names."""
+    row = with_tokens(spark.createDataFrame([(keyword,)], "keyword string"), known, "keyword").first()
+    return list(dict.fromkeys(row["tokens"]))
 
 
 # ------------------------------------------------------ single-keyword search
@@ -227,7 +260,7 @@ def share_options(wide: DataFrame) -> tuple[Column, Column]:
 TOPK_SALT = 16
 
 
-def answer_requests(requests: DataFrame, corpus: DataFrame, pattern: str,
+def answer_requests(requests: DataFrame, corpus: DataFrame, known: Dictionary,
                     salt: int = TOPK_SALT) -> DataFrame:
     """Answer logged requests (request_id, keyword, dt text, page_no, page_size) in one plan.
 
@@ -243,10 +276,9 @@ def answer_requests(requests: DataFrame, corpus: DataFrame, pattern: str,
     status = (F.when(d.isNull(), F.lit("bad_date"))
                .when((F.col("page_no") < 1) | (F.col("page_size") < 1), F.lit("bad_page"))
                .otherwise(F.lit("ok")))
-    q_tokens = F.array_sort(F.array_distinct(tokenize(F.coalesce(F.col("keyword"), F.lit("")),
-                                                      pattern)))
-    req = requests.select("request_id", status.alias("status"), d.alias("qd"),
-                          q_tokens.alias("q"), "page_no", "page_size")
+    req = with_tokens(requests, known, "keyword", "q").select(
+        "request_id", status.alias("status"), d.alias("qd"),
+        F.array_sort(F.array_distinct("q")).alias("q"), "page_no", "page_size")
     ok = req.where(F.col("status") == "ok")
 
     queries = ok.groupBy("q", "qd").agg(

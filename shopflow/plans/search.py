@@ -15,20 +15,18 @@ from shopflow.sources.tables import BINLOG, CUSTOM_WORDS, SEARCH_REQUESTS, read_
 DEFAULT_KEYWORD = "phone"
 
 
-def name_pattern(spark: SparkSession, base: str) -> str:
-    """Tokenizer pattern compiled from the product dictionary."""
-    return SE.token_pattern(SE.dictionary_words(read_table(spark, base, CUSTOM_WORDS)))
+def name_dictionary(spark: SparkSession, base: str) -> SE.Dictionary:
+    """The product dictionary of the name tokenizer."""
+    return SE.dictionary(read_table(spark, base, CUSTOM_WORDS))
 
 
 def sku_name_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Search tokens of every order line's product name, dictionary words kept whole."""
-    pattern = name_pattern(spark, base)
-    details = C.order_details(read_table(spark, base, BINLOG))
-    return details.select(F.col("id").alias("order_detail_id"), "sku_name",
-                          SE.tokenize(F.col("sku_name"), pattern).alias("tokens"))
+    details = C.order_details(read_table(spark, base, BINLOG)).select(F.col("id").alias("order_detail_id"), "sku_name")
+    return SE.with_tokens(details, name_dictionary(spark, base))
 
 
-def _corpus(spark: SparkSession, base: str, report_date: str, pattern: str) -> DataFrame:
+def _corpus(spark: SparkSession, base: str, report_date: str, known: SE.Dictionary) -> DataFrame:
     """Sale lines of one date with their name tokens, written once to the checkpoint folder.
 
     Ranking reads the day's lines twice (corpus statistics, then hits); writing them
@@ -37,14 +35,14 @@ def _corpus(spark: SparkSession, base: str, report_date: str, pattern: str) -> D
     """
     checkpoint_root(spark)
     day = sale_detail(spark, base).where(F.col("dt") == date_literal(report_date))
-    return SE.with_tokens(day, pattern).select(
+    return SE.with_tokens(day, known).select(
         *SE.HIT_COLUMNS, "order_status", "create_time", "tokens").checkpoint(eager=True)
 
 
 def _hits(spark, base, keyword, report_date):
-    pattern = name_pattern(spark, base)
-    tokens = SE.keyword_tokens(spark, keyword, pattern)
-    corpus = _corpus(spark, base, report_date, pattern)
+    known = name_dictionary(spark, base)
+    tokens = SE.keyword_tokens(spark, keyword, known)
+    corpus = _corpus(spark, base, report_date, known)
     return corpus, SE.match_all(corpus, tokens), tokens
 
 
@@ -101,29 +99,29 @@ def sale_report(spark: SparkSession, base: str, keyword: str = DEFAULT_KEYWORD,
                         age.alias("age_shares"), gender.alias("gender_shares")))
 
 
-def tokenized_sales(spark: SparkSession, base: str, pattern: str) -> DataFrame:
+def tokenized_sales(spark: SparkSession, base: str, known: SE.Dictionary) -> DataFrame:
     """The sale-detail table with name tokens, written once to the checkpoint folder.
 
     The request answering reads it in several branches (postings, statistics, buyer
     attributes); the written copy keeps the change-feed decoding from running per branch.
     """
     checkpoint_root(spark)
-    return SE.with_tokens(sale_detail(spark, base), pattern).select(
+    return SE.with_tokens(sale_detail(spark, base), known).select(
         "order_detail_id", "dt", "tokens", "user_age", "user_gender").checkpoint(eager=True)
 
 
 def search_request_batch(spark: SparkSession, base: str) -> DataFrame:
     """Answers to every logged search request: status, total, first page, shares."""
-    pattern = name_pattern(spark, base)
-    corpus = tokenized_sales(spark, base, pattern)
-    return SE.answer_requests(read_table(spark, base, SEARCH_REQUESTS), corpus, pattern)
+    known = name_dictionary(spark, base)
+    corpus = tokenized_sales(spark, base, known)
+    return SE.answer_requests(read_table(spark, base, SEARCH_REQUESTS), corpus, known)
 
 
 def keyword_daily_shares(spark: SparkSession, base: str,
                          keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Hit total and shares of one keyword for every date with sales."""
-    pattern = name_pattern(spark, base)
-    tokens = SE.keyword_tokens(spark, keyword, pattern)
-    sales = SE.with_tokens(sale_detail(spark, base), pattern)
+    known = name_dictionary(spark, base)
+    tokens = SE.keyword_tokens(spark, keyword, known)
+    sales = SE.with_tokens(sale_detail(spark, base), known)
     spine = sales.select("dt").distinct()
     return SE.shares(SE.match_all(sales, tokens), ["dt"], spine)

@@ -99,8 +99,7 @@ def start_alert_job(spark: SparkSession, logs: DataFrame, out: str, checkpoints:
             needed = batch.select(
                 "mid", F.explode(F.sequence(F.col("pane") - (n - 1), F.col("pane") + (n - 1)))
                 .alias("pane")).withColumn("day", _pane_day(step_s))
-            recomputed = AL.windows_from_panes(panes.read(spark_, only=needed), size_s, step_s,
-                                               only=affected)
+            recomputed = AL.windows_from_panes(panes.read(spark_, only=needed), affected, size_s, step_s)
             ready = (recomputed.where(F.size("uids") >= min_accounts)
                      .withColumn("alert_id", AL.alert_id(F.col("mid"), F.col("window_end")))
                      .withColumn("day", utc_date(F.col("window_end"))).persist())

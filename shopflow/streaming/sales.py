@@ -95,7 +95,7 @@ def _touched_lines(spark: SparkSession, orders: DataFrame, lines: DataFrame, use
     return touched.distinct()
 
 
-def start_sale_job(spark: SparkSession, entries: DataFrame, snapshot: DataFrame, pattern: str,
+def start_sale_job(spark: SparkSession, entries: DataFrame, snapshot: DataFrame, known: SE.Dictionary,
                    out: str, checkpoints: str, trigger: dict | None = None):
     """Keep the sale documents below ``out`` current; returns the queries."""
     docs = doc_table(out)
@@ -112,8 +112,8 @@ def start_sale_job(spark: SparkSession, entries: DataFrame, snapshot: DataFrame,
             buyers = matches.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull()).distinct()
             own = user_versions(out).versions(spark_).join(buyers, "id", "left_semi")
             seed = snapshot.join(buyers, F.col("user_id").cast("string") == F.col("id"), "left_semi")
-            sold = S.enrich_as_of(matches, C.user_history(seed, own), keep=["joined_at"]).select(
-                "*", SE.tokenize(F.col("sku_name"), pattern).alias("tokens"), F.lit(False).alias("withdrawn")).persist()
+            sold = S.enrich_as_of(matches, C.user_history(seed, own), keep=["joined_at"])
+            sold = SE.with_tokens(sold, known).withColumn("withdrawn", F.lit(False)).persist()
             key = ["dt", "order_detail_id"]
             stored = docs.read(spark_, only=touched.select(F.col("id").alias("order_detail_id")), columns=[], before=batch_id)
             gone = stored.join(sold.select(*key), key, "left_anti").withColumn("withdrawn", F.lit(True))
@@ -134,8 +134,8 @@ def read_docs(spark: SparkSession, out: str, where: Column | None = None) -> Dat
 def replay(spark: SparkSession, base: str, job: str) -> str:
     """Run the job over the whole change feed and stop; returns its output folder."""
     root = new_job_dir(spark, job)
-    pattern = SE.token_pattern(SE.dictionary_words(read_table(spark, base, CUSTOM_WORDS)))
-    await_all(start_sale_job(spark, stream_table(spark, base, BINLOG), read_table(spark, base, USER_SNAPSHOT), pattern,
+    known = SE.dictionary(read_table(spark, base, CUSTOM_WORDS))
+    await_all(start_sale_job(spark, stream_table(spark, base, BINLOG), read_table(spark, base, USER_SNAPSHOT), known,
                              f"{root}/out", f"{root}/checkpoints", REPLAY_TRIGGER))
     return f"{root}/out"
 

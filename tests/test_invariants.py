@@ -36,9 +36,9 @@ def test_dedup_is_idempotent(spark, data_dir):
 
 def test_pages_are_disjoint_and_complete(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
-    pattern = PS.name_pattern(spark, base)
-    day = SE.with_tokens(sale_detail(spark, base).where("dt = date'2025-06-14'"), pattern)
-    tokens = SE.keyword_tokens(spark, "phone", pattern)
+    known = PS.name_dictionary(spark, base)
+    day = SE.with_tokens(sale_detail(spark, base).where("dt = date'2025-06-14'"), known)
+    tokens = SE.keyword_tokens(spark, "phone", known)
     hits = SE.match_all(day, tokens)
     scored = SE.bm25_scored(day, hits, tokens)
     n = hits.count()
@@ -134,5 +134,5 @@ def test_tokenizer_matches_a_plain_scan(spark, parts):
     text = "".join(parts)
     pattern = SE.token_pattern(sorted(set(WORDS)))
     got = spark.createDataFrame([(text,)], "n string").select(
-        SE.tokenize(F.col("n"), pattern).alias("t")).first()["t"]
+        SE.tokenize(F.col("n"), F.lit(pattern)).alias("t")).first()["t"]
     assert got == _scan(text, WORDS)

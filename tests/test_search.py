@@ -2,6 +2,7 @@ import datetime as dt
 import decimal
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators import search as SE
@@ -14,32 +15,41 @@ F5 = [("1", "2024-01-01", "Red Phone", 19, "M"), ("2", "2024-01-01", "phone red"
       ("7", "2024-01-01", "red headphone", 25, "F"), ("8", "2024-01-02", "red phone", 25, "F")]
 
 
-def _pattern(spark):
-    words = SE.dictionary_words(spark.createDataFrame([(w,) for w in WORDS], "word string"))
-    assert words == ["5g", "pro max", "wi-fi", "手机"]
-    return SE.token_pattern(words)
+def _words(spark, words=WORDS, pattern_words=SE.PATTERN_WORDS):
+    return SE.dictionary(spark.createDataFrame([(w,) for w in words], "word string"), pattern_words)
 
 
 def _sales(spark):
     rows = [(i, dt.date.fromisoformat(d), n, a, g, decimal.Decimal("1.00")) for i, d, n, a, g in F5]
     df = spark.createDataFrame(rows, "order_detail_id string, dt date, sku_name string, "
                                      "user_age int, user_gender string, sku_price decimal(18,2)")
-    return SE.with_tokens(df, _pattern(spark))
+    return SE.with_tokens(df, _words(spark))
 
 
-def test_tokenizer(spark):
-    p = _pattern(spark)
-    df = spark.createDataFrame([("小米Play 手机-64GB",), ("Pro Max wi-fi 5gx",), (None,),
-                                ("Xphone",)], "n string")
-    out = [r[0] for r in df.select(SE.tokenize(F.col("n"), p)).collect()]
-    assert out == [["小", "米", "play", "手机", "64gb"], ["pro max", "wi-fi", "5g", "x"], [],
-                   ["xphone"]]
+@pytest.mark.parametrize("pattern_words", [SE.PATTERN_WORDS, 0])
+def test_tokenizer(spark, pattern_words):
+    known = _words(spark, [*WORDS, r"a\\E+b"], pattern_words)
+    assert (known.pattern is None) == (pattern_words == 0)
+    assert sorted(r[0] for r in known.words.collect()) == ["5g", r"a\\e+b", "pro max", "wi-fi", "手机"]
+    names = ["小米Play 手机-64GB", "Pro Max wi-fi 5gx", None, "Xphone", "", r"a\\E+b", "Xphone"]
+    out = SE.with_tokens(spark.createDataFrame(list(enumerate(names)), "text int, n string"), known, "n").orderBy("text")
+    assert [r["tokens"] for r in out.collect()] == [
+        ["小", "米", "play", "手机", "64gb"], ["pro max", "wi-fi", "5g", "x"], [], ["xphone"], [], [r"a\\e+b"], ["xphone"]]
+
+
+def test_a_very_large_dictionary_keeps_the_longest_words_whole(spark):
+    many = spark.range(200_000).select(F.concat(F.lit("w-"), F.col("id").cast("string")).alias("word"))
+    known = SE.dictionary(many)
+    assert known.pattern is None
+    names = spark.createDataFrame([("Red W-1999 w-7",), ("w-1999999",)], "sku_name string")
+    assert [r["tokens"] for r in SE.with_tokens(names, known).orderBy("sku_name").collect()] == [["red", "w-1999", "w-7"], ["w-199999", "9"]]
+    assert SE.keyword_tokens(spark, "w-12 W-12 x", known) == ["w-12", "x"]
 
 
 def test_match_shares_and_rank(spark):
     sales = _sales(spark)
     day = sales.where(F.col("dt") == F.lit("2024-01-01").cast("date"))
-    q = SE.keyword_tokens(spark, "  PHONE red ", _pattern(spark))
+    q = SE.keyword_tokens(spark, "  PHONE red ", _words(spark))
     assert sorted(q) == ["phone", "red"]
     hits = SE.match_all(day, q)
     assert sorted(r["order_detail_id"] for r in hits.collect()) == ["1", "2", "3", "4", "5", "6"]
@@ -53,7 +63,7 @@ def test_match_shares_and_rank(spark):
 
 def test_empty_keyword_matches_nothing(spark):
     sales = _sales(spark)
-    assert SE.keyword_tokens(spark, " -- ", _pattern(spark)) == []
+    assert SE.keyword_tokens(spark, " -- ", _words(spark)) == []
     hits = SE.match_all(sales, [])
     spine = spark.range(1).select(F.lit(1).alias("_g"))
     wide = SE.shares(hits.withColumn("_g", F.lit(1)), ["_g"], spine).first()
@@ -82,7 +92,7 @@ def test_bm25_matches_brute_force(spark):
 
 def test_answer_requests_equals_single_reports(spark):
     sales = _sales(spark)
-    p = _pattern(spark)
+    p = _words(spark)
     reqs = spark.createDataFrame([
         (1, "red phone", "2024-01-01", 2, 4), (2, "PHONE  red", "2024-01-01", 1, 10),
         (3, None, "2024-01-01", 1, 10), (4, "red", "2024-01-32", 1, 10),

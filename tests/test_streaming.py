@@ -132,13 +132,13 @@ def test_sale_stream_keeps_the_newest_version_of_an_order(spark, tmp_path):
 
 def _sales_after(spark, folder, batches, dump=()):
     """Stored sales after each batch of made-up entries, checked against the batch table of all entries so far."""
-    spark.createDataFrame([("red",)], "word string").write.parquet(f"{folder}/custom_words.parquet")
+    known = SE.dictionary(spark.createDataFrame([("red",)], "word string"))
     snapshot(spark, list(dump)).write.parquet(f"{folder}/user_snapshot.parquet")
     after = []
     for batch in batches:
         binlog(spark, batch).coalesce(1).write.mode("append").parquet(f"{folder}/binlog_entries.parquet")
         stream = stream_table(spark, folder, "binlog_entries", max_files_per_trigger=1)
-        await_all(SS.start_sale_job(spark, stream, snapshot(spark, list(dump)), SE.token_pattern(["red"]),
+        await_all(SS.start_sale_job(spark, stream, snapshot(spark, list(dump)), known,
                                     f"{folder}/out", f"{folder}/ck", REPLAY_TRIGGER))
         stored = SS.read_docs(spark, f"{folder}/out")
         assert spark_rows(stored.drop("tokens")) == spark_rows(PS.sale_detail_as_of(spark, folder))
@@ -170,9 +170,9 @@ def test_sale_job_in_batches_equals_as_of_table(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _land(os.path.join(base, "binlog_entries.parquet"), "binlog_entries", [("entry_id", "descending")], 4, f"{work}/in")
-    pattern = SE.token_pattern([])
+    known = SE.dictionary(spark.createDataFrame([], "word string"))
     users = spark.read.parquet(os.path.join(base, "user_snapshot.parquet"))
-    start = lambda spark, stream, out, ck, trigger: SS.start_sale_job(spark, stream, users, pattern, out, ck, trigger)
+    start = lambda spark, stream, out, ck, trigger: SS.start_sale_job(spark, stream, users, known, out, ck, trigger)
     _run(start, spark, f"{work}/in", "binlog_entries", f"{work}/out", f"{work}/ck")
     assert spark_rows(SS.read_docs(spark, f"{work}/out").drop("tokens")) == spark_rows(PS.sale_detail_as_of(spark, base))
 

@@ -179,6 +179,12 @@ def order_details(entries: DataFrame) -> DataFrame:
                           "img_url", "sku_num", "change_ts")
 
 
+def payments(entries: DataFrame) -> DataFrame:
+    """(order_id, total_amount as text) of the latest inserted version of each payment id."""
+    rows = decode(changed_rows(entries, "payment_info", ["INSERT"]), ["id", "order_id", "total_amount"])
+    return latest_per_key(rows, "id").select("order_id", "total_amount")
+
+
 def user_changes(entries: DataFrame) -> DataFrame:
     """User inserts and updates, one row per (entry_id, row_no)."""
     rows = changed_rows(entries, "user_info", ["INSERT", "UPDATE"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.text import MONEY_TYPE
+from shopflow.functions.text import MONEY_TYPE, is_plain_decimal, to_money
 
 
 def _money_sum(col: str = "total_amount") -> Column:
@@ -44,6 +44,25 @@ def daily_order_totals(orders: DataFrame) -> DataFrame:
         _money_sum().alias("gmv"), F.count(F.lit(1)).alias("orders"))
 
 
+def reconcile_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order, and per other order id that payments name: what was ordered beside what was paid.
+
+    ``status`` is the first that applies of no_order, unpaid, bad_amount (a
+    payment without a readable amount), paid, underpaid and overpaid.  Payments
+    are summed per order before the join.
+    """
+    readable = is_plain_decimal(F.col("total_amount"))
+    paid = payments.groupBy(F.col("order_id").alias("paid_id")).agg(
+        F.count(F.lit(1)).alias("payments"), F.count_if(~readable).alias("bad"),
+        F.sum(to_money(F.col("total_amount"))).cast(MONEY_TYPE).alias("paid_amount"))
+    both = orders.select("id", F.col("total_amount").alias("order_amount")).join(paid, F.col("id") == F.col("paid_id"), "full_outer")
+    status = (F.when(F.col("id").isNull(), F.lit("no_order")).when(F.col("payments").isNull(), F.lit("unpaid"))
+               .when(F.col("bad") > 0, F.lit("bad_amount")).when(F.col("paid_amount") == F.col("order_amount"), F.lit("paid"))
+               .when(F.col("paid_amount") < F.col("order_amount"), F.lit("underpaid")).otherwise(F.lit("overpaid")))
+    return both.select(F.coalesce("id", "paid_id").alias("order_id"), status.alias("status"), "order_amount", "paid_amount",
+                       F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"))
+
+
 def status_daily(orders: DataFrame, latest_status: DataFrame) -> DataFrame:
     """Orders and revenue per (create_date, latest order_status).
 

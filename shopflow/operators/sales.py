@@ -54,7 +54,9 @@ def reconcile(orders: DataFrame, details: DataFrame, within_s: int = JOIN_SECOND
     o = orders.select(F.col("id").alias("o_id"), F.col("change_ts").alias("o_ts"))
     d = details.select(F.col("id").alias("order_detail_id"), "order_id",
                        F.col("change_ts").alias("d_ts"))
-    joined = d.join(o, F.col("order_id") == F.col("o_id"), "full_outer")
+    # Lines without an order id get keys of their own, so that they do not meet in one task.
+    key = F.coalesce("order_id", F.concat(F.lit("line "), "order_detail_id"))
+    joined = d.join(o, (key == F.col("o_id")) & (F.col("order_id") == F.col("o_id")), "full_outer")
     gap = F.expr("(unix_micros(d_ts) - unix_micros(o_ts)) div 1000000")
     status = (F.when(F.col("order_detail_id").isNull(), F.lit("order_only"))
                .when(F.col("o_id").isNull(), F.lit("detail_only"))

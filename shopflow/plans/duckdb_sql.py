@@ -594,8 +594,27 @@ STORED_DASHBOARD = _BOTH + _HOURS + """
 SELECT metric, hour, COALESCE(today, 0)::DOUBLE AS today, COALESCE(yesterday, 0)::DOUBLE AS yesterday,
        (CASE WHEN metric = 'dau' THEN COALESCE(total, 0) ELSE total END)::DOUBLE AS total FROM figures
 """
+PAYMENT_RECONCILE = _CHANGES + """
+, payment_rows AS (
+  SELECT seq, entry_id, row_no,
+    list_filter(row, lambda x: x.name = 'id')[-1].value AS id,
+    list_filter(row, lambda x: x.name = 'order_id')[-1].value AS order_id,
+    list_filter(row, lambda x: x.name = 'total_amount')[-1].value AS amount
+  FROM rows WHERE table_name = 'payment_info' AND op = 'INSERT'
+), payments AS (
+  SELECT order_id, CASE WHEN regexp_full_match(amount, '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST(amount AS DECIMAL(18,2)) END AS amount
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC, entry_id DESC, row_no DESC) AS rn
+        FROM payment_rows WHERE id IS NOT NULL) WHERE rn = 1
+), paid AS (SELECT order_id, count(*) AS n, count(*) - count(amount) AS bad, sum(amount) AS amount FROM payments GROUP BY order_id)
+SELECT COALESCE(o.id, p.order_id) AS order_id,
+  CASE WHEN o.id IS NULL THEN 'no_order' WHEN p.n IS NULL THEN 'unpaid' WHEN p.bad > 0 THEN 'bad_amount'
+       WHEN p.amount = o.total_amount THEN 'paid' WHEN p.amount < o.total_amount THEN 'underpaid' ELSE 'overpaid' END AS status,
+  o.total_amount AS order_amount, CAST(p.amount AS DECIMAL(18,2)) AS paid_amount, COALESCE(p.n, 0) AS payments
+FROM orders o FULL JOIN paid p ON p.order_id = o.id
+"""
 
 BY_QUERY = {
+    "payment_reconcile": PAYMENT_RECONCILE,
     "startup_logs": STARTUP_LOGS,
     "event_logs": EVENT_LOGS,
     "log_rejects": LOG_REJECTS,

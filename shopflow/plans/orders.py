@@ -58,6 +58,11 @@ def order_status_daily(spark: SparkSession, base: str) -> DataFrame:
                           C.latest_order_status(read_table(spark, base, BINLOG)))
 
 
+def payment_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """What was paid beside what was ordered, order by order, with unpaid orders and payments without an order."""
+    return O.reconcile_payments(stored_orders(spark, base), C.payments(read_table(spark, base, BINLOG)))
+
+
 def purchase_funnel(spark: SparkSession, base: str) -> DataFrame:
     """Per date: accounts that start the app, then click an item, fill the cart and order."""
     return funnel.purchase_funnel(read_table(spark, base, APP_LOGS), stored_orders(spark, base))

@@ -47,8 +47,14 @@ BINLOG_MESSAGE = T.StructType([
 
 
 def binlog_from_topic(messages: DataFrame) -> DataFrame:
-    """Change entries from JSON messages of the change-feed topic."""
-    return messages.select(F.from_json("value", BINLOG_MESSAGE).alias("e")).select("e.*")
+    """Change entries from JSON messages of the change-feed topic; see also :func:`rejected_messages`."""
+    entries = messages.select(F.from_json("value", BINLOG_MESSAGE).alias("e")).select("e.*")
+    return entries.where(F.col("entry_id").isNotNull())
+
+
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """Messages of the change-feed topic that are no JSON object with an entry_id, for a quarantine."""
+    return messages.where(F.from_json("value", BINLOG_MESSAGE)["entry_id"].isNull())
 
 
 def write_topics(rows: DataFrame, servers: str, checkpoint: str,

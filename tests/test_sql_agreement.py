@@ -37,7 +37,7 @@ PLANS = {
     "sale_detail_daily_summary": sales.sale_detail_daily_summary,
     "device_retention": activity.device_retention, "purchase_funnel": orders.purchase_funnel,
     "bought_together": sales.bought_together, "coupon_abuse_rings": alerts.coupon_abuse_rings,
-    "stored_dashboard": dashboard.stored_dashboard,
+    "stored_dashboard": dashboard.stored_dashboard, "payment_reconcile": orders.payment_reconcile,
 }
 
 

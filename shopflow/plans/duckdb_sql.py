@@ -612,8 +612,65 @@ SELECT COALESCE(o.id, p.order_id) AS order_id,
   o.total_amount AS order_amount, CAST(p.amount AS DECIMAL(18,2)) AS paid_amount, COALESCE(p.n, 0) AS payments
 FROM orders o FULL JOIN paid p ON p.order_id = o.id
 """
+# A visit begins with each line that follows the one before by more than 30 minutes.
+APP_SESSIONS = _LOG_LINES + """
+, acts AS (
+  SELECT mid, COALESCE(uid, '') AS account, ts, log_id, true AS is_start, NULL AS pgid, NULL AS npgid, NULL AS itemid FROM startup_logs
+  UNION ALL SELECT mid, COALESCE(uid, ''), ts, log_id, false, pgid, npgid, itemid FROM event_logs
+), marked AS (
+  SELECT *, COALESCE(epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY mid, account ORDER BY ts, log_id)) > 1800000000, true) AS begins
+  FROM acts
+), numbered AS (
+  SELECT *, count(*) FILTER (begins) OVER (PARTITION BY mid, account ORDER BY ts, log_id ROWS UNBOUNDED PRECEDING) AS visit FROM marked
+)
+SELECT mid, nullif(account, '') AS uid, min(ts) AS started_at, max(ts) AS ended_at, count(*) FILTER (is_start) AS startups,
+  count(*) FILTER (NOT is_start) AS events, count(DISTINCT itemid) AS items,
+  first(pgid ORDER BY ts, log_id) FILTER (pgid IS NOT NULL) AS entry_page,
+  last(npgid ORDER BY ts, log_id) FILTER (npgid IS NOT NULL) AS exit_page
+FROM numbered GROUP BY mid, account, visit
+"""
+CHANNEL_VALUE = _BOTH + """
+, won AS (
+  SELECT DISTINCT ON (uid) uid, ts, log_date AS dt, ch FROM startup_logs WHERE uid <> '' ORDER BY uid, ts, log_id
+), bought AS (
+  SELECT w.uid, count(*) AS orders, sum(o.total_amount) AS amount FROM won w JOIN orders o ON o.user_id = w.uid AND o.create_time >= w.ts
+  GROUP BY w.uid
+)
+SELECT dt, ch, count(*) AS accounts, count(b.uid) AS buyers, CAST(COALESCE(sum(b.orders), 0) AS BIGINT) AS orders,
+  CAST(sum(b.amount) AS DECIMAL(18,2)) AS amount
+FROM won LEFT JOIN bought b USING (uid) GROUP BY dt, ch
+"""
+BUYER_SEGMENTS = _CHANGES + """
+, buyers AS (
+  SELECT user_id, max(create_date) AS last_order, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(18,2)) AS amount
+  FROM orders WHERE user_id <> '' GROUP BY user_id
+)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS INTEGER) AS recency,
+  CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency,
+  CAST(1 + 5 * (rank() OVER (ORDER BY amount) - 1) // count(*) OVER () AS INTEGER) AS value
+FROM buyers
+"""
+PRODUCT_RECOMMENDATIONS = _CHANGES + """
+, bought AS (
+  SELECT DISTINCT o.user_id, d.sku_id FROM order_details d JOIN orders o ON d.order_id = o.id WHERE o.user_id <> '' AND d.sku_id <> ''
+), each AS (SELECT sku_id, count(*) AS n FROM bought GROUP BY ALL)
+, pairs AS (SELECT a.sku_id AS a, b.sku_id AS b, count(*) AS both FROM bought a JOIN bought b USING (user_id) WHERE a.sku_id <> b.sku_id GROUP BY ALL)
+, near AS (
+  SELECT p.a, p.b, p.both / sqrt(x.n * y.n) AS similarity FROM pairs p JOIN each x ON x.sku_id = p.a JOIN each y ON y.sku_id = p.b
+  QUALIFY row_number() OVER (PARTITION BY p.a ORDER BY round(p.both / sqrt(x.n * y.n), 12) DESC, p.b) <= 50
+), scores AS (
+  SELECT u.user_id, n.b AS sku_id, sum(n.similarity) AS score FROM bought u JOIN near n ON n.a = u.sku_id
+  WHERE NOT EXISTS (SELECT 1 FROM bought o WHERE o.user_id = u.user_id AND o.sku_id = n.b) GROUP BY ALL
+)
+SELECT user_id, CAST(row_number() OVER best AS INTEGER) AS rank, sku_id, score FROM scores
+WINDOW best AS (PARTITION BY user_id ORDER BY round(score, 10) DESC, sku_id) QUALIFY row_number() OVER best <= 10
+"""
 
 BY_QUERY = {
+    "app_sessions": APP_SESSIONS,
+    "channel_value": CHANNEL_VALUE,
+    "buyer_segments": BUYER_SEGMENTS,
+    "product_recommendations": PRODUCT_RECOMMENDATIONS,
     "payment_reconcile": PAYMENT_RECONCILE,
     "startup_logs": STARTUP_LOGS,
     "event_logs": EVENT_LOGS,

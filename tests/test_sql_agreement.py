@@ -4,8 +4,9 @@ import os
 
 import pytest
 
-from shopflow.plans import activity, alerts, changes, duckdb_sql, orders, sales, search
+from shopflow.plans import activity, alerts, changes, customers, duckdb_sql, orders, sales, search
 from shopflow.streaming import dashboard
+from shopflow.streaming import sessions as session_job
 from tests.frames import diff, duckdb_rows, spark_rows
 
 PLANS = {
@@ -38,6 +39,8 @@ PLANS = {
     "device_retention": activity.device_retention, "purchase_funnel": orders.purchase_funnel,
     "bought_together": sales.bought_together, "coupon_abuse_rings": alerts.coupon_abuse_rings,
     "stored_dashboard": dashboard.stored_dashboard, "payment_reconcile": orders.payment_reconcile,
+    "app_sessions": session_job.app_sessions, "channel_value": customers.channel_value,
+    "buyer_segments": customers.buyer_segments, "product_recommendations": customers.product_recommendations,
 }
 
 

@@ -27,8 +27,8 @@ from shopflow.llm.common import documents, fold_of, slices, stored, text_bytes
 ORDER = 6
 #: 256 stands before and after each text; symbols take nine bits.
 BORDER, WIDTH, SYMBOLS = 256, 9, 257
-#: Text of a block and of a numpy step, in bytes.
-BLOCK_BYTES, STEP = 32 << 20, 2 << 20
+#: Text of a block, and of a numpy step while counting and while a block is looked up, in bytes.
+BLOCK_BYTES, STEP, LOOKUP_STEP = 32 << 20, 2 << 20, 1 << 19
 #: Bytes with A-Z lower-cased.
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
@@ -163,19 +163,22 @@ def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_c
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
 
     def ask(table: pa.Table) -> pa.Table:
-        keys = []
-        for batch in table.combine_chunks().to_batches():
-            for piece in slices(batch, "text", STEP):
-                keys += [np.unique(text_strings(piece.column("text"))[0]), np.unique(text_words(piece.column("text"))[0])]
-        keys = np.unique(np.concatenate(keys))
+        keys, fresh = np.zeros(0, np.int64), []
+        for batch in table.to_batches():
+            for piece in slices(batch, "text", LOOKUP_STEP):
+                fresh += [np.unique(text_strings(piece.column("text"))[0]), np.unique(text_words(piece.column("text"))[0])]
+                # Merged once they are as many as the keys so far, so that repeats do not pile up.
+                if sum(map(len, fresh)) > max(len(keys), STEP):
+                    keys, fresh = np.unique(np.concatenate([keys, *fresh])), []
+        keys = np.unique(np.concatenate([keys, *fresh]))
         block = table.column("block")[0].as_py()
         return pa.table({"block": pa.array(np.full(len(keys), block, np.int32)), "key": keys})
 
     def score(table: pa.Table, costs: pa.Table) -> pa.Table:
         find = Lookup(costs.column("key").to_numpy(), costs.column("value").to_numpy())
         parts = []
-        for batch in table.combine_chunks().to_batches():
-            for piece in slices(batch, "text", STEP):
+        for batch in table.to_batches():
+            for piece in slices(batch, "text", LOOKUP_STEP):
                 rows = piece.num_rows
                 strings, row = text_strings(piece.column("text"))
                 total = np.bincount(row, find(strings), rows) / math.log(10)

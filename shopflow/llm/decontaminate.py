@@ -3,19 +3,22 @@
 Every window of 13 consecutive words of a benchmark item (or the whole item
 when it is shorter) goes into a hash set that is broadcast; documents are
 scanned for windows in the set and hits are confirmed word by word.  The
-benchmark is broadcast in blocks of bounded size, one scan step per block.
+benchmark is broadcast in blocks of bounded size.  Of a benchmark with several,
+each is scanned for and the findings are stored before the next is read, so
+neither the driver nor a worker ever holds more than one.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import PLAIN, documents, map_batches, plain_words
+from shopflow.llm.common import PLAIN, documents, map_batches, plain_words, stored
 from shopflow.sources.tables import read_table
 
 WINDOW = 13
@@ -56,12 +59,13 @@ class WindowIndex:
                     yield p, size, items
 
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> list[list[tuple[str, str]]]:
-    """The benchmark in blocks; each is collected alone and holds about ``block_bytes`` of text."""
+def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
+    """The benchmark in blocks of about ``block_bytes`` of text, each collected when it is asked for."""
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = total // block_bytes + 1
     part = F.pmod(F.xxhash64("id", "text"), F.lit(count))
-    return [[(r["id"], r["text"]) for r in items.where(part == k).collect()] for k in range(count)]
+    for k in range(count):
+        yield [(r["id"], r["text"]) for r in items.where(part == k).collect()]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -71,14 +75,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     ``hits`` holds one byte per word, 1 inside an occurring window (null without
     a hit).  Null texts have no words; items without words match nothing; a
-    null item id counts as empty text.
+    null item id counts as empty text.  Repeated documents get a row each, and
+    repeated items count once.
     """
     items = benchmark.select(F.coalesce(F.col(item_id_col).cast("string"), F.lit("")).alias("id"),
                              F.col(item_text_col).alias("text")).where("text is not null")
     id_type = docs.schema[id_col].dataType.simpleString()
     found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(0).cast("bigint").alias("n_words"),
                         F.lit(0).cast("bigint").alias("n_hit"), F.lit(None).cast("binary").alias("hits"), F.array().cast("array<string>").alias("items"))
+    shared = None
     for block in _item_blocks(items, block_bytes):
+        if shared is not None:
+            found = stored(found)
+            shared.unpersist()
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def make(shared=shared):

@@ -5,7 +5,8 @@ ends marked, so they serve as affixes) and of the whole word (the lexicon).
 Transition weights are learned with them, so runs of words share a language
 while code-switched text can change it.  A chain runs over one line, or over
 pieces of ``CHAIN`` words of a longer one; forward-backward gives each word's
-probabilities, and their mean over a text decides its language.
+probabilities.  Runs of words with the same likeliest language are returned as
+spans, and the mean over a text decides its language.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.common import documents, fold_of, map_batches, slices, text_bytes
@@ -31,6 +32,7 @@ _CHAIN = re.compile(rf"\S{{1,60}}(?:[^\S\n]+\S{{1,60}}){{0,{CHAIN - 1}}}")
 STEP = 1 << 20
 BITS = 17
 ORDERS = (2, 3, 4)
+SPANS = "spans array<struct<start:int,end:int,lang:string>>"
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _SALT = np.arange(8, dtype=np.uint64) * _B
@@ -48,6 +50,8 @@ class Words:
     starts: np.ndarray  # where each word's slots begin
     text: np.ndarray    # row of each word
     chain: np.ndarray   # chain of each word, increasing
+    begin: np.ndarray   # first byte of each word in its text
+    end: np.ndarray     # the byte after its last
 
 
 def read_words(column: pa.Array) -> Words:
@@ -90,7 +94,8 @@ def read_words(column: pa.Array) -> Words:
     keep[begin[:-1]] = True
     spare = np.int32(1 << BITS)  # a slot whose weight stays zero
     grams.append(np.where(keep, lexicon, spare))
-    return Words(np.stack(grams, axis=1), begin[:-1], text, chain)
+    origin = (edges[:-1] + np.arange(len(edges) - 1) + 1)[text]
+    return Words(np.stack(grams, axis=1), begin[:-1], text, chain, first - origin, last - origin)
 
 
 def emissions(words: Words, weights: np.ndarray) -> np.ndarray:
@@ -137,6 +142,13 @@ def marginals(evidence: np.ndarray, chain: np.ndarray, transitions: np.ndarray)
     return result, pairs
 
 
+def language_runs(words: Words, found: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of words with the same likeliest language: row of the text, first byte, byte after the last, language."""
+    label = found.argmax(axis=1)
+    new = np.flatnonzero(np.r_[True, (label[1:] != label[:-1]) | (words.text[1:] != words.text[:-1])][:len(label)])
+    return words.text[new], words.begin[new], words.end[np.r_[new[1:], len(label)][:len(new)] - 1], label[new]
+
+
 def has_ascii_letter(column: pa.Array) -> np.ndarray:
     return pc.fill_null(pc.match_substring_regex(column, "[A-Za-z]"), False).to_numpy(zero_copy_only=False)
 
@@ -175,8 +187,10 @@ def training_texts(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
              .select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text")))
     languages = sorted(r[0] for r in known.select("lang").distinct().collect())
     share = max(1, max_training // max(1, len(languages)))
-    chosen = [(language, r[0]) for language in languages
-              for r in known.where(F.col("lang") == language).select("mark").distinct().orderBy("mark").limit(share).collect()]
+    # At most ``share`` rows leave each task for a language, and as many in all are broadcast.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("mark"))
+    chosen = known.select("lang", "mark").distinct().withColumn("place", place).where(F.col("place") <= share).collect()
+    chosen = [(r["lang"], r["mark"]) for r in chosen]
 
     def make():
         def work(batch: pa.RecordBatch) -> dict:
@@ -224,9 +238,12 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
-    """Language (``lang_pred``), its mean probability (``score``) and the word counts of each language.
+    """Language (``lang_pred``), its mean probability over all words (``score``), and where each language is written.
 
-    Texts without a letter, null ones included, get ``und`` and a score of zero.
+    ``spans`` lists runs of words in one language as (start, end, lang), in bytes
+    of the UTF-8 text.  Of equally likely languages the first by name is taken.
+    Texts without a letter, null ones included, get ``und``, a score of zero and
+    no spans.  Repeated rows get a result each.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights, model.transitions))
 
@@ -236,12 +253,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
         move = transitions.astype(np.float32)
 
         def work(batch: pa.RecordBatch) -> dict:
-            parts = []
+            parts, runs, done = [], [], 0
             for piece in slices(batch, "text", STEP):
                 words = read_words(piece.column("text"))
                 found, _ = marginals(emissions(words, weights), words.chain, move)
                 parts.append(np.stack([np.bincount(words.text, found[:, c], piece.num_rows)
                                        for c in range(found.shape[1])], axis=1))
+                row, *run = language_runs(words, found)
+                runs.append((row + done, *run))
+                done += piece.num_rows
             sums = np.concatenate(parts)
             total = sums.sum(axis=1)
             empty = (total == 0) | (not languages)
@@ -250,13 +270,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                 empty[k] = not any(map(str.isalpha, batch.column("text")[int(k)].as_py()))
             best = np.where(empty, len(languages), sums.argmax(axis=1))
             score = np.where(empty, 0.0, sums.max(axis=1) / np.maximum(total, 1e-9))
+            row, start, end, label = map(np.concatenate, zip(*runs))
+            told = ~empty[row]
+            spans = pa.StructArray.from_arrays([pa.array(start[told], pa.int32()), pa.array(end[told], pa.int32()),
+                                                pa.array(names[label[told]], pa.string())], ["start", "end", "lang"])
+            edges = np.r_[0, np.cumsum(np.bincount(row[told], minlength=len(empty)))].astype(np.int32)
             return {"id": batch.column("id"), "lang_pred": pa.array(names[best], pa.string()),
-                    "score": pa.array(np.minimum(score, 1.0))}
+                    "score": pa.array(np.minimum(score, 1.0)), "spans": pa.ListArray.from_arrays(edges, spans)}
 
         return work
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return map_batches(texts, f"id {docs.schema[id_col].dataType.simpleString()}, lang_pred string, score double", make)
+    return map_batches(texts, f"id {docs.schema[id_col].dataType.simpleString()}, lang_pred string, score double, {SPANS}", make)
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

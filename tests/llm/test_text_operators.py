@@ -267,6 +267,22 @@ def test_languages_with_long_texts_only_are_learned(spark):
         assert 5_000 < len(language.excerpt(text).encode()) <= language.MAX_TRAINING_TEXT
 
 
+def test_switched_languages_are_marked_in_place(spark):
+    pick = random.Random(5)
+    kinds = {"en": "the and of with this that thing house when where".split(), "ru": "это как для что дом где когда есть был она".split()}
+    make = lambda name, n: ", ".join(pick.choices(kinds[name], k=n))
+    known = frame(spark, [make(name, 30) for name in ["en", "ru"] * 20], ["en", "ru"] * 20)
+    parts = [("en", make("en", 12)), ("ru", make("ru", 9)), ("en", make("en", 10))]
+    mixed = "¡ " + " — ".join(text for _, text in parts) + "!"
+    texts = ["", mixed, None, "…", make("ru", 5), mixed + "\n" + make("en", 3)]
+    found = collected(language.identify_languages(frame(spark, texts), language.fit_languages(known)), "lang_pred", "spans")
+    read = lambda i: [(s["lang"], texts[i].encode()[s["start"]:s["end"]].decode()) for s in found[i][1]]
+    # A run ends with its last word, and a dash that belongs to no language may go to either side.
+    assert [(name, text.strip("— ")) for name, text in read(1)] == parts
+    assert [found[i] for i in (0, 2, 3)] == [("und", [])] * 3 and read(4) == [("ru", texts[4])]
+    assert len(found[5][1]) == 3 and read(5)[-1][1].endswith(texts[5].split(" ")[-1])
+
+
 def test_copies_count_once_among_training_texts(spark):
     texts = [f"text {i}" for i in range(20)]
     first = frame(spark, texts).orderBy(F.xxhash64("text")).first()["text"]

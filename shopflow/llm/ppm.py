@@ -121,9 +121,10 @@ class Lookup:
         slot = self._slot(keys)
         order = np.argsort(slot, kind="stable")
         self.keys, self.values = np.r_[keys[order], 0], np.r_[values[order], 0.0]
-        counts = np.bincount(slot, minlength=1 << self.bits)
-        self.start = np.cumsum(counts) - counts
-        self.most = int(counts.max(initial=0))
+        del slot, order
+        first = self._slot(self.keys[:-1])
+        self.start = np.searchsorted(first, np.arange((1 << self.bits) + 1)).astype(np.int32)
+        self.most = int(np.diff(self.start).max(initial=0))
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
@@ -171,11 +172,13 @@ def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_c
                 if sum(map(len, fresh)) > max(len(keys), STEP):
                     keys, fresh = np.unique(np.concatenate([keys, *fresh])), []
         keys = np.unique(np.concatenate([keys, *fresh]))
+        pa.default_memory_pool().release_unused()  # workers live on after the block
         block = table.column("block")[0].as_py()
         return pa.table({"block": pa.array(np.full(len(keys), block, np.int32)), "key": keys})
 
     def score(table: pa.Table, costs: pa.Table) -> pa.Table:
         find = Lookup(costs.column("key").to_numpy(), costs.column("value").to_numpy())
+        pa.default_memory_pool().release_unused()
         parts = []
         for batch in table.to_batches():
             for piece in slices(batch, "text", LOOKUP_STEP):

@@ -54,23 +54,38 @@ def _stretches(panes: DataFrame, n: int) -> DataFrame:
 
     Every window of ``n`` panes that starts in the first half of a stretch lies within it.
     """
-    half = F.floor(F.col("pane") / F.lit(n))
-    spread = panes.select("mid", F.explode(F.array(half - 1, half)).alias("b"), F.struct("pane", "u", "i", "e", "c").alias("p"))
+    spread = panes.select("mid", F.explode(_stretch_numbers(n)).alias("b"), F.struct("pane", "u", "i", "e", "c").alias("p"))
     return spread.groupBy("mid", "b").agg(F.array_sort(F.collect_list("p")).alias("panes"))
 
 
-def _slide(stretches: DataFrame, starts: Column, n: int, step_s: int) -> DataFrame:
-    """Activity of the windows of each stretch that begin at the panes ``starts``; those without events are left out."""
-    inside = F.filter("panes", lambda p: (p["pane"] >= F.col("ws")) & (p["pane"] < F.col("ws") + n))
-    windows = (stretches.select("mid", "panes", F.explode(starts).alias("ws"))
-               .select("mid", "ws", inside.alias("held")).where(F.size("held") > 0))
+def _runs(stretches: DataFrame, n: int) -> DataFrame:
+    """(mid, first, next, held): the windows from ``first`` to before ``next`` hold the same panes ``held``.
+
+    They begin in the first half of a stretch.  What a window holds changes only where
+    a pane enters or leaves it; windows without panes are left out.
+    """
+    low = F.col("b") * n
+    turns = F.flatten(F.transform("panes", lambda p: F.array(p["pane"] - (n - 1), p["pane"] + 1)))
+    begins = F.array_sort(F.array_distinct(F.concat(F.array(low), F.filter(turns, lambda at: (at > low) & (at < low + n)))))
+    cut = stretches.select("mid", "panes", (low + n).alias("stop"), begins.alias("first"))
+    nexts = F.concat(F.slice("first", 2, n), F.array("stop")).alias("next")
+    runs = cut.select("mid", "panes", F.inline(F.arrays_zip("first", nexts)))
+    inside = F.filter("panes", lambda p: (p["pane"] >= F.col("first")) & (p["pane"] < F.col("first") + n))
+    return runs.select("mid", "first", "next", inside.alias("held")).where(F.size("held") > 0)
+
+
+def _slide(stretches: DataFrame, n: int, step_s: int) -> DataFrame:
+    """Activity of the windows that begin in the first half of each stretch; equal neighbours are put together once."""
     ids = lambda name: F.array_sort(F.array_distinct(F.flatten(F.transform("held", lambda p: p[name]))))
+    activity = _runs(stretches, n).select(
+        "mid", "first", "next", ids("u").alias("uids"), ids("i").alias("item_ids"),
+        F.flatten(F.transform("held", lambda p: p["e"])).alias("events"),
+        F.coalesce(F.exists("held", lambda p: p["c"]), F.lit(False)).alias("clicked"))
     step = step_s * 1_000_000
-    return windows.select("mid", F.timestamp_micros(F.col("ws") * step).alias("window_start"),
-                          F.timestamp_micros((F.col("ws") + n) * step).alias("window_end"),
-                          ids("u").alias("uids"), ids("i").alias("item_ids"),
-                          F.flatten(F.transform("held", lambda p: p["e"])).alias("events"),
-                          F.coalesce(F.exists("held", lambda p: p["c"]), F.lit(False)).alias("clicked"))
+    content = ["uids", "item_ids", "events", "clicked"]
+    return activity.select("mid", *content, F.explode(F.sequence("first", F.col("next") - 1)).alias("ws")).select(
+        "mid", F.timestamp_micros(F.col("ws") * step).alias("window_start"),
+        F.timestamp_micros((F.col("ws") + n) * step).alias("window_end"), *content)
 
 
 def _window_panes(size_s: int, step_s: int) -> int:
@@ -79,26 +94,36 @@ def _window_panes(size_s: int, step_s: int) -> int:
     return size_s // step_s
 
 
-def _all_starts(n: int) -> Column:
-    return F.sequence(F.col("b") * n, F.col("b") * n + (n - 1))
-
-
 def window_activity(events: DataFrame, size_s: int = WINDOW_SECONDS,
                     step_s: int = SLIDE_SECONDS) -> DataFrame:
     """Per device and sliding window: coupon accounts, coupon items, actions in order, click flag."""
     n = _window_panes(size_s, step_s)
-    return _slide(_stretches(_panes(events, step_s), n), _all_starts(n), n, step_s)
+    return _slide(_stretches(_panes(events, step_s), n), n, step_s)
 
 
-def windows_from_panes(panes: DataFrame, only: DataFrame, size_s: int = WINDOW_SECONDS,
-                       step_s: int = SLIDE_SECONDS) -> DataFrame:
-    """Activity of the windows (mid, ws) in ``only`` from pane aggregates (mid, pane, u, i, e, c).
+def _stretch_numbers(n: int) -> Column:
+    """The two stretches that hold a pane; all windows with the pane begin in their first halves."""
+    half = F.floor(F.col("pane") / F.lit(n))
+    return F.array(half - 1, half)
+
+
+def busy_stretches(panes: DataFrame, changed: DataFrame, min_accounts: int = MIN_ACCOUNTS,
+                   size_s: int = WINDOW_SECONDS, step_s: int = SLIDE_SECONDS) -> DataFrame:
+    """(mid, b) of the stretches with a pane of ``changed`` and coupons from ``min_accounts`` accounts in ``panes``.
 
-    ``ws`` is the window's start divided by the slide.
+    No other stretch that has changed can hold a window with so many accounts.
     """
+    numbers = F.explode(_stretch_numbers(_window_panes(size_s, step_s))).alias("b")
+    taken = panes.where(F.size("u") > 0).select("mid", numbers, "u").select("mid", "b", F.explode("u").alias("uid"))
+    many = taken.groupBy("mid", "b").agg(F.count_distinct("uid").alias("accounts")).where(F.col("accounts") >= min_accounts)
+    return many.select("mid", "b").join(changed.select("mid", numbers), ["mid", "b"], "left_semi")
+
+
+def windows_from_panes(panes: DataFrame, stretches: DataFrame, size_s: int = WINDOW_SECONDS,
+                       step_s: int = SLIDE_SECONDS) -> DataFrame:
+    """Activity of all windows that begin in the first halves of ``stretches`` (mid, b), from pane aggregates."""
     n = _window_panes(size_s, step_s)
-    wanted = only.groupBy("mid", F.floor(F.col("ws") / F.lit(n)).alias("b")).agg(F.collect_set("ws").alias("starts"))
-    return _slide(_stretches(panes, n).join(wanted, ["mid", "b"]), F.col("starts"), n, step_s)
+    return _slide(_stretches(panes, n).join(stretches, ["mid", "b"], "left_semi"), n, step_s)
 
 
 def qualifying(activity: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
@@ -116,7 +141,7 @@ def alert_windows(events: DataFrame, size_s: int = WINDOW_SECONDS, step_s: int =
     n = _window_panes(size_s, step_s)
     accounts = F.array_distinct(F.flatten(F.transform("panes", lambda p: p["u"])))
     busy = _stretches(_panes(events, step_s), n).where(F.size(accounts) >= min_accounts)
-    return qualifying(_slide(busy, _all_starts(n), n, step_s), min_accounts)
+    return qualifying(_slide(busy, n, step_s), min_accounts)
 
 
 def alert_id(mid: Column, window_end: Column) -> Column:

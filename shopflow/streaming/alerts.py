@@ -4,8 +4,8 @@ Events stream in and are aggregated per device and 5 s pane by a stateful
 aggregation with a watermark of the allowed lateness, so streaming state holds
 each event once (not once per each of the 60 sliding windows that contain
 it).  Update mode emits each changed pane every micro-batch into a keyed pane
-table.  The windows containing a changed pane are then recomputed from that
-table.  A window can only ever alert once it holds three coupon accounts, and
+table.  Windows near a changed pane are then recomputed from that table, but
+only in the stretches of ten minutes where enough accounts took coupons.  A window can only ever alert once it holds three coupon accounts, and
 after that it can only be vetoed by a click, never lose accounts, so only such
 windows are kept, in a keyed window table.  For the alert ids those windows
 belong to, the alerts are recomputed (the latest qualifying window of the
@@ -15,7 +15,7 @@ gets a deletion marker.  An empty batch writes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,8 +61,8 @@ def window_table(out: str) -> KeyedTable:
                       partition_by="day")
 
 
-def _pane_day(step_s: int):
-    return utc_date(F.timestamp_micros(F.col("pane") * F.lit(step_s * 1_000_000)))
+def _pane_day(step_s: int, pane: Column | None = None) -> Column:
+    return utc_date(F.timestamp_micros((F.col("pane") if pane is None else pane) * F.lit(step_s * 1_000_000)))
 
 
 def alert_table(out: str) -> KeyedTable:
@@ -92,14 +92,13 @@ def start_alert_job(spark: SparkSession, logs: DataFrame, out: str, checkpoints:
         if persisted_nonempty(batch):
             spark_ = batch.sparkSession
             panes.write_batch(batch.withColumn("day", _pane_day(step_s)), batch_id)
-            affected = batch.select(
-                "mid", F.explode(F.sequence(F.col("pane") - (n - 1), F.col("pane"))).alias("ws")
-            ).distinct()
-            # Panes of the affected windows: within n - 1 panes of a changed pane.
-            needed = batch.select(
-                "mid", F.explode(F.sequence(F.col("pane") - (n - 1), F.col("pane") + (n - 1)))
-                .alias("pane")).withColumn("day", _pane_day(step_s))
-            recomputed = AL.windows_from_panes(panes.read(spark_, only=needed), affected, size_s, step_s)
+            # Stretches with a pane of the batch begin less than two windows before it.
+            oldest = batch.agg(F.min("pane")).first()[0] - 2 * n
+            recent = panes.versions(spark_).where(F.col("day") >= _pane_day(step_s, F.lit(oldest).cast("long")))
+            busy = AL.busy_stretches(recent, batch, min_accounts, size_s, step_s).persist()
+            ends = F.array(F.col("b") * n, (F.col("b") + 2) * n - 1)
+            days = busy.select("mid", F.explode(F.transform(ends, lambda pane: _pane_day(step_s, pane))).alias("day"))
+            recomputed = AL.windows_from_panes(panes.read(spark_, only=days), busy, size_s, step_s)
             ready = (recomputed.where(F.size("uids") >= min_accounts)
                      .withColumn("alert_id", AL.alert_id(F.col("mid"), F.col("window_end")))
                      .withColumn("day", utc_date(F.col("window_end"))).persist())
@@ -113,6 +112,7 @@ def start_alert_job(spark: SparkSession, logs: DataFrame, out: str, checkpoints:
                     F.col("ts").isNull().alias("deleted"))
                 alerts.write_batch(marked, batch_id)
             ready.unpersist()
+            busy.unpersist()
         batch.unpersist()
 
     q = with_trigger(streaming_panes(logs, lateness, step_s).writeStream.outputMode("update")

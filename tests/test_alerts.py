@@ -56,3 +56,18 @@ def test_window_activity_contents(spark):
     e = act[("e", dt.datetime(2024, 1, 1, 10, 0, 0))]
     assert e["uids"] == ["u1", "u2"]
     assert sum(1 for k in act if k[0] == "c") == 60 + 2 + 2
+
+
+def test_equal_neighbouring_windows_are_put_together_once(spark):
+    panes = spark.createDataFrame([("a", 100, ["u"], ["1"], ["coupon"], False), ("a", 103, ["v"], ["2"], ["coupon"], False)],
+                                  "mid string, pane long, u array<string>, i array<string>, e array<string>, c boolean")
+    runs = [(r["first"], r["next"], [p["pane"] for p in r["held"]]) for r in AL._runs(AL._stretches(panes, 60), 60).collect()]
+    assert sorted(runs) == [(41, 44, [100]), (44, 60, [100, 103]), (60, 101, [100, 103]), (101, 104, [103])]
+
+
+def test_only_stretches_with_enough_coupon_accounts_are_busy(spark):
+    schema = "mid string, pane long, u array<string>"
+    panes = spark.createDataFrame([("a", 100, ["u"]), ("a", 110, ["v", "w"]), ("a", 1000, ["u"]), ("b", 100, ["u", "v"]),
+                                   ("c", 100, ["u", "v", "w"])], schema)
+    changed = panes.where("mid <> 'c' AND pane <> 110")
+    assert sorted(tuple(r) for r in AL.busy_stretches(panes, changed).collect()) == [("a", 0), ("a", 1)]

@@ -7,8 +7,9 @@ regex engine scans left to right, so a dictionary word inside a run does not
 split it, and characters matched by no branch are skipped.
 
 Single-keyword reports filter the sale lines with literal ``array_contains``
-predicates.  Answering many logged requests at once uses a postings join on
-(date, token) instead, so each request only touches lines sharing its tokens.
+predicates.  Answering many logged requests at once compares them with the
+distinct names of each date instead: lines of one name match the same requests
+with the same score, so only the lines of the wanted pages are looked up one by one.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shopflow.functions.text import half_up_percent
+from shopflow.session import checkpoint
 
 #: Dictionary words compiled into one pattern; a larger dictionary is joined as a table.
 PATTERN_WORDS = 20_000
@@ -190,13 +192,17 @@ def page(scored: DataFrame, page_no: int, page_size: int) -> DataFrame:
 
 # ------------------------------------------------------------ facets, shares
 
-def facets(hits: DataFrame, group: list[str]) -> DataFrame:
-    """Top age buckets (120) and gender buckets (2) per group, by hits then bucket."""
-    ages = hits.groupBy(*group, "user_age").agg(F.count(F.lit(1)).alias("hits")).select(
+def facets(hits: DataFrame, group: list[str], lines: Column | None = None) -> DataFrame:
+    """Top age buckets (120) and gender buckets (2) per group, by hits then bucket.
+
+    ``lines`` counts the sale lines of several rows of ``hits``; without it each row is one line.
+    """
+    lines = F.count(F.lit(1)) if lines is None else lines
+    ages = hits.groupBy(*group, "user_age").agg(lines.alias("hits")).select(
         *group, F.lit("user_age").alias("facet"), F.col("user_age").cast("string").alias("bucket"),
         "hits", F.col("user_age").alias("_age"))
     genders = (hits.where(F.col("user_gender").isNotNull())
-                   .groupBy(*group, "user_gender").agg(F.count(F.lit(1)).alias("hits"))
+                   .groupBy(*group, "user_gender").agg(lines.alias("hits"))
                    .select(*group, F.lit("user_gender").alias("facet"),
                            F.col("user_gender").alias("bucket"), "hits",
                            F.lit(None).cast("int").alias("_age")))
@@ -208,13 +214,13 @@ def facets(hits: DataFrame, group: list[str]) -> DataFrame:
                 .where(F.col("rank") <= limit).drop("_age"))
 
 
-def shares(hits: DataFrame, group: list[str], spine: DataFrame) -> DataFrame:
+def shares(hits: DataFrame, group: list[str], spine: DataFrame, lines: Column | None = None) -> DataFrame:
     """Per group of ``spine``: hit total and the five half-up percentage shares.
 
     Age bands count the kept age buckets; unknown buyers (age 0) fall under 20.
     """
     lo, hi = AGE_EDGES
-    f = facets(hits, group)
+    f = facets(hits, group, lines)
     age = F.col("bucket").try_cast("int")
     is_age = F.col("facet") == F.lit("user_age")
     is_gender = F.col("facet") == F.lit("user_gender")
@@ -229,7 +235,7 @@ def shares(hits: DataFrame, group: list[str], spine: DataFrame) -> DataFrame:
         band(is_gender & (F.col("bucket") == F.lit(GENDER_NAMES[0][0]))).alias("c3"),
         band(is_gender & (F.col("bucket") == F.lit(GENDER_NAMES[1][0]))).alias("c4"),
     )
-    totals = hits.groupBy(*group).agg(F.count(F.lit(1)).alias("total"))
+    totals = hits.groupBy(*group).agg((F.count(F.lit(1)) if lines is None else lines).alias("total"))
     joined = spine.join(totals, group, "left").join(counts, group, "left")
     total = F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
     return joined.select(*spine.columns, total.alias("total"),
@@ -260,15 +266,69 @@ def share_options(wide: DataFrame) -> tuple[Column, Column]:
 TOPK_SALT = 16
 
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with a number of their own, stored so that the numbers stay."""
+    return checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _first_rows(rows: DataFrame, group: str, order: list[Column], limit: str, spread: str, salt: int) -> DataFrame:
+    """The rows of each group up to the place in its column ``limit``, with their ``place``.
+
+    A group is first cut to that many rows in each of ``salt`` parts, so no task ranks all of a large one.
+    """
+    part = rows.withColumn("_part", F.pmod(F.xxhash64(spread), F.lit(salt)))
+    near = part.withColumn("place", F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order))).where(
+        F.col("place") <= F.col(limit)).drop("_part")
+    return near.withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy(*order))).where(
+        F.col("place") <= F.col(limit))
+
+
+def _matching_names(queries: DataFrame, names: DataFrame) -> DataFrame:
+    """(query, depth, name, first_id, lines, score) of every name that holds all tokens of a query of its date.
+
+    Each query meets only the names with its rarest token.
+    """
+    stats = names.groupBy("qd").agg(F.sum("lines").alias("n"), (F.sum(F.size("tokens") * F.col("lines")) / F.sum("lines")).alias("avgdl"))
+    postings = names.select("qd", "name", "lines", F.explode(F.array_distinct("tokens")).alias("token"))
+    token_df = postings.groupBy("qd", "token").agg(F.sum("lines").alias("df"), F.count(F.lit(1)).alias("names"))
+    terms = queries.select("query", "qd", "depth", F.size("q").alias("nq"), F.explode("q").alias("token")).join(token_df, ["qd", "token"])
+    known = terms.groupBy("query", "qd", "depth", "nq").agg(
+        F.array_sort(F.collect_list(F.struct("token", "df"))).alias("terms"),
+        F.min_by("token", F.struct("names", "token")).alias("token")).where(F.size("terms") == F.col("nq"))
+    met = known.join(postings.select("qd", "token", "name"), ["qd", "token"]).join(
+        names.select("name", "tokens", "lines", "first_id"), "name").where(
+        F.forall("terms", lambda t: F.array_contains("tokens", t["token"]))).join(stats, "qd")
+    term = lambda t: _bm25_term(_idf(F.col("n").cast("double"), t["df"].cast("double")), term_frequency(F.col("tokens"), t["token"]),
+                                F.size("tokens").cast("double"), F.col("avgdl"))
+    score = F.aggregate("terms", F.lit(0.0), lambda total, t: total + term(t))
+    return met.select("query", "depth", "name", "first_id", "lines", score.alias("score"))
+
+
+def _ranked_lines(hits: DataFrame, lines: DataFrame, salt: int) -> DataFrame:
+    """(query, rank, order_detail_id) of the best lines of each query, as many as its ``depth``."""
+    # Each better name has a line before all lines of this one, its smallest id being first; so the
+    # name at place p gives at most depth - p + 1 lines.
+    order = [F.desc("score"), F.asc("first_id")]
+    best = _first_rows(hits, "query", order, "depth", "name", salt)
+    # Names of lower scores add nothing where the better ones fill the page.
+    so_far = F.sum("lines").over(Window.partitionBy("query").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    full = F.max(F.when(F.col("so_far") >= F.col("depth"), F.col("score"))).over(Window.partitionBy("query"))
+    best = best.withColumn("so_far", so_far).withColumn("full", full).where(F.col("full").isNull() | (F.col("score") >= F.col("full")))
+    wanted = best.select("query", "depth", "name", "score", (F.col("depth") - F.col("place") + 1).alias("most"))
+    most = wanted.groupBy("name").agg(F.max("most").alias("needed"))
+    first = _first_rows(lines.join(most, "name"), "name", [F.asc("order_detail_id")], "needed", "order_detail_id", salt)
+    found = wanted.join(first.select("name", "order_detail_id", "place"), "name").where(F.col("place") <= F.col("most"))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc("order_detail_id"))).cast("int")
+    return found.withColumn("rank", rank).where(F.col("rank") <= F.col("depth")).select("query", "rank", "order_detail_id")
+
+
 def answer_requests(requests: DataFrame, corpus: DataFrame, known: Dictionary,
                     salt: int = TOPK_SALT) -> DataFrame:
-    """Answer logged requests (request_id, keyword, dt text, page_no, page_size) in one plan.
+    """Answer logged requests (request_id, keyword, dt text, page_no, page_size) together.
 
-    Identical (tokens, date) queries are answered once.  Hits come from a
-    postings join on (date, token); each hit needs every query token.  Pages
-    come from a two-phase top-k: per (query, salt) the top page_no * page_size
-    lines, then a final ranking of those few candidates per query, so a popular
-    query is never ranked in a single task.
+    Identical (tokens, date) queries are answered once.  They are matched and
+    scored against the distinct names of their date; totals and shares add up the
+    names' lines, and single lines are ranked only for the names that reach a page.
     """
     from shopflow.functions.time import parse_date
 
@@ -281,46 +341,20 @@ def answer_requests(requests: DataFrame, corpus: DataFrame, known: Dictionary,
         F.array_sort(F.array_distinct("q")).alias("q"), "page_no", "page_size")
     ok = req.where(F.col("status") == "ok")
 
-    queries = ok.groupBy("q", "qd").agg(
-        F.max(F.col("page_no").cast("long") * F.col("page_size")).alias("depth"))
-    q_terms = queries.select("q", "qd", "depth", F.explode("q").alias("token"),
-                             F.size("q").alias("nq"))
-
-    docs = corpus.select("order_detail_id", F.col("dt").alias("qd"), "tokens", "user_age",
-                         "user_gender")
-    doc_stats = docs.groupBy("qd").agg(F.count(F.lit(1)).alias("n"),
-                                       F.avg(F.size("tokens")).alias("avgdl"))
-    postings = docs.select("qd", "order_detail_id", F.size("tokens").alias("dl"),
-                           F.explode(F.array_distinct("tokens")).alias("token"), "tokens")
-    wanted = q_terms.select("qd", "token").distinct()
-    postings = postings.join(wanted, ["qd", "token"], "left_semi").select(
-        "qd", "token", "order_detail_id", "dl",
-        term_frequency(F.col("tokens"), F.col("token")).alias("tf"))
-    term_df = postings.groupBy("qd", "token").agg(F.count(F.lit(1)).alias("df"))
-
-    terms = (q_terms.join(postings, ["qd", "token"])
-                    .join(term_df, ["qd", "token"])
-                    .join(doc_stats, "qd"))
-    term_score = _bm25_term(_idf(F.col("n").cast("double"), F.col("df").cast("double")),
-                            F.col("tf").cast("double"), F.col("dl").cast("double"),
-                            F.col("avgdl"))
-    per_doc = terms.groupBy("q", "qd", "order_detail_id").agg(
-        F.count(F.lit(1)).alias("k"), F.max("nq").alias("nq"), F.sum(term_score).alias("score"),
-        F.max("depth").alias("depth"))
-    hits = per_doc.where(F.col("k") == F.col("nq")).drop("k", "nq")
-    attrs = docs.select("order_detail_id", "qd", "user_age", "user_gender")
-    hit_attrs = hits.join(attrs, ["order_detail_id", "qd"])
-
-    spine = queries.select("q", "qd")
-    wide = shares(hit_attrs, ["q", "qd"], spine)
-
-    order = [F.desc("score"), F.asc("order_detail_id")]
-    salted = hits.withColumn("salt", F.pmod(F.xxhash64("order_detail_id"), F.lit(salt)))
-    local = salted.withColumn("r", F.row_number().over(
-        Window.partitionBy("q", "qd", "salt").orderBy(*order))).where(F.col("r") <= F.col("depth"))
-    ranked = local.withColumn("rank", F.row_number().over(
-        Window.partitionBy("q", "qd").orderBy(*order)).cast("int")).where(
-        F.col("rank") <= F.col("depth"))
+    queries = _numbered(ok.groupBy("q", "qd").agg(
+        F.max(F.col("page_no").cast("long") * F.col("page_size")).alias("depth")), "query")
+    docs = corpus.select("order_detail_id", F.col("dt").alias("qd"), "tokens", "user_age", "user_gender")
+    names = _numbered(docs.groupBy("qd", "tokens").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("order_detail_id").alias("first_id")), "name")
+    lines = docs.join(names.select("qd", "tokens", "name"), ["qd", "tokens"]).drop("qd", "tokens")
+    hits = checkpoint(_matching_names(queries, names))
+
+    buyers = lines.groupBy("name", "user_age", "user_gender").agg(F.count(F.lit(1)).alias("lines"))
+    counts = checkpoint(hits.select("query", "name").join(buyers, "name").groupBy("query", "user_age", "user_gender").agg(
+        F.sum("lines").alias("lines")))
+    wide = queries.select("query", "q", "qd").join(
+        shares(counts, ["query"], queries.select("query"), F.sum("lines")), "query")
+    ranked = _ranked_lines(hits, lines, salt)
 
     # Each request asks for exactly its page's ranks that exist (at most the query's hit
     # total), and an equi-join on the rank finds them.
@@ -328,11 +362,10 @@ def answer_requests(requests: DataFrame, corpus: DataFrame, known: Dictionary,
     last = F.least(F.col("page_no").cast("long") * F.col("page_size"), F.col("total"))
     page_ranks = F.when(first <= last, F.sequence(first, last)).otherwise(
         F.array().cast("array<bigint>"))
-    wanted_ranks = ok.join(wide.select("q", "qd", "total"), ["q", "qd"]).select(
-        "request_id", "q", "qd", F.explode(page_ranks).alias("r")).select(
-        "request_id", "q", "qd", F.col("r").cast("int").alias("rank"))
-    pages = wanted_ranks.join(ranked.select("q", "qd", "rank", "order_detail_id"),
-                              ["q", "qd", "rank"])
+    wanted_ranks = ok.join(wide.select("query", "q", "qd", "total"), ["q", "qd"]).select(
+        "request_id", "query", F.explode(page_ranks).alias("r")).select(
+        "request_id", "query", F.col("r").cast("int").alias("rank"))
+    pages = wanted_ranks.join(ranked, ["query", "rank"])
     detail = pages.groupBy("request_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "order_detail_id"))),
                     lambda x: x["order_detail_id"]).alias("detail"))

@@ -135,3 +135,25 @@ def test_logged_requests_equal_one_at_a_time_reports(spark, data_dir):
         assert [a[c] for c in SE.SHARE_COLUMNS] == shares
         checked += 1
     assert checked > 0
+
+
+def test_requests_meet_each_name_once_and_rank_its_lines(spark):
+    names = ["red phone", "phone red", "red phone case", "blue phone", "red red mug"]
+    day = dt.date(2024, 1, 1)
+    lines = [(f"{i * 37 % 101:03d}", day, names[i * i % 5], i % 50, "MF"[i % 2]) for i in range(100)]
+    known = _words(spark, [])
+    corpus = SE.with_tokens(spark.createDataFrame(
+        lines, "order_detail_id string, dt date, sku_name string, user_age int, user_gender string"), known)
+    asked = [(1, "red", 1, 7), (2, "phone red", 2, 9), (3, "phone", 1, 500), (4, "red phone case", 3, 5)]
+    requests = spark.createDataFrame([(i, k, "2024-01-01", p, s) for i, k, p, s in asked],
+                                     "request_id long, keyword string, dt string, page_no int, page_size int")
+    answers = {r["request_id"]: r for r in SE.answer_requests(requests, corpus, known, salt=3).collect()}
+    for i, keyword, page_no, size in asked:
+        hits = SE.match_all(corpus, keyword.split())
+        page = SE.page(SE.bm25_scored(corpus, hits, keyword.split()), page_no, size).orderBy("rank").collect()
+        assert (answers[i]["total"], answers[i]["detail"]) == (hits.count(), [r["order_detail_id"] for r in page])
+    queries = spark.createDataFrame([(0, day, 5, ["red"])], "query long, qd date, depth long, q array<string>")
+    per_name = corpus.groupBy(F.col("dt").alias("qd"), "tokens").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("order_detail_id").alias("first_id"), F.min("sku_name").alias("name"))
+    matched = {r["name"]: r["lines"] for r in SE._matching_names(queries, per_name).collect()}
+    assert matched == {n: sum(x[2] == n for x in lines) for n in names if "red" in n and any(x[2] == n for x in lines)}

@@ -53,10 +53,13 @@ def recommend(bought: DataFrame, limit: int = OFFERS, near: int = NEIGHBOURS) ->
     The score sums the similarities to the bought products that have the offered one as neighbour.
     """
     bought = checkpoint(bought)
-    offered = bought.join(neighbours(bought, near), "sku_id").select("user_id", F.inline("near")).select(
-        "user_id", F.col("other").alias("sku_id"), "similarity", F.lit(False).alias("owned"))
-    owned = bought.select("user_id", "sku_id", F.lit(None).cast(_SHARE).alias("similarity"), F.lit(True).alias("owned"))
-    scores = (offered.unionByName(owned).groupBy("user_id", "sku_id")
+    near_type = f"array<struct<other:string,similarity:{_SHARE}>>"
+    offered = bought.join(neighbours(bought, near), "sku_id").select("user_id", F.col("near").cast(near_type), F.lit(False).alias("owned"))
+    itself = F.array(F.struct(F.col("sku_id").alias("other"), F.lit(None).alias("similarity"))).cast(near_type).alias("near")
+    owned = bought.select("user_id", itself, F.lit(True).alias("owned"))
+    # Whole lists go to the account's partition and are opened there, so their products are not shuffled one by one.
+    gathered = offered.unionByName(owned).repartition("user_id").select("user_id", "owned", F.inline("near"))
+    scores = (gathered.groupBy("user_id", F.col("other").alias("sku_id"))
               .agg(F.sum("similarity").cast("double").alias("score"), F.bool_or("owned").alias("owned")).where(~F.col("owned")))
     best = Window.partitionBy("user_id").orderBy(F.round("score", 10).desc(), "sku_id")
     return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= limit).select(

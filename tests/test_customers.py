@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -52,6 +53,12 @@ def test_recommendations_rank_near_products_that_are_not_bought(spark):
         ("c", 1, "y")]
 
 
+def test_offers_are_added_up_where_the_account_is_gathered(spark):
+    table = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "x")], "user_id string, sku_id string")
+    plan = recommend.recommend(table)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_id#" in plan and not re.search(r"hashpartitioning\(user_id#\d+, (sku_id|other)#", plan)
+
+
 def _auc(score, returned):
     better = sum((score[returned][:, None] > part).sum() + (score[returned][:, None] == part).sum() / 2
                  for part in np.array_split(score[~returned], 50))

@@ -182,13 +182,13 @@ def start_route_job(spark: SparkSession, entries: DataFrame, out: str, checkpoin
     table = route_table(out)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        if persisted_nonempty(batch):
-            day = F.coalesce(utc_date(F.col("change_ts")), F.lit("1970-01-01").cast("date"))
-            rows = C.change_route(batch).withColumn("change_date", day)
+        # Raw entries are read again where needed: cached, they take many times the space of their files.
+        if not batch.isEmpty():
+            day = F.coalesce(utc_date(F.col("change_ts")), F.lit("1970-01-01").cast("date")).alias("change_date")
+            rows = C.change_route(batch).select("*", day)
             stored = table.versions(batch.sparkSession, before=batch_id).join(
-                rows.select("change_date").distinct(), "change_date", "left_semi")
+                batch.select(day).distinct(), "change_date", "left_semi")
             table.write_batch(rows.join(stored, ["entry_id", "row_no"], "left_anti"), batch_id)
-        batch.unpersist()
 
     q = with_trigger(entries.writeStream.foreachBatch(route)
                      .option("checkpointLocation", f"{checkpoints}/route"), trigger).start()

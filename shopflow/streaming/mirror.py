@@ -16,7 +16,7 @@ from shopflow.operators import mirror as M
 from shopflow.session import new_job_dir
 from shopflow.sources.keyed_table import KeyedTable
 from shopflow.sources.tables import BINLOG, USER_SNAPSHOT, read_table, stream_table
-from shopflow.streaming.common import REPLAY_TRIGGER, await_all, persisted_nonempty, with_trigger
+from shopflow.streaming.common import REPLAY_TRIGGER, await_all, with_trigger
 
 _VERSION = [T.StructField("seq", T.LongType()), T.StructField("entry_id", T.LongType()), T.StructField("row_no", T.IntegerType())]
 _TEXT = lambda *names: [T.StructField(name, T.StringType()) for name in names]
@@ -46,11 +46,11 @@ def start_mirror_job(spark: SparkSession, entries: DataFrame, snapshot: DataFram
     records.write_batch(M.dump_records(snapshot).select("*", folder), DUMP_BATCH)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if persisted_nonempty(batch):
+        # Raw entries are read twice rather than cached, where they take many times the space of their files.
+        if not batch.isEmpty():
             versions = M.record_changes(batch).where(F.col("reason").isNull())
             records.write_batch(M.latest_records(versions).select("*", folder), batch_id)
             rejects.write_batch(M.mirror_rejects(batch), batch_id)
-        batch.unpersist()
 
     return [with_trigger(entries.writeStream.foreachBatch(apply)
                          .option("checkpointLocation", f"{checkpoints}/mirror"), trigger).start()]

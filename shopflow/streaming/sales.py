@@ -21,10 +21,10 @@ from shopflow.operators import changes as C
 from shopflow.operators import sales as S
 from shopflow.operators import search as SE
 from shopflow.session import new_job_dir
-from shopflow.sources.keyed_table import KeyedTable
+from shopflow.sources.keyed_table import BATCH_COL, KeyedTable
 from shopflow.sources.tables import BINLOG, CUSTOM_WORDS, USER_SNAPSHOT, read_table, stream_table
 from shopflow.streaming.changes import _order_versions
-from shopflow.streaming.common import REPLAY_TRIGGER, await_all, persisted_nonempty, with_trigger
+from shopflow.streaming.common import REPLAY_TRIGGER, await_all, with_trigger
 
 _S = T.StringType()
 _VERSION = [T.StructField("change_ts", T.TimestampType()), T.StructField("seq", T.LongType()),
@@ -71,14 +71,19 @@ def _columns(schema: T.StructType) -> list[str]:
 
 
 def _store_changes(batch: DataFrame, batch_id: int, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Store the batch's newest orders and lines and its user changes, and return them."""
+    """Store the batch's newest orders and lines and its user changes, and return them as stored.
+
+    Raw entries are read once for each table; cached, they take many times the space of their files.
+    """
     orders = _order_versions(C.latest_per_key(C.decode(C.changed_rows(batch, "order_info", ["INSERT"]), C.ORDER_COLUMNS), "id"))
     lines = C.latest_per_key(C.decode(C.changed_rows(batch, "order_detail", ["INSERT"]), C.DETAIL_COLUMNS), "id")
     lines = lines.withColumn("sku_price", to_money(F.col("order_price")))
     users = C.user_changes(batch).where(F.col("id").isNotNull()).select(*_columns(USER_SCHEMA))
+    stored = []
     for table, rows in ((order_versions(out), orders), (line_versions(out), lines), (user_versions(out), users)):
         table.write_batch(rows, batch_id)
-    return orders, lines, users
+        stored.append(table.versions(batch.sparkSession).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL))
+    return tuple(stored)
 
 
 def _touched_lines(spark: SparkSession, orders: DataFrame, lines: DataFrame, users: DataFrame, batch_id: int,
@@ -101,7 +106,7 @@ def start_sale_job(spark: SparkSession, entries: DataFrame, snapshot: DataFrame,
     docs = doc_table(out)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if persisted_nonempty(batch):
+        if not batch.isEmpty():
             spark_ = batch.sparkSession
             touched = _touched_lines(spark_, *_store_changes(batch, batch_id, out), batch_id, out).persist()
             lines = line_versions(out).read(spark_, only=touched)
@@ -120,7 +125,6 @@ def start_sale_job(spark: SparkSession, entries: DataFrame, snapshot: DataFrame,
             docs.write_batch(sold.unionByName(gone, allowMissingColumns=True), batch_id)
             sold.unpersist()
             touched.unpersist()
-        batch.unpersist()
 
     return [with_trigger(entries.writeStream.foreachBatch(upsert)
                          .option("checkpointLocation", f"{checkpoints}/sales"), trigger).start()]

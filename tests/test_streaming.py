@@ -273,3 +273,22 @@ def test_order_job_restarts_after_a_stop_between_its_writes(spark, data_dir, mon
     totals = orders.groupBy("create_hour").count()
     live = SC.read_order_live(spark, f"{work}/out").groupBy("create_hour").agg(F.sum("orders").alias("count"))
     assert spark_rows(live) == spark_rows(totals)
+
+
+@pytest.mark.parametrize("job, tables", [("route", {"topics"}), ("mirror", {"mirror", "mirror_rejects"}),
+                                         ("sale", {"sale_orders", "sale_lines", "user_versions"})])
+def test_raw_entries_are_not_cached(spark, data_dir, monkeypatch, job, tables):
+    from shopflow.sources.keyed_table import KeyedTable
+    from shopflow.streaming import mirror as SM
+    replays = {"route": SC.change_route, "mirror": SM.shop_mirror, "sale": SS.sale_detail_stream}
+    write, uncached = KeyedTable.write_batch, set()
+
+    def watched(table, rows, batch_id):
+        if spark._jsparkSession.sharedState().cacheManager().isEmpty():
+            uncached.add(os.path.basename(table.path))
+        write(table, rows, batch_id)
+
+    spark.catalog.clearCache()
+    monkeypatch.setattr(KeyedTable, "write_batch", watched)
+    replays[job](spark, os.path.join(data_dir, "sf0.001"))
+    assert tables <= uncached

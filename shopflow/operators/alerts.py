@@ -37,8 +37,7 @@ def pane_aggregates() -> list[Column]:
     return [
         F.collect_set(_coupon_account()).alias("u"),
         F.collect_set(F.when(F.col("evid") == F.lit(COUPON), F.col("itemid"))).alias("i"),
-        F.transform(F.array_sort(F.collect_list(F.struct("ts", "log_id", "evid"))),
-                    lambda x: x["evid"]).alias("e"),
+        F.sort_array(F.collect_list(F.struct("ts", "log_id", "evid")))["evid"].alias("e"),
         F.bool_or(F.col("evid") == F.lit(CLICK)).alias("c"),
     ]
 
@@ -55,7 +54,7 @@ def _stretches(panes: DataFrame, n: int) -> DataFrame:
     Every window of ``n`` panes that starts in the first half of a stretch lies within it.
     """
     spread = panes.select("mid", F.explode(_stretch_numbers(n)).alias("b"), F.struct("pane", "u", "i", "e", "c").alias("p"))
-    return spread.groupBy("mid", "b").agg(F.array_sort(F.collect_list("p")).alias("panes"))
+    return spread.groupBy("mid", "b").agg(F.sort_array(F.collect_list("p")).alias("panes"))
 
 
 def _runs(stretches: DataFrame, n: int) -> DataFrame:
@@ -65,22 +64,22 @@ def _runs(stretches: DataFrame, n: int) -> DataFrame:
     a pane enters or leaves it; windows without panes are left out.
     """
     low = F.col("b") * n
-    turns = F.flatten(F.transform("panes", lambda p: F.array(p["pane"] - (n - 1), p["pane"] + 1)))
-    begins = F.array_sort(F.array_distinct(F.concat(F.array(low), F.filter(turns, lambda at: (at > low) & (at < low + n)))))
+    turns = F.flatten(F.transform("panes.pane", lambda at: F.array(at - (n - 1), at + 1)))
+    begins = F.sort_array(F.array_distinct(F.concat(F.array(low), F.filter(turns, lambda at: (at > low) & (at < low + n)))))
     cut = stretches.select("mid", "panes", (low + n).alias("stop"), begins.alias("first"))
-    nexts = F.concat(F.slice("first", 2, n), F.array("stop")).alias("next")
-    runs = cut.select("mid", "panes", F.inline(F.arrays_zip("first", nexts)))
-    inside = F.filter("panes", lambda p: (p["pane"] >= F.col("first")) & (p["pane"] < F.col("first") + n))
-    return runs.select("mid", "first", "next", inside.alias("held")).where(F.size("held") > 0)
+    run = lambda first, i: F.struct(
+        first.alias("first"), F.coalesce(F.get("first", i + 1), "stop").alias("next"),
+        F.filter("panes", lambda p: (p["pane"] >= first) & (p["pane"] < first + n)).alias("held"))
+    return cut.select("mid", F.inline(F.transform("first", run))).where(F.size("held") > 0)
 
 
 def _slide(stretches: DataFrame, n: int, step_s: int) -> DataFrame:
     """Activity of the windows that begin in the first half of each stretch; equal neighbours are put together once."""
-    ids = lambda name: F.array_sort(F.array_distinct(F.flatten(F.transform("held", lambda p: p[name]))))
+    ids = lambda name: F.sort_array(F.array_distinct(F.flatten(f"held.{name}")))
     activity = _runs(stretches, n).select(
         "mid", "first", "next", ids("u").alias("uids"), ids("i").alias("item_ids"),
-        F.flatten(F.transform("held", lambda p: p["e"])).alias("events"),
-        F.coalesce(F.exists("held", lambda p: p["c"]), F.lit(False)).alias("clicked"))
+        F.flatten("held.e").alias("events"),
+        F.coalesce(F.array_contains("held.c", True), F.lit(False)).alias("clicked"))
     step = step_s * 1_000_000
     content = ["uids", "item_ids", "events", "clicked"]
     return activity.select("mid", *content, F.explode(F.sequence("first", F.col("next") - 1)).alias("ws")).select(

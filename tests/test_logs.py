@@ -1,3 +1,5 @@
+import contextlib
+import io
 import json
 
 from pyspark.sql import functions as F
@@ -77,3 +79,11 @@ def test_stamp_keeps_repeated_keys_and_large_numbers(spark):
     assert first(values[0]) == {"mid": "m", "ts": 1704099600000, "x": 1.5}
     assert "1e400" in values[1] and json.loads(values[1])["ts"] == first(values[1])["ts"] == 1704099600000
     assert json.loads(values[1])["ext"] == {"ts": 2} and json.loads(values[2]) == {"ts": 1704099600000}
+
+
+def test_each_body_is_parsed_once(spark):
+    lines = app_logs(spark, [("2024-01-01 10:00:00", event("m1", "clickItem", "a", 7))])
+    for decoded in (L.decode_events(lines), L.decode_startups(lines)):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            decoded.explain()
+        assert plan.getvalue().count("from_json(") == 1

@@ -1,8 +1,8 @@
 """Visits: runs of log lines of one account on one device without a pause of more than 30 minutes.
 
-Lines are first reduced to pieces, one per half hour and item.  Lines of one half
-hour always belong to one visit, so visits are runs of half hours, and neither
-a busy account's lines nor its items are ever gathered in one place.
+Lines of one half hour always belong to one visit, so visits are runs of half
+hours.  Only the half hours of an account are put in order; neither its lines nor
+its items are ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -15,34 +15,31 @@ from shopflow.functions.time import utc_date
 from shopflow.operators import logs as L
 
 PAUSE_SECONDS = 1800
-PIECE_KEYS = ["mid", "account", "slot", "itemid"]
+SLOT_KEYS = ["mid", "account", "slot"]
 SESSION_KEYS = ["mid", "account", "started_at"]
 
 
 def pieces(lines: DataFrame) -> DataFrame:
-    """Counts, times and outermost pages per half hour and item; works on streams too.
+    """What each decoded log line adds to its visit; works on streams too.
 
-    ``lines`` are decoded log lines.  ``account`` is '' for lines without one.
+    ``account`` is '' for lines without one.  ``slot`` is the number of the half hour.
     """
     start = L.is_startup()
-    page = lambda name: F.when(~start & F.col(name).isNotNull(), F.struct("ts", "log_id", F.col(name).alias("page")))
-    keys = [F.window("ts", f"{PAUSE_SECONDS} seconds").alias("w"), "mid", F.coalesce("uid", F.lit("")).alias("account"),
-            F.when(~start, F.col("itemid")).alias("itemid")]
-    return lines.groupBy(*keys).agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count_if(start).alias("startups"),
-        F.count_if(~start).alias("events"), F.min(page("pgid")).alias("entry"), F.max(page("npgid")).alias("exit"),
-    ).select("mid", "account", F.col("w.start").alias("slot"), "itemid", "first_ts", "last_ts", "startups", "events",
-             "entry", "exit", utc_date(F.col("w.start")).alias("slot_date"))
+    of_event = lambda name: F.when(~start, F.col(name)).alias(name)
+    return lines.select("mid", F.coalesce("uid", F.lit("")).alias("account"),
+                        F.floor(F.unix_seconds("ts") / PAUSE_SECONDS).alias("slot"), "ts", "log_id", start.alias("startup"),
+                        of_event("itemid"), of_event("pgid"), of_event("npgid"), utc_date(F.col("ts")).alias("slot_date"))
 
 
 def sessions(parts: DataFrame) -> DataFrame:
     """One row per visit, keyed by device, account and start."""
-    slots = parts.groupBy("mid", "account", "slot").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    slots = parts.groupBy(*SLOT_KEYS).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     order = Window.partitionBy("mid", "account").orderBy("slot")
     pause = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(order))
     begins = F.when(pause.isNull() | (pause > PAUSE_SECONDS * 1_000_000), F.col("first_ts"))
-    placed = slots.withColumn("begins", begins).select(
-        "mid", "account", "slot", F.last("begins", ignorenulls=True).over(order).alias("started_at"))
-    return parts.join(placed, ["mid", "account", "slot"]).groupBy(*SESSION_KEYS).agg(
-        F.max("last_ts").alias("ended_at"), F.sum("startups").alias("startups"), F.sum("events").alias("events"),
-        F.count_distinct("itemid").alias("items"), F.min("entry")["page"].alias("entry_page"), F.max("exit")["page"].alias("exit_page"))
+    placed = slots.withColumn("begins", begins).select(*SLOT_KEYS, F.last("begins", ignorenulls=True).over(order).alias("started_at"))
+    page = lambda name: F.when(F.col(name).isNotNull(), F.struct("ts", "log_id", F.col(name).alias("page")))
+    return parts.join(placed, SLOT_KEYS).groupBy(*SESSION_KEYS).agg(
+        F.max("ts").alias("ended_at"), F.count_if("startup").alias("startups"), F.count_if(~F.col("startup")).alias("events"),
+        F.count_distinct("itemid").alias("items"), F.min(page("pgid"))["page"].alias("entry_page"),
+        F.max(page("npgid"))["page"].alias("exit_page"))

@@ -1,9 +1,9 @@
 """Session job: visits of one account on one device, kept right while late lines arrive.
 
-The stream keeps running pieces of each half hour (see ``operators.sessions``)
-for the allowed lateness.  Each batch stores the changed pieces and builds anew
-the visits they can reach; visits that a late line has joined to others are
-withdrawn.
+Each batch stores what its lines add to visits (see ``operators.sessions``) and
+builds anew the visits they can reach, from the stored lines of their accounts.
+Visits that a late line has joined to others are withdrawn.  Nothing is kept in
+the stream's own state.
 """
 
 from __future__ import annotations
@@ -16,23 +16,22 @@ from shopflow.functions.time import utc_date
 from shopflow.operators import logs as L
 from shopflow.operators import sessions as S
 from shopflow.session import new_job_dir
-from shopflow.sources.keyed_table import KeyedTable
+from shopflow.sources.keyed_table import BATCH_COL, KeyedTable
 from shopflow.sources.tables import APP_LOGS, stream_table
-from shopflow.streaming.common import REPLAY_TRIGGER, await_all, file_sink, persisted_nonempty, with_trigger
+from shopflow.streaming.common import REPLAY_TRIGGER, await_all, file_sink, with_trigger
 
 LATENESS = "24 hours"
-_PAGE = T.StructType().add("ts", "timestamp").add("log_id", "long").add("page", "string")
-PIECE_SCHEMA = (T.StructType().add("mid", "string").add("account", "string").add("slot", "timestamp").add("itemid", "string")
-                .add("first_ts", "timestamp").add("last_ts", "timestamp").add("startups", "long").add("events", "long")
-                .add("entry", _PAGE).add("exit", _PAGE).add("slot_date", "date"))
+PIECE_SCHEMA = (T.StructType().add("mid", "string").add("account", "string").add("slot", "long").add("ts", "timestamp")
+                .add("log_id", "long").add("startup", "boolean").add("itemid", "string").add("pgid", "string")
+                .add("npgid", "string").add("slot_date", "date"))
 SESSION_SCHEMA = (T.StructType().add("mid", "string").add("account", "string").add("started_at", "timestamp")
                   .add("ended_at", "timestamp").add("startups", "long").add("events", "long").add("items", "long")
                   .add("entry_page", "string").add("exit_page", "string").add("deleted", "boolean"))
 
 
 def piece_table(out: str) -> KeyedTable:
-    """Stored half hours; the latest batch has the running totals."""
-    return KeyedTable(f"{out}/pieces", PIECE_SCHEMA, S.PIECE_KEYS, partition_by="slot_date")
+    """Stored lines; each batch adds its own."""
+    return KeyedTable(f"{out}/lines", PIECE_SCHEMA, ["log_id"], partition_by="slot_date")
 
 
 def session_table(out: str) -> KeyedTable:
@@ -42,31 +41,43 @@ def session_table(out: str) -> KeyedTable:
 
 def start_session_job(spark: SparkSession, logs: DataFrame, out: str, checkpoints: str,
                       trigger: dict | None = None, lateness: str = LATENESS):
-    """Start the session job and the quarantine of bad lines."""
+    """Start the session job and the quarantine of bad lines.
+
+    Lines older than the newest line of earlier batches by more than ``lateness`` are left out.
+    """
     stored, visits = piece_table(out), session_table(out)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if persisted_nonempty(batch):
-            session = batch.sparkSession
-            stored.write_batch(batch, batch_id)
-            accounts = batch.select("mid", "account").distinct()
-            # Only visits that end after this can be reached by a line of the batch.
-            since = batch.agg(F.min(F.unix_micros("first_ts"))).first()[0] - S.PAUSE_SECONDS * 1_000_000
-            reachable = F.unix_micros("ended_at") >= since
-            old = visits.read(session, only=accounts, before=batch_id).where(reachable).persist()
-            oldest = old.agg(F.min(F.unix_micros("started_at"))).first()[0]
-            low = F.timestamp_micros(F.lit(since if oldest is None else min(since, oldest)))
-            parts = stored.read(session, only=accounts, where=F.col("slot_date") >= utc_date(low))
-            fresh = S.sessions(parts).where(reachable).withColumn("deleted", F.lit(False)).persist()
+        session = batch.sparkSession
+        earlier = stored.versions(session, before=batch_id)
+        oldest_ts = F.unix_micros(F.max("ts") - F.expr(f"INTERVAL {lateness}"))
+        bound = earlier.agg(oldest_ts).first()[0]
+        stored.write_batch(batch if bound is None else batch.where(F.unix_micros("ts") >= bound), batch_id)
+        added = stored.versions(session).where(F.col(BATCH_COL) == batch_id)
+        first = added.agg(F.min(F.unix_micros("ts"))).first()[0]
+        if first is None:
+            return
+        accounts = added.select("mid", "account").distinct()
+        # Only visits that end after this can be reached by a line of the batch.
+        since = first - S.PAUSE_SECONDS * 1_000_000
+        reachable = F.unix_micros("ended_at") >= since
+        old = visits.read(session, only=accounts, before=batch_id).where(reachable).persist()
+        oldest = old.agg(F.min(F.unix_micros("started_at"))).first()[0]
+        low = F.timestamp_micros(F.lit(since if oldest is None else min(since, oldest)))
+        known = earlier.where(F.col("slot_date") >= utc_date(low)).join(accounts, ["mid", "account"], "left_semi")
+        parts = added if bound is None else added.unionByName(known)
+        fresh = S.sessions(parts).where(reachable).withColumn("deleted", F.lit(False))
+        if oldest is None:
+            visits.write_batch(fresh, batch_id)
+        else:
+            fresh.persist()
             joined = old.join(fresh, S.SESSION_KEYS, "left_anti").withColumn("deleted", F.lit(True))
             visits.write_batch(fresh.unionByName(joined), batch_id)
             fresh.unpersist()
-            old.unpersist()
-        batch.unpersist()
+        old.unpersist()
 
-    lines = L.decode_lines(logs).withWatermark("ts", lateness)
-    job = with_trigger(S.pieces(lines).writeStream.outputMode("update").foreachBatch(upsert)
-                       .option("checkpointLocation", f"{checkpoints}/sessions"), trigger).start()
+    lines = S.pieces(L.decode_lines(logs))
+    job = with_trigger(lines.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{checkpoints}/sessions"), trigger).start()
     return [job, file_sink(L.log_rejects(logs), f"{out}/log_rejects", f"{checkpoints}/log_rejects", trigger)]
 
 

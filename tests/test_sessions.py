@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 
 from shopflow.operators import logs as L
 from shopflow.operators import sessions as S
-from shopflow.sources.tables import APP_LOGS, read_table
+from shopflow.sources.tables import APP_LOGS, read_table, stream_table
 from shopflow.streaming import sessions as job
+from shopflow.streaming.common import REPLAY_TRIGGER, await_all
 from tests.builders import app_logs, at, event, startup
 from tests.frames import spark_rows
 from tests.test_streaming import _land, _run
@@ -59,3 +60,15 @@ def test_session_job_resumes_and_equals_batch(spark, data_dir):
     whole = S.sessions(S.pieces(L.decode_lines(read_table(spark, base, APP_LOGS))))
     stored = job.read_sessions(spark, f"{work}/out").fillna("", ["uid"])
     assert spark_rows(stored) == spark_rows(whole.select("mid", "account", *stored.columns[2:]))
+
+
+def test_session_job_leaves_out_very_late_lines_and_keeps_no_state(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for times in [["2024-01-02 12:00:00"], ["2024-01-01 11:50:00", "2024-01-01 12:05:00", "2024-01-02 12:10:00"]]:
+        lines = [(time, event("m1", "clickItem", "a", 7)) for time in times]
+        app_logs(spark, lines).coalesce(1).write.mode("append").parquet(f"{work}/in/app_logs.parquet")
+        jobs = job.start_session_job(spark, stream_table(spark, f"{work}/in", APP_LOGS), f"{work}/out", f"{work}/ck", REPLAY_TRIGGER)
+        await_all(jobs)
+        assert jobs[0].lastProgress["stateOperators"] == []
+    assert _visits(job.read_sessions(spark, f"{work}/out").collect()) == [
+        ("m1", "a", "12:00", "12:10", 0, 2, 1, "1", "2"), ("m1", "a", "12:05", "12:05", 0, 1, 1, "1", "2")]
